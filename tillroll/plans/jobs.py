@@ -194,8 +194,9 @@ def incremental_scoring_job(
     processed_root: str,
     start_date: int = DEFAULT_START_DATE,
     max_batches: int | None = None,
+    dates_per_batch: int = 1,
 ) -> str | None:
-    """Keep ``<processed>/list`` current as date folders arrive, one date per batch.
+    """Keep ``<processed>/list`` current as date folders arrive, in ascending date batches.
 
     Per batch: the date's baskets are reduced to per-order sums and added to the
     stored order sums, written as a new state version; the refreshed list is written
@@ -204,8 +205,9 @@ def incremental_scoring_job(
     state, so every basket row counts exactly once. Each state version is read back
     from storage, which also cuts the lineage between batches.
 
-    ``max_batches`` stops after that many batches (to resume later). Returns the path
-    of the current list, or None when nothing has been processed.
+    ``dates_per_batch`` groups consecutive dates into one batch; ``max_batches`` stops
+    after that many batches (to resume later). Returns the path of the current list,
+    or None when nothing has been processed.
     """
     layout = RawLayout(raw_root.rstrip("/"))
     root = processed_root.rstrip("/")
@@ -214,19 +216,22 @@ def incremental_scoring_job(
     done = {d for d, _ in finished}
     state_path = finished[-1][1] if finished else None
     pending = [d for d in raw_dates(spark, layout.baskets) if d >= start_date and d not in done]
+    step = max(1, int(dates_per_batch))
+    groups = [pending[i : i + step] for i in range(0, len(pending), step)]
     if max_batches is not None:
-        pending = pending[:max_batches]
-    for date in pending:
-        day = read_baskets_json(spark, layout.baskets).where(F.col("date") == F.lit(date))
+        groups = groups[:max_batches]
+    for group in groups:
+        date = group[-1]
+        day = read_baskets_json(spark, layout.baskets).where(F.col("date").isin(group))
         batch = order_sums(day, products, start_date=None)
         previous = read_table(spark, "parquet", state_path) if state_path else None
         new_state = f"{root}/state/date={date}"
         merge_order_sums(previous, batch).write.mode("overwrite").parquet(new_state)
         state = read_table(spark, "parquet", new_state)
         score_orders(state).write.mode("overwrite").parquet(f"{root}/lists/date={date}")
-        spark.createDataFrame([(date, new_state)], _PROGRESS_SCHEMA).coalesce(1).write.mode("append").parquet(
-            f"{root}/progress"
-        )
+        spark.createDataFrame([(d, new_state) for d in group], _PROGRESS_SCHEMA).coalesce(1).write.mode(
+            "append"
+        ).parquet(f"{root}/progress")
         state_path = new_state
     finished = done_dates(spark, root)
     if not finished:

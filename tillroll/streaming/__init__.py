@@ -1,0 +1,25 @@
+"""Structured Streaming jobs over arriving basket files."""
+
+from tillroll.streaming.jobs import (
+    SALES_LATENESS_DAYS,
+    VersionedTable,
+    basket_stream,
+    daily_sales_days,
+    published,
+    start_basket_dedup,
+    start_customer_scoring,
+    start_daily_sales,
+    start_order_upsert,
+)
+
+__all__ = [
+    "SALES_LATENESS_DAYS",
+    "VersionedTable",
+    "basket_stream",
+    "daily_sales_days",
+    "published",
+    "start_basket_dedup",
+    "start_customer_scoring",
+    "start_daily_sales",
+    "start_order_upsert",
+]
