@@ -266,3 +266,68 @@ def order_upsert_job(
         published = f"{root}/v={n}"
         current_orders(current, versions).write.mode("overwrite").parquet(published)
     return published
+
+
+# --- synthetic raw dataset ---------------------------------------------------
+
+
+@dataclass(frozen=True)
+class DatasetSizes:
+    """Sizes and date range of a synthetic raw dataset."""
+
+    customers: int = 300
+    products: int = 1000
+    baskets: int = 700
+    date_min: str = "2022-04-01"
+    date_max: str = "2022-07-01"
+    lines_min: int = 1
+    lines_max: int = 10
+    amount_max: int = 10
+
+
+def generate_dataset(spark: SparkSession, sizes: DatasetSizes, seed: int = 42):
+    """``(customers, products, line draws)`` of a synthetic dataset."""
+    import datetime as dt
+
+    from tillroll.operators import generate
+
+    customers = generate.generate_customers(spark, sizes.customers, seed)
+    products = generate.generate_products(spark, sizes.products, seed)
+    draws = generate.generate_lines(
+        spark,
+        customers,
+        products,
+        sizes.customers,
+        sizes.products,
+        sizes.baskets,
+        seed,
+        sizes.lines_min,
+        sizes.lines_max,
+        sizes.amount_max,
+        dt.date.fromisoformat(sizes.date_min),
+        dt.date.fromisoformat(sizes.date_max),
+    )
+    return customers, products, draws
+
+
+def raw_dataset_job(
+    spark: SparkSession, raw_root: str, sizes: DatasetSizes = DatasetSizes(), seed: int = 42, mode: str = "errorifexists"
+) -> RawLayout:
+    """Write a complete, repeatable raw root of synthetic data for the scoring job.
+
+    Customers and products go out as CSV exports (cost as text), baskets as JSON per
+    date folder. The same seed and sizes always give the same files' contents. An
+    existing root is only replaced when ``mode`` says so.
+    """
+    from tillroll.operators import generate
+
+    customers, products, draws = generate_dataset(spark, sizes, seed)
+    layout = RawLayout(raw_root.rstrip("/"))
+    write_baskets_json(generate.nest_baskets(draws), layout.baskets, mode)
+    write_dimension_csv(customers.select("name", "customer_id", "city"), layout.customers, mode)
+    write_dimension_csv(
+        products.select("product_name", "product_id", F.col("cost").cast("string").alias("cost")),
+        layout.products,
+        mode,
+    )
+    return layout

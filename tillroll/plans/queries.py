@@ -355,3 +355,67 @@ def order_upsert_job(spark: SparkSession, root: str, batches: int = 3) -> DataFr
 def current_orders(spark: SparkSession, root: str) -> DataFrame:
     """Current orders of all baskets in one pass (latest version per order number)."""
     return upsert.upsert_orders(_t(spark, root).baskets.select(*BASKET_COLUMNS))
+
+
+# --- synthetic data at the scale of the given tables ---------------------------------
+
+
+def _sizes_like(spark: SparkSession, root: str):
+    """Sizes and date range matching the stored tables (a few small aggregates)."""
+    import datetime as dt
+
+    t = _t(spark, root)
+    dates = t.baskets.agg(F.min("date").alias("lo"), F.max("date").alias("hi"), F.count(F.lit(1)).alias("n")).collect()[0]
+    lo = dt.datetime.strptime(str(dates["lo"] or 20220401), "%Y%m%d").date()
+    hi = dt.datetime.strptime(str(dates["hi"] or 20220701), "%Y%m%d").date()
+    return jobs.DatasetSizes(
+        customers=max(1, t.customers.count()),
+        products=max(1, t.products.count()),
+        baskets=max(1, int(dates["n"])),
+        date_min=lo.isoformat(),
+        date_max=hi.isoformat(),
+    )
+
+
+def generate_customers(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """Synthetic customers, as many as the stored customer table has rows."""
+    from tillroll.operators import generate
+
+    return generate.generate_customers(spark, _t(spark, root).customers.count(), seed).select("name", "customer_id", "city")
+
+
+def generate_products(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """A synthetic catalogue the size of the stored one."""
+    from tillroll.operators import generate
+
+    return generate.generate_products(spark, _t(spark, root).products.count(), seed).select(
+        "product_name", "product_id", "cost"
+    )
+
+
+def generate_baskets(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """Synthetic baskets as many as the stored ones, filed under date folders and
+    read back."""
+    from tillroll.operators import generate
+
+    _, _, draws = jobs.generate_dataset(spark, _sizes_like(spark, root), seed)
+    target = work_dir(spark, "generated-baskets")
+    io.write_baskets_json(generate.nest_baskets(draws), target)
+    return io.read_baskets_json(spark, target)
+
+
+def generate_purchases(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """The synthetic line draws of :func:`generate_baskets` as a flat purchase log."""
+    from tillroll.operators import generate
+
+    _, _, draws = jobs.generate_dataset(spark, _sizes_like(spark, root), seed)
+    return generate.flat_purchases(draws)
+
+
+def raw_dataset_job(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """A synthetic raw root at the scale of the stored tables, scored end to end:
+    the generated files run through the customer scoring job."""
+    base = work_dir(spark, "raw-dataset")
+    jobs.raw_dataset_job(spark, f"{base}/raw", _sizes_like(spark, root), seed)
+    target = jobs.customer_scoring_job(spark, f"{base}/raw", f"{base}/processed", start_date=20220601)
+    return io.read_table(spark, "parquet", target)
