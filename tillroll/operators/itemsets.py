@@ -52,22 +52,13 @@ def frequent_pairs(baskets: DataFrame, min_share: float = PAIR_MIN_SHARE) -> Dat
         .where(F.col("n") >= m)
         .select("product_id")
     )
-    pairs = sets.where(F.size("items") >= 2).select(
-        F.explode(
-            F.flatten(
-                F.transform(
-                    "items",
-                    lambda a, i: F.transform(
-                        F.slice("items", i + 2, F.greatest(F.size("items") - i - 1, F.lit(1))),
-                        lambda b: F.struct(a.alias("product_a"), b.alias("product_b")),
-                    ),
-                )
-            )
-        ).alias("pair")
-    ).select("pair.product_a", "pair.product_b")
-    candidates = pairs.join(
-        F.broadcast(frequent.withColumnRenamed("product_id", "product_a")), "product_a", "left_semi"
-    ).join(F.broadcast(frequent.withColumnRenamed("product_id", "product_b")), "product_b", "left_semi")
+    keep = F.broadcast(frequent)
+    firsts = sets.where(F.size("items") >= 2).select(F.explode("items").alias("product_a"), "items")
+    firsts = firsts.join(keep, firsts["product_a"] == keep["product_id"], "left_semi")
+    pairs = firsts.select("product_a", F.explode("items").alias("product_b")).where(
+        F.col("product_a") < F.col("product_b")
+    )
+    candidates = pairs.join(keep, pairs["product_b"] == keep["product_id"], "left_semi")
     return (
         candidates.groupBy("product_a", "product_b")
         .agg(F.count(F.lit(1)).alias("baskets"))

@@ -39,7 +39,7 @@ from tillroll.functions.costs import (
     exact_ratio,
     quantity_exact,
 )
-from tillroll.operators.joins import BROADCAST_MAX_ROWS, join_dimension
+from tillroll.operators.joins import BROADCAST_MAX_ROWS, join_dimension, split_join
 from tillroll.operators.lines import (
     DEFAULT_START_DATE,
     PRICED_COLUMNS,
@@ -217,14 +217,19 @@ def attach_order_totals(
     *,
     max_broadcast_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
-    """Every priced line with its order's totals; null-key lines get null totals."""
+    """Every priced line with its order's totals; null-key lines get null totals.
+
+    Order totals grow with the lines, so they are never broadcast whole: the join is
+    the hot-key split join, whose heavy orders (found from a sample) are broadcast
+    and whose null-key lines are spread over the shuffle instead of one task.
+    """
     require_columns(priced, ORDER_KEY, "priced lines")
     require_columns(totals, ORDER_KEY + ["order_total_cost", "order_total_items", "order_average"], "order totals")
-    joined = join_dimension(
+    joined = split_join(
         priced,
         totals.select(*ORDER_KEY, "order_total_cost", "order_total_items", "order_average"),
         ORDER_KEY,
-        max_broadcast_rows=max_broadcast_rows,
+        "left",
     )
     return joined.select(*priced.columns, "order_total_cost", "order_total_items", "order_average")
 
