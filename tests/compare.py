@@ -27,9 +27,9 @@ def _sort_key(value):
     if isinstance(value, float):
         if math.isnan(value):
             return (1, "nan")
-        return (2, f"{round(value, 6):+024.6f}")
+        return (2, value)
     if isinstance(value, int):
-        return (2, f"{value:+024d}")
+        return (2, float(value))
     if isinstance(value, tuple):
         return (3, tuple(_sort_key(v) for v in value))
     if isinstance(value, (datetime.date, datetime.datetime)):
@@ -54,5 +54,13 @@ def assert_same_rows(actual, expected, rel=1e-9, ordered=False):
     if not ordered:
         got = sorted(got, key=_sort_key)
         want = sorted(want, key=_sort_key)
-    for i, (g, w) in enumerate(zip(got, want)):
-        assert close(g, w, rel), f"row {i} differs:\n got {g}\nwant {w}"
+    window = 0 if ordered else 8
+    for i in range(len(got)):
+        if close(got[i], want[i], rel):
+            continue
+        # Values equal within tolerance may sort in a different order on each side.
+        for j in range(i + 1, min(len(want), i + 1 + window)):
+            if close(got[i], want[j], rel):
+                want[i], want[j] = want[j], want[i]
+                break
+        assert close(got[i], want[i], rel), f"row {i} differs:\n got {got[i]}\nwant {want[i]}"
