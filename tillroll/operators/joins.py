@@ -85,6 +85,11 @@ def hot_keys(
     )
 
 
+def no_hot_keys(fact: DataFrame, key) -> DataFrame:
+    """An empty hot-key set, for facts already aggregated to one row per key and group."""
+    return fact.select(*_keys(key)).limit(0)
+
+
 def split_join(fact: DataFrame, dim: DataFrame, key, how: str = "left", hot: DataFrame | None = None) -> DataFrame:
     """Left or inner equi-join of ``fact`` with ``dim`` that splits off hot keys.
 

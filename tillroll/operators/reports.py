@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.costs import cost_value
 from tillroll.functions.times import iso_day, purchase_hour, valid_datetime
-from tillroll.operators.joins import BROADCAST_MAX_ROWS, join_dimension
+from tillroll.operators.joins import BROADCAST_MAX_ROWS, join_dimension, no_hot_keys
 from tillroll.operators.scoring import customer_copies, product_prices
 from tillroll.tables import BASKET_COLUMNS, require_columns
 
@@ -71,8 +71,14 @@ def _scale_by_copies(
     df: DataFrame, customers: DataFrame, max_broadcast_rows: int
 ) -> DataFrame:
     copies = customer_copies(customers)
+    # ``df`` is already aggregated to one row per customer and group, so no key is hot.
     joined = join_dimension(
-        df, copies, "customer_id", size_source=customers, max_broadcast_rows=max_broadcast_rows
+        df,
+        copies,
+        "customer_id",
+        size_source=customers,
+        max_broadcast_rows=max_broadcast_rows,
+        hot=no_hot_keys(df, "customer_id"),
     )
     return joined.withColumn("copies", F.coalesce(F.col("copies"), F.lit(1)).cast("double"))
 
@@ -251,7 +257,12 @@ def city_revenue(
     ).where(F.col("lines") > 0)
     cities = _customer_cities(customers)
     joined = join_dimension(
-        per_customer, cities, "customer_id", size_source=customers, max_broadcast_rows=max_broadcast_rows
+        per_customer,
+        cities,
+        "customer_id",
+        size_source=customers,
+        max_broadcast_rows=max_broadcast_rows,
+        hot=no_hot_keys(per_customer, "customer_id"),
     )
     copies = F.coalesce(F.col("copies"), F.lit(1))
     per_city_customer = joined.groupBy("city", "customer_id").agg(

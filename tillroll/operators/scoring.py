@@ -140,6 +140,8 @@ def order_totals_from_sums(
 ) -> DataFrame:
     """Scale order sums by the customer copy count and name the report columns."""
     copies = customer_copies(customers)
+    # One row per order: a customer with many orders is a hot key here, so the
+    # fallback join samples for heavy customers.
     joined = join_dimension(
         sums, copies, "customer_id", size_source=customers, max_broadcast_rows=max_broadcast_rows
     )
@@ -183,7 +185,8 @@ def distinct_mean_baseline(sums: DataFrame) -> DataFrame:
 def score_orders(sums: DataFrame) -> DataFrame:
     """Distinct ``(customer_id, client_specialness_score, special_client)`` rows.
 
-    The baseline enters as a scalar subquery, computed once and shared by all tasks.
+    The baseline enters as one scalar subquery, evaluated once before the tasks run;
+    it is projected into a column first so the score and the flag share it.
     """
     baseline = baseline_exact(sums).select("baseline_exact").scalar()
     keyed = sums.select(
@@ -193,10 +196,11 @@ def score_orders(sums: DataFrame) -> DataFrame:
             F.col("average_exact"),
         ).alias("scored_average"),
     ).distinct()
-    return keyed.select(
+    with_baseline = keyed.select("customer_id", "scored_average", baseline.alias("__baseline"))
+    return with_baseline.select(
         "customer_id",
-        F.try_divide(as_double("scored_average"), as_double(baseline)).alias("client_specialness_score"),
-        F.when(F.col("scored_average") > baseline, F.lit(1)).otherwise(F.lit(0)).alias("special_client"),
+        F.try_divide(as_double("scored_average"), as_double("__baseline")).alias("client_specialness_score"),
+        F.when(F.col("scored_average") > F.col("__baseline"), F.lit(1)).otherwise(F.lit(0)).alias("special_client"),
     )
 
 

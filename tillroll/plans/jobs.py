@@ -13,6 +13,7 @@ the default save mode refuses to write over an existing table.
 from __future__ import annotations
 
 import re
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,14 +86,21 @@ def customer_scoring_job(
 ) -> str:
     """Score customers from the raw files and store the list as ``<processed>/list``.
 
-    Checks the join keys exist before any data is read. Returns the list's path.
+    Checks the join keys exist before any data is read. The per-order sums are
+    written once to a new working folder under the processed root and both the
+    baseline and the scores read them from there, so the basket files are scanned
+    and flattened a single time and the list's lineage starts at that table.
+    Returns the list's path.
     """
     baskets, customers, products = read_raw(spark, raw_root)
     require_columns(baskets, ORDER_KEY + ["date", "items"], "baskets")
     require_columns(customers, ["customer_id"], "customers")
     require_columns(products, ["product_id", "cost"], "products")
-    scored = score_orders(order_sums(baskets, products, start_date))
-    target = f"{processed_root.rstrip('/')}/list"
+    root = processed_root.rstrip("/")
+    target = f"{root}/list"
+    sums_path = f"{root}/_work/order_sums-{uuid.uuid4().hex[:12]}"
+    order_sums(baskets, products, start_date).write.mode("errorifexists").parquet(sums_path)
+    scored = score_orders(read_table(spark, "parquet", sums_path))
     write_table(scored, target, table_format, mode)
     return target
 
