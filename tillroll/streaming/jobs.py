@@ -131,8 +131,9 @@ def start_daily_sales(
 
     Day totals are additive, so each micro-batch adds its own totals to the stored
     ones. Rows arrive in filing-date order; once a filing date ``F`` has been seen, no
-    later row can count for days before ``F - lateness_days``, and those days are
-    appended to ``<table_root>/final`` exactly once.
+    later row can count for days before ``F - lateness_days``. Each such day is
+    appended to ``<table_root>/final`` once, by the first batch after which it is
+    both present and past that horizon.
     """
     spark = stream.sparkSession
     table = VersionedTable(spark, table_root)
@@ -171,11 +172,11 @@ def start_daily_sales(
         seen_all.agg(F.max("seen").alias("seen")).write.mode("overwrite").parquet(table.path_for(batch_id, "seen"))
         stored = table.read(table.path_for(batch_id), "days")
         horizon = table.read(table.path_for(batch_id), "seen").select("seen").scalar()
-        old_horizon = prev_seen.agg(F.max("seen")).scalar() if prev_seen is not None else None
-        newly_final = stored.where(F.col("event_day") < F.date_sub(horizon, lateness_days))
-        if old_horizon is not None:
-            newly_final = newly_final.where(F.col("event_day") >= F.date_sub(old_horizon, lateness_days))
-        newly_final.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(
+        ready = stored.where(F.col("event_day") < F.date_sub(horizon, lateness_days))
+        emitted = _emitted_days(spark, f"{table.root}/final", batch_id)
+        if emitted is not None:
+            ready = ready.join(emitted, "event_day", "left_anti")
+        ready.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(
             f"{table.root}/final/batch={batch_id}"
         )
         table.commit(batch_id)
@@ -185,6 +186,17 @@ def start_daily_sales(
     return writer.start()
 
 
+def _emitted_days(spark: SparkSession, root: str, before_batch: int) -> DataFrame | None:
+    """Days already emitted as final by batches older than ``before_batch``."""
+    try:
+        done = spark.read.parquet(root)
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err).lower() or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise
+    return done.where(F.col("batch") < F.lit(before_batch)).select("event_day").distinct()
+
+
 def start_basket_dedup(stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Pass each distinct basket content on once, however late a resend arrives.
 
