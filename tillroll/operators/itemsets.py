@@ -90,3 +90,34 @@ def frequent_itemsets(baskets: DataFrame, min_share: float = ITEMSET_MIN_SHARE,
         F.size("items").alias("size"),
         F.col("freq").cast("long").alias("baskets"),
     ).where(F.col("baskets") >= F.lit(min_count))
+
+
+def pair_lift(baskets: DataFrame, min_share: float = PAIR_MIN_SHARE) -> DataFrame:
+    """Frequent pairs with their association measures, for cross-selling.
+
+    For each frequent pair ``(a, b)``: ``baskets`` (support of the pair), the single
+    supports ``baskets_a`` and ``baskets_b``, ``confidence_ab = baskets / baskets_a``,
+    ``confidence_ba = baskets / baskets_b`` and
+    ``lift = baskets x n / (baskets_a x baskets_b)`` over the ``n`` basket records.
+    Single supports come from one aggregation joined twice; the pair set is bounded
+    by the frequent products.
+    """
+    sets = basket_sets(baskets)
+    n = baskets.agg(F.count(F.lit(1))).scalar()
+    singles = sets.select(F.explode("items").alias("product_id")).groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("support")
+    )
+    pairs = frequent_pairs(baskets, min_share)
+    a = singles.select(F.col("product_id").alias("product_a"), F.col("support").alias("baskets_a"))
+    b = singles.select(F.col("product_id").alias("product_b"), F.col("support").alias("baskets_b"))
+    joined = pairs.join(a, "product_a").join(b, "product_b")
+    return joined.select(
+        "product_a",
+        "product_b",
+        "baskets",
+        "baskets_a",
+        "baskets_b",
+        (F.col("baskets") / F.col("baskets_a")).alias("confidence_ab"),
+        (F.col("baskets") / F.col("baskets_b")).alias("confidence_ba"),
+        (F.col("baskets").cast("double") * n / (F.col("baskets_a").cast("double") * F.col("baskets_b"))).alias("lift"),
+    )

@@ -313,6 +313,53 @@ def purchases_to_baskets(purchases: DataFrame) -> DataFrame:
     )
 
 
+# Lower bounds of the basket value bands, in currency units.
+VALUE_BAND_BOUNDS = [0, 10, 25, 50, 100, 250, 500]
+
+
+def basket_value_bands(
+    baskets: DataFrame, customers: DataFrame, products: DataFrame, *, max_broadcast_rows: int = BROADCAST_MAX_ROWS
+) -> DataFrame:
+    """Baskets and revenue per band of basket value, to size promotions by ticket.
+
+    A basket record's value is the sum of ``total_cost`` over its priced lines (null
+    when none is priced). ``band_from`` is the largest bound in ``VALUE_BAND_BOUNDS``
+    not above the value; values below the first bound and null values form the null
+    band. Identical records have identical values, so records are first grouped by
+    content with a copy count and each distinct content is priced once.
+    """
+    require_columns(baskets, BASKET_COLUMNS, "baskets")
+    contents = baskets.groupBy(*BASKET_COLUMNS).agg(F.count(F.lit(1)).alias("records")).withColumn(
+        "__content", F.xxhash64(*BASKET_COLUMNS)
+    )
+    items = contents.select(
+        "__content", *BASKET_COLUMNS[:4], "records", F.explode_outer("items").alias("item")
+    ).select(
+        "__content", "date", "customer_id", "datetime", "order_number", "records",
+        F.col("item")["amount"].cast("double").alias("amount"),
+        F.col("item")["product_id"].alias("product_id"),
+    )
+    prices = product_prices(products).select("product_id", "cost_sum")
+    priced = join_dimension(items, prices, "product_id", size_source=products, max_broadcast_rows=max_broadcast_rows)
+    per_content = priced.groupBy("__content", *BASKET_COLUMNS[:4], "records").agg(
+        F.sum(F.col("amount") * F.col("cost_sum")).alias("value")
+    )
+    scaled = join_dimension(
+        per_content,
+        customer_copies(customers),
+        "customer_id",
+        size_source=customers,
+        max_broadcast_rows=max_broadcast_rows,
+    ).withColumn("value", F.col("value") * F.coalesce(F.col("copies"), F.lit(1)))
+    band = F.lit(None).cast("int")
+    for bound in VALUE_BAND_BOUNDS:
+        band = F.when(F.col("value") >= F.lit(float(bound)), F.lit(bound)).otherwise(band)
+    return scaled.groupBy(band.alias("band_from")).agg(
+        F.sum("records").alias("baskets"),
+        F.sum(F.col("value") * F.col("records")).alias("revenue"),
+    )
+
+
 def catalogue_cost_text(products: DataFrame) -> DataFrame:
     """Catalogue rows with their parsed cost number (for reports joining on cost)."""
     return products.withColumn("cost_value", cost_value("cost"))

@@ -277,6 +277,17 @@ def frequent_product_pairs(spark: SparkSession, root: str) -> DataFrame:
     return itemsets.frequent_pairs(_t(spark, root).baskets)
 
 
+def product_pair_lift(spark: SparkSession, root: str) -> DataFrame:
+    """Frequent product pairs with support, confidence both ways and lift."""
+    return itemsets.pair_lift(_t(spark, root).baskets)
+
+
+def basket_value_bands(spark: SparkSession, root: str) -> DataFrame:
+    """Baskets and revenue per band of basket value."""
+    t = _t(spark, root)
+    return reports.basket_value_bands(t.baskets, t.customers, t.products)
+
+
 def frequent_itemsets(spark: SparkSession, root: str) -> DataFrame:
     """Product sets occurring together in at least 0.5% of baskets (at least 2)."""
     return itemsets.frequent_itemsets(_t(spark, root).baskets)
