@@ -121,3 +121,22 @@ def test_name_key_is_keyed_blake2b(spark):
         else:
             assert got[n] == hashlib.blake2b(b"", key=n.encode(), digest_size=12).hexdigest()
     assert len({got[n] for n in names[:4]}) == 4
+
+
+def test_customer_segments_follow_tercile_bounds(spark):
+    from tillroll.operators import segments
+
+    t = Tables(spark, os.path.join(data_root(), "odd"))
+    seg = segments.customer_segments(t.baskets, t.customers, t.products)
+    rows = seg.collect()
+    history = {r["customer_id"] for r in t.baskets.where(F.col("customer_id").isNotNull()).select("customer_id").distinct().collect()}
+    assert {r["customer_id"] for r in rows} == history
+    order = {"occasional": 0, "regular": 1, "frequent": 2}
+    by_band = {}
+    for r in rows:
+        by_band.setdefault(order[r["frequency_band"]], []).append(r["orders"])
+        if r["segment"]:
+            assert r["segment"].split("/")[0] == r["frequency_band"]
+    bands = sorted(by_band)
+    for lo, hi in zip(bands, bands[1:]):
+        assert max(by_band[lo]) <= min(by_band[hi])
