@@ -50,6 +50,8 @@ from tillroll.operators.lines import (
 from tillroll.tables import require_columns
 
 ORDER_KEY = ["customer_id", "order_number"]
+# An order is heavy when it holds at least this share of all basket lines.
+HEAVY_ORDER_SHARE = 0.002
 _BASELINE_SUM = T.DecimalType(38, 18)
 
 
@@ -124,6 +126,7 @@ def order_sums(
         F.sum("line_units").alias("units"),
         F.sum("line_cost_exact").alias("cost_exact"),
         F.sum("line_units_exact").alias("units_exact"),
+        F.count(F.lit(1)).alias("lines"),
     )
     return sums.withColumn("average_exact", exact_ratio("cost_exact", "units_exact"))
 
@@ -215,17 +218,32 @@ def score_customers(
     return score_orders(order_sums(baskets, products, start_date, max_broadcast_rows=max_broadcast_rows))
 
 
+def heavy_orders(sums: DataFrame, share: float = HEAVY_ORDER_SHARE) -> DataFrame:
+    """Order keys holding at least ``share`` of all basket lines; at most ``1/share``.
+
+    Read off the order sums, so finding them costs no extra pass over the lines.
+    """
+    total = sums.agg(F.sum("lines")).scalar()
+    return sums.where(
+        F.col("customer_id").isNotNull()
+        & F.col("order_number").isNotNull()
+        & (F.col("lines") >= F.greatest(F.lit(1.0), total * F.lit(share)))
+    ).select(*ORDER_KEY)
+
+
 def attach_order_totals(
     priced: DataFrame,
     totals: DataFrame,
     *,
     max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Every priced line with its order's totals; null-key lines get null totals.
 
     Order totals grow with the lines, so they are never broadcast whole: the join is
-    the hot-key split join, whose heavy orders (found from a sample) are broadcast
-    and whose null-key lines are spread over the shuffle instead of one task.
+    the hot-key split join, whose heavy orders (``hot``, found from a sample of the
+    lines when not given) are broadcast and whose null-key lines are spread over the
+    shuffle instead of one task.
     """
     require_columns(priced, ORDER_KEY, "priced lines")
     require_columns(totals, ORDER_KEY + ["order_total_cost", "order_total_items", "order_average"], "order totals")
@@ -234,6 +252,7 @@ def attach_order_totals(
         totals.select(*ORDER_KEY, "order_total_cost", "order_total_items", "order_average"),
         ORDER_KEY,
         "left",
+        hot,
     )
     return joined.select(*priced.columns, "order_total_cost", "order_total_items", "order_average")
 
@@ -246,6 +265,10 @@ def lines_with_order_totals(
     *,
     max_broadcast_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
+    """Priced lines from ``start_date`` on, each with its order's totals."""
     priced = priced_lines(baskets, customers, products, start_date, max_broadcast_rows=max_broadcast_rows)
-    totals = order_totals(baskets, customers, products, start_date, max_broadcast_rows=max_broadcast_rows)
-    return attach_order_totals(priced.select(*PRICED_COLUMNS), totals, max_broadcast_rows=max_broadcast_rows)
+    sums = order_sums(baskets, products, start_date, max_broadcast_rows=max_broadcast_rows)
+    totals = order_totals_from_sums(sums, customers, max_broadcast_rows=max_broadcast_rows)
+    return attach_order_totals(
+        priced.select(*PRICED_COLUMNS), totals, max_broadcast_rows=max_broadcast_rows, hot=heavy_orders(sums)
+    )
