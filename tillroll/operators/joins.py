@@ -19,8 +19,6 @@ Both paths give exactly the rows of the equivalent left or inner join.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -154,7 +152,3 @@ def join_dimension(
     if fits_broadcast(check, max_broadcast_rows):
         return fact.join(F.broadcast(dim), keys, how)
     return split_join(fact, dim, keys, how, hot)
-
-
-def key_columns(key) -> Sequence[str]:
-    return _keys(key)

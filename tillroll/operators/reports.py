@@ -19,7 +19,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.costs import cost_value
 from tillroll.functions.times import iso_day, purchase_hour, valid_datetime
 from tillroll.operators.joins import BROADCAST_MAX_ROWS, join_dimension, no_hot_keys
 from tillroll.operators.scoring import customer_copies, product_prices
@@ -358,8 +357,3 @@ def basket_value_bands(
         F.sum("records").alias("baskets"),
         F.sum(F.col("value") * F.col("records")).alias("revenue"),
     )
-
-
-def catalogue_cost_text(products: DataFrame) -> DataFrame:
-    """Catalogue rows with their parsed cost number (for reports joining on cost)."""
-    return products.withColumn("cost_value", cost_value("cost"))
