@@ -32,22 +32,33 @@ def test_products_costs_follow_gamma(spark):
     assert abs(forms["hyphen"] - 0.13) < 0.02
 
 
-def test_baskets_draws_resolve_and_respect_bounds(spark):
+def test_baskets_resolve_and_respect_bounds(spark):
     sizes = jobs.DatasetSizes(customers=50, products=80, baskets=3000, date_min="2022-04-01", date_max="2022-07-01")
-    customers, products, draws = jobs.generate_dataset(spark, sizes, seed=11)
-    baskets = generate.nest_baskets(draws)
+    customers, products, baskets = jobs.generate_dataset(spark, sizes, seed=11)
     assert baskets.count() == 3000
     assert baskets.select("order_number").distinct().count() == 3000
     stats = baskets.select(F.min(F.size("items")), F.max(F.size("items")), F.min("date"), F.max("date")).collect()[0]
     assert stats[0] >= 1 and stats[1] <= 10 and stats[2] >= 20220401 and stats[3] <= 20220701
-    assert draws.join(customers, "customer_id", "left_anti").count() == 0
-    assert draws.join(products, "product_id", "left_anti").count() == 0
-    amounts = draws.agg(F.min("amount"), F.max("amount")).collect()[0]
+    assert baskets.where(F.substring("datetime", 1, 8).cast("int") != F.col("date")).count() == 0
+    assert baskets.join(customers, "customer_id", "left_anti").count() == 0
+    purchases = generate.flat_purchases(baskets)
+    assert purchases.join(products, "product_id", "left_anti").count() == 0
+    amounts = purchases.agg(F.min("amount"), F.max("amount")).collect()[0]
     assert amounts[0] >= 1 and amounts[1] <= 10
-    again = generate.nest_baskets(jobs.generate_dataset(spark, sizes, seed=11)[2].repartition(7))
-    assert baskets.exceptAll(again).count() == 0
-    purchases = generate.flat_purchases(draws)
-    assert purchases.count() == draws.count()
+    assert purchases.count() == baskets.select(F.sum(F.size("items"))).collect()[0][0]
+    again = jobs.generate_dataset(spark, sizes, seed=11)[2]
+    assert baskets.exceptAll(again.repartition(7)).count() == 0
+
+
+def test_baskets_are_generated_without_shuffles(spark):
+    import contextlib
+    import io
+
+    sizes = jobs.DatasetSizes(customers=50, products=80, baskets=100)
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        jobs.generate_dataset(spark, sizes)[2].explain()
+    assert "Exchange" not in out.getvalue()
 
 
 def test_order_numbers_carry_a_valid_check_digit(spark):

@@ -3,16 +3,17 @@
 Every table starts from ``spark.range``; every random draw is a uniform derived from
 a 64-bit hash of ``(seed, purpose, row id)``, so the output depends only on the seed
 and the sizes - not on partitioning, task order or retries - and any row can be
-recomputed on its own. Keys are picked by equi-joins on dense row indexes (the
-customer and product tables are generated with their index), never by collecting
-key lists on the driver.
+recomputed on its own. Keys are never collected on the driver: a drawn row index
+maps to its id through the generating expressions themselves.
 
 * customers: unique names built from word lists, a name-derived id and a city;
 * products: word-built names with a model code (names and ids may repeat) and a
   Gamma(6, 5) cost, drawn as ``-5 x (ln u1 + ... + ln u6)``;
 * baskets: a customer and 1..n lines of (product, quantity) per basket, drawn with
   replacement, a purchase moment in a date range and a unique 13-digit EAN order
-  number; filed on the purchase day;
+  number; filed on the purchase day. Ids are computed from the drawn indexes with
+  the same expressions that build the customer and product tables, so baskets are
+  generated without joins or shuffles;
 * purchases: the same line draws as flat rows with a ``yyyy-MM-dd`` day.
 """
 
@@ -23,8 +24,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.keys import name_key
-from tillroll.operators.joins import join_dimension
+from tillroll.functions.keys import name_key, name_keys
 
 # Given names, family names and cities used for synthetic customers (invented).
 GIVEN_NAMES = [
@@ -77,44 +77,32 @@ def _code(seed: int, purpose: str, i: Column) -> Column:
     return F.concat(l1, l2, digits)
 
 
-def generate_customers(spark: SparkSession, n: int, seed: int = 42) -> DataFrame:
-    """``n`` customers: ``customer_index``, a unique ``name``, its ``customer_id`` and a city.
+def hash_seed(seed: int) -> int:
+    """A stable integer mix of the seed (Python's ``hash`` of str is salted)."""
+    x = (int(seed) * 0x9E3779B97F4A7C15) & 0xFFFFFFFFFFFFFFFF
+    return x ^ (x >> 31)
+
+
+def customer_name(i: Column, seed: int) -> Column:
+    """The unique name of customer ``i``.
 
-    Names are unique by construction: row ``i`` (shifted by a seed-derived offset)
-    takes the given name ``j mod G``, the family name ``(j div G) mod F`` and, past
-    ``G x F`` rows, a generation suffix.
+    Index ``j = i + offset`` (offset derived from the seed) takes the given name
+    ``j mod G``, the family name ``(j div G) mod F`` and, past ``G x F`` indexes, a
+    generation suffix - a one-to-one map from indexes to names.
     """
-    offset = abs(hash_seed(seed)) % (len(GIVEN_NAMES) * len(FAMILY_NAMES))
-    i = F.col("id")
-    j = i + F.lit(offset)
     g, f = len(GIVEN_NAMES), len(FAMILY_NAMES)
+    j = i + F.lit(abs(hash_seed(seed)) % (g * f))
     given = F.element_at(F.array(*[F.lit(w) for w in GIVEN_NAMES]), (F.pmod(j, F.lit(g)) + 1).cast("int"))
     family = F.element_at(F.array(*[F.lit(w) for w in FAMILY_NAMES]), (F.pmod(F.floor(j / g), F.lit(f)) + 1).cast("int"))
     generation = F.floor(j / (g * f))
-    name = F.when(generation == 0, F.concat_ws(" ", given, family)).otherwise(
+    return F.when(generation == 0, F.concat_ws(" ", given, family)).otherwise(
         F.concat_ws(" ", given, family, (generation + 1).cast("string"))
     )
-    base = spark.range(int(n)).select(
-        i.alias("customer_index"),
-        name.alias("name"),
-        pick(CITIES, uniform(seed, "city", i)).alias("city"),
-    )
-    return base.select("customer_index", "name", name_key("name").alias("customer_id"), "city")
 
 
-def hash_seed(seed: int) -> int:
-    """A stable integer mix of the seed (Python's ``hash`` of str is salted)."""
-    x = (int(seed) * 0x9E3779B97F4A7C15) & 0xFFFFFFFFFFFFFFFF
-    return x ^ (x >> 31)
-
-
-def generate_products(spark: SparkSession, n: int, seed: int = 42) -> DataFrame:
-    """``n`` catalogue rows: ``product_index``, ``product_name``, ``product_id``, ``cost``.
-
-    The name's form is drawn once per row: 20% ``adj adj-noun``, 13% ``adj-noun``,
-    67% ``adj noun``, followed by a model code. Cost is Gamma(shape 6, scale 5).
-    """
-    i = F.col("id")
+def product_name(i: Column, seed: int) -> Column:
+    """The name of catalogue row ``i``: a drawn form (20% ``adj adj-noun``, 13%
+    ``adj-noun``, 67% ``adj noun``) and a model code. Names can repeat."""
     form = uniform(seed, "form", i)
     a1 = pick(ADJECTIVES, uniform(seed, "adj1", i))
     a2 = pick(ADJECTIVES, uniform(seed, "adj2", i))
@@ -124,9 +112,31 @@ def generate_products(spark: SparkSession, n: int, seed: int = 42) -> DataFrame:
         .when(form < 0.33, F.concat(a1, F.lit("-"), noun))
         .otherwise(F.concat(a1, F.lit(" "), noun))
     )
-    name = F.concat_ws(" ", words, _code(seed, "code", i))
-    cost = F.lit(-5.0) * sum((F.ln(uniform(seed, f"cost{k}", i)) for k in range(6)), F.lit(0.0))
-    base = spark.range(int(n)).select(i.alias("product_index"), name.alias("product_name"), cost.alias("cost"))
+    return F.concat_ws(" ", words, _code(seed, "code", i))
+
+
+def product_cost(i: Column, seed: int) -> Column:
+    """Gamma(shape 6, scale 5) cost of catalogue row ``i``: ``-5 x (ln u1 + ... + ln u6)``."""
+    return F.lit(-5.0) * sum((F.ln(uniform(seed, f"cost{k}", i)) for k in range(6)), F.lit(0.0))
+
+
+def generate_customers(spark: SparkSession, n: int, seed: int = 42) -> DataFrame:
+    """``n`` customers: ``customer_index``, a unique ``name``, its ``customer_id`` and a city."""
+    i = F.col("id")
+    base = spark.range(int(n)).select(
+        i.alias("customer_index"),
+        customer_name(i, seed).alias("name"),
+        pick(CITIES, uniform(seed, "city", i)).alias("city"),
+    )
+    return base.select("customer_index", "name", name_key("name").alias("customer_id"), "city")
+
+
+def generate_products(spark: SparkSession, n: int, seed: int = 42) -> DataFrame:
+    """``n`` catalogue rows: ``product_index``, ``product_name``, ``product_id``, ``cost``."""
+    i = F.col("id")
+    base = spark.range(int(n)).select(
+        i.alias("product_index"), product_name(i, seed).alias("product_name"), product_cost(i, seed).alias("cost")
+    )
     return base.select("product_index", "product_name", name_key("product_name").alias("product_id"), "cost")
 
 
@@ -138,10 +148,8 @@ def ean13(number12: Column) -> Column:
     return F.concat(number12, check.cast("string"))
 
 
-def generate_lines(
+def generate_baskets(
     spark: SparkSession,
-    customers: DataFrame,
-    products: DataFrame,
     n_customers: int,
     n_products: int,
     n_baskets: int,
@@ -152,8 +160,12 @@ def generate_lines(
     date_min: dt.date = dt.date(2022, 1, 1),
     date_max: dt.date = dt.date(2022, 12, 31),
 ) -> DataFrame:
-    """The basket line draws: one row per line with basket id, line number, purchase
-    moment, order number, customer id, product id and quantity."""
+    """``n_baskets`` nested basket records, filed on their purchase day.
+
+    Customer and product ids are functions of the drawn indexes (the same
+    expressions that generate those tables), so no join and no regrouping is needed:
+    every basket is built in place from its row of ``spark.range``, a map-only job.
+    """
     days = (date_max - date_min).days + 1
     b = F.col("id")
     n_lines = (F.floor(uniform(seed, "lines", b) * (lines_max - lines_min + 1)) + lines_min).cast("int")
@@ -165,52 +177,49 @@ def generate_lines(
         F.lpad(F.floor(F.pmod(second, F.lit(3600)) / 60).cast("string"), 2, "0"),
         F.lpad(F.pmod(second, F.lit(60)).cast("string"), 2, "0"),
     )
-    baskets = spark.range(int(n_baskets)).select(
-        b.alias("basket"),
-        day.alias("day"),
+    draws = F.transform(
+        F.sequence(F.lit(1), n_lines),
+        lambda k: F.struct(
+            (F.floor(uniform(seed, "amount", b, k) * amount_max) + 1).cast("float").alias("amount"),
+            F.floor(uniform(seed, "product", b, k) * n_products).cast("long").alias("product_index"),
+        ),
+    )
+    customer = F.floor(uniform(seed, "customer", b) * n_customers).cast("long")
+    base = spark.range(int(n_baskets)).select(
+        F.date_format(day, "yyyyMMdd").cast("int").alias("date"),
+        customer_name(customer, seed).alias("__customer_name"),
         moment.alias("datetime"),
         ean13(F.lpad(b.cast("string"), 12, "0")).alias("order_number"),
-        F.floor(uniform(seed, "customer", b) * n_customers).cast("long").alias("customer_index"),
-        n_lines.alias("n_lines"),
-    )
-    line_rows = baskets.select("*", F.explode(F.sequence(F.lit(1), F.col("n_lines"))).alias("line"))
-    line_rows = line_rows.select(
-        "basket", "line", "day", "datetime", "order_number", "customer_index",
-        F.floor(uniform(seed, "product", F.col("basket"), F.col("line")) * n_products).cast("long").alias("product_index"),
-        (F.floor(uniform(seed, "amount", F.col("basket"), F.col("line")) * amount_max) + 1).alias("amount"),
-    )
-    with_products = join_dimension(
-        line_rows, products.select("product_index", "product_id"), "product_index", "inner"
+        draws.alias("__draws"),
     )
-    with_customers = join_dimension(
-        with_products, customers.select("customer_index", "customer_id"), "customer_index", "inner"
-    )
-    return with_customers.select(
-        "basket", "line", "day", "datetime", "order_number", "customer_id", "product_id", "amount"
-    )
-
-
-def nest_baskets(line_draws: DataFrame) -> DataFrame:
-    """One basket record per basket id, items in line order, filed on the purchase day."""
-    grouped = line_draws.groupBy("basket", "day", "datetime", "order_number", "customer_id").agg(
-        F.sort_array(
-            F.collect_list(F.struct("line", F.col("amount").cast("float").alias("amount"), "product_id"))
-        ).alias("__lines")
+    named = base.withColumn(
+        "__names", F.transform("__draws", lambda x: product_name(x["product_index"], seed))
+    ).select(
+        "date",
+        name_key("__customer_name").alias("customer_id"),
+        "datetime",
+        "order_number",
+        "__draws",
+        name_keys("__names").alias("__ids"),
     )
-    return grouped.select(
-        F.date_format("day", "yyyyMMdd").cast("int").alias("date"),
+    return named.select(
+        "date",
         "customer_id",
         "datetime",
         "order_number",
-        F.transform("__lines", lambda x: F.struct(x["amount"].alias("amount"), x["product_id"].alias("product_id"))).alias("items"),
+        F.zip_with(
+            "__draws", "__ids", lambda x, pid: F.struct(x["amount"].alias("amount"), pid.alias("product_id"))
+        ).alias("items"),
     )
 
 
-def flat_purchases(line_draws: DataFrame) -> DataFrame:
-    """The line draws as a flat purchase log with a ``yyyy-MM-dd`` day."""
-    return line_draws.select(
+def flat_purchases(baskets: DataFrame) -> DataFrame:
+    """Generated baskets as a flat purchase log: one row per line with a
+    ``yyyy-MM-dd`` day and no order number."""
+    lines = baskets.select("customer_id", "date", F.explode("items").alias("item"))
+    return lines.select(
         "customer_id",
-        "product_id",
-        F.col("amount").cast("long").alias("amount"),
-        F.date_format("day", "yyyy-MM-dd").alias("purchase_datetime"),
+        F.col("item")["product_id"].alias("product_id"),
+        F.col("item")["amount"].cast("long").alias("amount"),
+        F.date_format(F.to_date(F.col("date").cast("string"), "yyyyMMdd"), "yyyy-MM-dd").alias("purchase_datetime"),
     )

@@ -294,17 +294,15 @@ class DatasetSizes:
 
 
 def generate_dataset(spark: SparkSession, sizes: DatasetSizes, seed: int = 42):
-    """``(customers, products, line draws)`` of a synthetic dataset."""
+    """``(customers, products, baskets)`` of a synthetic dataset."""
     import datetime as dt
 
     from tillroll.operators import generate
 
     customers = generate.generate_customers(spark, sizes.customers, seed)
     products = generate.generate_products(spark, sizes.products, seed)
-    draws = generate.generate_lines(
+    baskets = generate.generate_baskets(
         spark,
-        customers,
-        products,
         sizes.customers,
         sizes.products,
         sizes.baskets,
@@ -315,7 +313,7 @@ def generate_dataset(spark: SparkSession, sizes: DatasetSizes, seed: int = 42):
         dt.date.fromisoformat(sizes.date_min),
         dt.date.fromisoformat(sizes.date_max),
     )
-    return customers, products, draws
+    return customers, products, baskets
 
 
 def raw_dataset_job(
@@ -329,9 +327,9 @@ def raw_dataset_job(
     """
     from tillroll.operators import generate
 
-    customers, products, draws = generate_dataset(spark, sizes, seed)
+    customers, products, baskets = generate_dataset(spark, sizes, seed)
     layout = RawLayout(raw_root.rstrip("/"))
-    write_baskets_json(generate.nest_baskets(draws), layout.baskets, mode)
+    write_baskets_json(baskets, layout.baskets, mode)
     write_dimension_csv(customers.select("name", "customer_id", "city"), layout.customers, mode)
     write_dimension_csv(
         products.select("product_name", "product_id", F.col("cost").cast("string").alias("cost")),

@@ -409,18 +409,18 @@ def generate_baskets(spark: SparkSession, root: str, seed: int = 42) -> DataFram
     read back."""
     from tillroll.operators import generate
 
-    _, _, draws = jobs.generate_dataset(spark, _sizes_like(spark, root), seed)
+    _, _, baskets = jobs.generate_dataset(spark, _sizes_like(spark, root), seed)
     target = work_dir(spark, "generated-baskets")
-    io.write_baskets_json(generate.nest_baskets(draws), target)
+    io.write_baskets_json(baskets, target)
     return io.read_baskets_json(spark, target)
 
 
 def generate_purchases(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
-    """The synthetic line draws of :func:`generate_baskets` as a flat purchase log."""
+    """The synthetic line draws of `generate_baskets` as a flat purchase log."""
     from tillroll.operators import generate
 
-    _, _, draws = jobs.generate_dataset(spark, _sizes_like(spark, root), seed)
-    return generate.flat_purchases(draws)
+    _, _, baskets = jobs.generate_dataset(spark, _sizes_like(spark, root), seed)
+    return generate.flat_purchases(baskets)
 
 
 def raw_dataset_job(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
