@@ -62,9 +62,13 @@ def require_columns(df: DataFrame, columns, what: str = "input") -> None:
         raise ValueError(f"{what} lacks required column(s): {', '.join(missing)}")
 
 
-def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read the stored table ``name`` under ``root``."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+def load_table(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read the stored table ``name`` under ``root``.
+
+    With a known ``schema`` Spark skips reading file footers to infer one.
+    """
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
 class Tables:
@@ -81,20 +85,16 @@ class Tables:
 
     @property
     def baskets(self) -> DataFrame:
-        return load_table(self.spark, self.root, "baskets").select(*BASKET_COLUMNS)
+        return load_table(self.spark, self.root, "baskets", BASKET_SCHEMA)
 
     @property
     def customers(self) -> DataFrame:
-        return load_table(self.spark, self.root, "customers").select("name", "customer_id", "city")
+        return load_table(self.spark, self.root, "customers", CUSTOMER_SCHEMA)
 
     @property
     def products(self) -> DataFrame:
-        return load_table(self.spark, self.root, "products").select(
-            "product_name", "product_id", "cost"
-        )
+        return load_table(self.spark, self.root, "products", PRODUCT_SCHEMA)
 
     @property
     def purchases(self) -> DataFrame:
-        return load_table(self.spark, self.root, "purchases").select(
-            "customer_id", "product_id", "amount", "purchase_datetime"
-        )
+        return load_table(self.spark, self.root, "purchases", PURCHASE_SCHEMA)
