@@ -58,6 +58,25 @@ class RawLayout:
         return f"{self.root}/products.csv"
 
 
+@dataclass(frozen=True)
+class ScoringConfig:
+    """Parameters of one scoring run: where the raw files are, where results go,
+    the first filing date scored and the stored table format."""
+
+    raw_root: str
+    processed_root: str
+    start_date: int = DEFAULT_START_DATE
+    table_format: str = DEFAULT_TABLE_FORMAT
+
+    @property
+    def raw(self) -> RawLayout:
+        return RawLayout(self.raw_root.rstrip("/"))
+
+    @property
+    def scored_list(self) -> str:
+        return f"{self.processed_root.rstrip('/')}/list"
+
+
 def export_raw_root(baskets: DataFrame, customers: DataFrame, products: DataFrame, raw_root: str) -> RawLayout:
     """Write tables in the raw layout: date-filed basket JSON and CSV exports."""
     layout = RawLayout(raw_root.rstrip("/"))
@@ -105,6 +124,13 @@ def customer_scoring_job(
     return target
 
 
+def run_scoring(spark: SparkSession, config: ScoringConfig, mode: str = "errorifexists") -> str:
+    """:func:`customer_scoring_job` driven by a :class:`ScoringConfig`."""
+    return customer_scoring_job(
+        spark, config.raw_root, config.processed_root, config.start_date, config.table_format, mode
+    )
+
+
 def price_band_job(
     spark: SparkSession,
     products_csv: str,
