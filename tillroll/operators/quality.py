@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.costs import spells_number
 from tillroll.functions.times import filing_day, purchase_day, valid_datetime
-from tillroll.operators.joins import BROADCAST_MAX_ROWS, join_dimension
+from tillroll.operators.joins import BROADCAST_MAX_ROWS, fits_broadcast, join_dimension
 from tillroll.operators.lines import flatten_baskets
 from tillroll.tables import BASKET_COLUMNS, require_columns
 
@@ -109,7 +109,7 @@ def orphan_customer_baskets(
         )
     )
     known = customers.select("customer_id").distinct()
-    if known.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+    if fits_broadcast(customers, max_broadcast_rows):
         known = F.broadcast(known)
     return per_id.join(known, "customer_id", "left_anti")
 
