@@ -357,3 +357,39 @@ def basket_value_bands(
         F.sum("records").alias("baskets"),
         F.sum(F.col("value") * F.col("records")).alias("revenue"),
     )
+
+
+def repeat_purchase_intervals(baskets: DataFrame) -> DataFrame:
+    """Distribution of days between a customer's consecutive orders.
+
+    An order is a non-null ``(customer_id, order_number)``; its day is the earliest
+    filing date among its records, so amended filings do not count as new orders.
+    For each gap length: ``occurrences`` (pairs of consecutive orders that far apart,
+    0 for orders on the same day) and ``customers`` (distinct customers with such a
+    gap). Orders are first counted per customer and day, so the per-customer window
+    holds at most one row per active day however many orders a customer places.
+    """
+    require_columns(baskets, ["customer_id", "order_number", "date"], "baskets")
+    orders = (
+        baskets.where(F.col("customer_id").isNotNull() & F.col("order_number").isNotNull())
+        .groupBy("customer_id", "order_number")
+        .agg(F.min("date").alias("date"))
+    )
+    days = orders.groupBy("customer_id", "date").agg(F.count(F.lit(1)).alias("orders")).withColumn(
+        "day", F.to_date(F.col("date").cast("string"), "yyyyMMdd")
+    )
+    previous = F.lag("day").over(Window.partitionBy("customer_id").orderBy("day"))
+    with_prev = days.withColumn("previous", previous)
+    between_days = with_prev.where(F.col("previous").isNotNull()).select(
+        "customer_id", F.datediff("day", "previous").alias("gap_days"), F.lit(1).cast("long").alias("n")
+    )
+    same_day = days.where(F.col("orders") > 1).select(
+        "customer_id", F.lit(0).alias("gap_days"), (F.col("orders") - 1).alias("n")
+    )
+    per_customer = between_days.unionByName(same_day).groupBy("gap_days", "customer_id").agg(
+        F.sum("n").alias("n")
+    )
+    return per_customer.groupBy("gap_days").agg(
+        F.sum("n").cast("long").alias("occurrences"),
+        F.count(F.lit(1)).alias("customers"),
+    )

@@ -282,6 +282,11 @@ def product_pair_lift(spark: SparkSession, root: str) -> DataFrame:
     return itemsets.pair_lift(_t(spark, root).baskets)
 
 
+def repeat_purchase_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """Distribution of days between customers' consecutive orders."""
+    return reports.repeat_purchase_intervals(_t(spark, root).baskets)
+
+
 def basket_value_bands(spark: SparkSession, root: str) -> DataFrame:
     """Baskets and revenue per band of basket value."""
     t = _t(spark, root)
