@@ -24,10 +24,15 @@ ITEMSET_MIN_SHARE = 0.005
 
 
 def basket_sets(baskets: DataFrame) -> DataFrame:
-    """``items``: the sorted distinct non-null product ids of each basket record."""
+    """``items``: the sorted distinct non-null product ids of each basket record.
+
+    Field extraction over the item array, ``array_except`` against a null (which
+    drops nulls and repeats) and ``array_sort`` are all code-generated expressions.
+    """
     require_columns(baskets, ["items"], "baskets")
-    ids = F.transform(F.coalesce(F.col("items"), F.array()), lambda x: x["product_id"])
-    return baskets.select(F.array_sort(F.array_distinct(F.filter(ids, lambda p: p.isNotNull()))).alias("items"))
+    ids = F.coalesce(F.col("items")["product_id"], F.array().cast("array<string>"))
+    no_null = F.array(F.lit(None).cast("string"))
+    return baskets.select(F.array_sort(F.array_except(ids, no_null)).alias("items"))
 
 
 def _min_support(baskets: DataFrame, share: float):
