@@ -39,6 +39,16 @@ _VERSIONS = T.StructType(
 )
 
 
+def _start(writer, available_now: bool, interval: str | None) -> StreamingQuery:
+    """Start a writer: drain what is there and stop, or run on a processing-time
+    trigger (``interval`` such as ``"5 minutes"``), or as fast as batches arrive."""
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif interval:
+        writer = writer.trigger(processingTime=interval)
+    return writer.start()
+
+
 def basket_stream(spark: SparkSession, baskets_root: str, files_per_batch: int | None = None) -> DataFrame:
     """Basket records arriving as JSON files under ``date=YYYYMMDD`` folders."""
     reader = spark.readStream.schema(BASKET_SCHEMA)
@@ -95,6 +105,7 @@ def start_customer_scoring(
     checkpoint: str,
     start_date: int = DEFAULT_START_DATE,
     available_now: bool = True,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Keep the scored customer list current as baskets arrive.
 
@@ -114,8 +125,7 @@ def start_customer_scoring(
         table.commit(batch_id)
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _start(writer, available_now, interval)
 
 
 def start_daily_sales(
@@ -126,6 +136,7 @@ def start_daily_sales(
     checkpoint: str,
     lateness_days: int = SALES_LATENESS_DAYS,
     available_now: bool = True,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Sales per purchase day, counting rows filed at most ``lateness_days`` late.
 
@@ -182,8 +193,7 @@ def start_daily_sales(
         table.commit(batch_id)
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _start(writer, available_now, interval)
 
 
 def _emitted_days(spark: SparkSession, root: str, before_batch: int) -> DataFrame | None:
@@ -197,7 +207,9 @@ def _emitted_days(spark: SparkSession, root: str, before_batch: int) -> DataFram
     return done.where(F.col("batch") < F.lit(before_batch)).select("event_day").distinct()
 
 
-def start_basket_dedup(stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_basket_dedup(
+    stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True, interval: str | None = None
+) -> StreamingQuery:
     """Pass each distinct basket content on once, however late a resend arrives.
 
     The deduplication state holds one SHA-256 digest per distinct content (not the
@@ -206,12 +218,11 @@ def start_basket_dedup(stream: DataFrame, sink: str, checkpoint: str, available_
     keyed = stream.withColumn("__digest", content_digest(*BASKET_COLUMNS))
     distinct = keyed.dropDuplicates(["__digest"]).drop("__digest")
     writer = distinct.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _start(writer, available_now, interval)
 
 
 def start_order_upsert(
-    stream: DataFrame, table_root: str, checkpoint: str, available_now: bool = True
+    stream: DataFrame, table_root: str, checkpoint: str, available_now: bool = True, interval: str | None = None
 ) -> StreamingQuery:
     """Merge arriving baskets into the current-orders table, version per micro-batch."""
     spark = stream.sparkSession
@@ -232,8 +243,7 @@ def start_order_upsert(
         table.commit(batch_id)
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _start(writer, available_now, interval)
 
 
 def published(spark: SparkSession, table_root: str, part: str) -> DataFrame | None:
