@@ -36,3 +36,21 @@ def test_reports_stay_in_the_jvm(spark):
     for name in ["daily_sales_summary", "customer_order_history", "city_revenue", "product_revenue_ranking"]:
         df = getattr(q, name)(spark, os.path.join(data_root(), "sf0.001"))
         assert "EvalPython" not in plan_of(df), name
+
+
+def test_raw_baskets_prune_date_folders(spark, tmp_dir):
+    from tillroll.operators import scoring
+    from tillroll.sources import io as sources
+    from tillroll.tables import BASKET_SCHEMA
+
+    rows = [(d, "c", "t", "o", [(1.0, "p")]) for d in (20220530, 20220601, 20220602)]
+    root = os.path.join(tmp_dir, "pos")
+    sources.write_baskets_json(spark.createDataFrame(rows, BASKET_SCHEMA), root)
+    products = spark.createDataFrame([("n", "p", "2")], "product_name string, product_id string, cost string")
+    sums = scoring.order_sums(sources.read_baskets_json(spark, root), products, 20220601)
+    plan = plan_of(sums)
+    scan = [line for line in plan.splitlines() if line.startswith("PartitionFilters")]
+    assert any("20220601" in line for line in scan)
+    schemas = [line for line in plan.splitlines() if line.startswith("ReadSchema") and "items" in line]
+    assert schemas and all("datetime" not in line for line in schemas)
+    assert sums.count() == 1
