@@ -117,3 +117,42 @@ def test_with_options_routes_schema(spark):
     assert ("schema", BASKET_SCHEMA) in r.calls
     assert ("option", "header", "true") in r.calls
     assert ("format", "csv") in r.calls
+
+
+def test_read_table_forwards_format_options_and_path():
+    class Reader:
+        def __init__(self):
+            self.calls = []
+
+        def format(self, f):
+            self.calls.append(("format", f))
+            return self
+
+        def schema(self, s):
+            self.calls.append(("schema", s))
+            return self
+
+        def option(self, k, v):
+            self.calls.append(("option", k, v))
+            return self
+
+        def load(self, path):
+            self.calls.append(("load", path))
+            return "frame"
+
+    class Session:
+        read = Reader()
+
+    session = Session()
+    assert io.read_table(session, "json", "/some/path", header="true") == "frame"
+    assert session.read.calls == [("format", "json"), ("option", "header", "true"), ("load", "/some/path")]
+
+
+def test_scoring_config_layout():
+    config = jobs.ScoringConfig("/raw/", "/processed")
+    assert config.raw.baskets == "/raw/pos"
+    assert config.raw.customers == "/raw/customers.csv"
+    assert config.raw.products == "/raw/products.csv"
+    assert config.scored_list == "/processed/list"
+    assert config.start_date == 20220601 and config.table_format == "parquet"
+    assert BASKET_SCHEMA.fieldNames() == ["date", "customer_id", "datetime", "order_number", "items"]
