@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,16 +11,22 @@ from pyspark.sql import types as T
 MAX_KEY_BYTES = 64
 
 
-def _blake2b_keyed_hex(names: pd.Series, size: int) -> pd.Series:
-    def one(name):
-        if name is None or (isinstance(name, float) and pd.isna(name)):
+def _keyed_hex_function(size: int):
+    """A function ``name -> hex id`` that refers to nothing but the standard library,
+    so Spark ships it to Python workers by value and they need not import this
+    package."""
+
+    def keyed_hex(name):
+        import hashlib
+
+        if name is None or name != name:  # missing values arrive as None or NaN
             return None
         key = name.encode("utf-8")
-        if len(key) > MAX_KEY_BYTES:
+        if len(key) > 64:
             return None
         return hashlib.blake2b(b"", key=key, digest_size=size).hexdigest()
 
-    return names.map(one)
+    return keyed_hex
 
 
 def name_key(name, length: int = 12) -> Column:
@@ -33,26 +37,26 @@ def name_key(name, length: int = 12) -> Column:
     bytes has no id. Spark has no BLAKE2 function, so this is a vectorised pandas
     UDF; it runs per Arrow batch on the executors.
     """
-    if not 1 <= length <= 64:
+    if not 1 <= length <= MAX_KEY_BYTES:
         raise ValueError("length must be between 1 and 64 bytes")
+    one = _keyed_hex_function(length)
 
     @F.pandas_udf(T.StringType())
     def keyed(names: pd.Series) -> pd.Series:
-        return _blake2b_keyed_hex(names, length)
+        return names.map(one)
 
     return keyed(F.col(name) if isinstance(name, str) else name)
 
 
 def name_keys(names, length: int = 12) -> Column:
     """:func:`name_key` applied to every element of an array of names."""
-    if not 1 <= length <= 64:
+    if not 1 <= length <= MAX_KEY_BYTES:
         raise ValueError("length must be between 1 and 64 bytes")
+    one = _keyed_hex_function(length)
 
     @F.pandas_udf(T.ArrayType(T.StringType()))
     def keyed(arrays: pd.Series) -> pd.Series:
-        return arrays.map(
-            lambda a: None if a is None else list(_blake2b_keyed_hex(pd.Series(list(a), dtype=object), length))
-        )
+        return arrays.map(lambda a: None if a is None else [one(x) for x in a])
 
     return keyed(F.col(names) if isinstance(names, str) else names)
 
