@@ -61,3 +61,25 @@ def test_cost_parsing_matches_python(spark, texts):
             assert value is None, text
         else:
             assert spelled and value is not None and math.isclose(value, want, rel_tol=1e-15), text
+
+
+keys = st.one_of(st.none(), st.sampled_from(["a", "b", "c", "hot", "A", " a"]))
+
+
+@settings(max_examples=6, deadline=None)
+@given(
+    fact_keys=st.lists(keys, min_size=1, max_size=40),
+    dim_rows=st.lists(st.tuples(keys, st.integers(0, 3)), max_size=8),
+    hot=st.lists(st.sampled_from(["a", "hot", "zz"]), max_size=3),
+)
+def test_split_join_equals_plain_join(spark, fact_keys, dim_rows, hot):
+    from compare import assert_same_rows
+    from tillroll.operators import joins
+
+    fact = spark.createDataFrame([(k, i) for i, k in enumerate(fact_keys)], "k string, v int")
+    dim = spark.createDataFrame(dim_rows, "k string, d int")
+    hot_df = spark.createDataFrame([(h,) for h in hot], "k string")
+    for how in ("left", "inner"):
+        got = joins.split_join(fact, dim, "k", how, hot_df).select("k", "v", "d").collect()
+        want = fact.join(dim, "k", how).select("k", "v", "d").collect()
+        assert_same_rows(got, want)
