@@ -88,7 +88,9 @@ def no_hot_keys(fact: DataFrame, key) -> DataFrame:
     return fact.select(*_keys(key)).limit(0)
 
 
-def split_join(fact: DataFrame, dim: DataFrame, key, how: str = "left", hot: DataFrame | None = None) -> DataFrame:
+def split_join(
+    fact: DataFrame, dim: DataFrame, key, how: str = "left", hot: DataFrame | None = None
+) -> DataFrame:
     """Left or inner equi-join of ``fact`` with ``dim`` that splits off hot keys.
 
     ``hot`` lists the heavy keys (found from a sample when not given). Output columns
@@ -102,9 +104,12 @@ def split_join(fact: DataFrame, dim: DataFrame, key, how: str = "left", hot: Dat
     dim_cols = [c for c in dim.columns if c not in keys]
     fact_cols = fact.columns
 
-    hot_flags = F.broadcast(hot.distinct().withColumn(_HOT, F.lit(True)))
-    dim_hot = dim.join(F.broadcast(hot.distinct()), keys, "left_semi")
-    hot_side = F.broadcast(dim_hot.select(*keys, *[F.col(c).alias(f"__h_{c}") for c in dim_cols]).withColumn("__hm", F.lit(True)))
+    hot_set = hot.distinct()
+    hot_flags = F.broadcast(hot_set.withColumn(_HOT, F.lit(True)))
+    dim_hot = dim.join(F.broadcast(hot_set), keys, "left_semi")
+    hot_side = F.broadcast(
+        dim_hot.select(*keys, *[F.col(c).alias(f"__h_{c}") for c in dim_cols]).withColumn("__hm", F.lit(True))
+    )
 
     any_null = F.lit(False)
     for k in keys:
@@ -115,17 +120,17 @@ def split_join(fact: DataFrame, dim: DataFrame, key, how: str = "left", hot: Dat
     # Hot rows get their dimension columns from the broadcast hot set.
     with_hot = marked.join(hot_side, keys, "left")
     # Hot and null-key rows are spread by a content hash and never match the shuffled side.
-    salted = with_hot.withColumn(
-        _SALT,
-        F.when(F.col(_HOT), F.xxhash64(*[F.col(c) for c in fact_cols]).bitwiseOR(F.lit(1))).otherwise(F.lit(0).cast("long")),
+    content_salt = F.xxhash64(*[F.col(c) for c in fact_cols]).bitwiseOR(F.lit(1))
+    salted = with_hot.withColumn(_SALT, F.when(F.col(_HOT), content_salt).otherwise(F.lit(0).cast("long")))
+    cold_side = (
+        dim.select(*keys, *[F.col(c).alias(f"__c_{c}") for c in dim_cols])
+        .withColumn(_SALT, F.lit(0).cast("long"))
+        .withColumn("__cm", F.lit(True))
     )
-    cold_side = dim.select(*keys, *[F.col(c).alias(f"__c_{c}") for c in dim_cols]).withColumn(_SALT, F.lit(0).cast("long")).withColumn("__cm", F.lit(True))
     joined = salted.join(cold_side, [*keys, _SALT], "left")
-    out = joined.select(
-        *fact_cols,
-        *[F.when(F.col(_HOT), F.col(f"__h_{c}")).otherwise(F.col(f"__c_{c}")).alias(c) for c in dim_cols],
-        F.when(F.col(_HOT), F.col("__hm")).otherwise(F.col("__cm")).alias("__matched"),
-    )
+    pick = [F.when(F.col(_HOT), F.col(f"__h_{c}")).otherwise(F.col(f"__c_{c}")).alias(c) for c in dim_cols]
+    matched = F.when(F.col(_HOT), F.col("__hm")).otherwise(F.col("__cm")).alias("__matched")
+    out = joined.select(*fact_cols, *pick, matched)
     if how == "inner":
         out = out.where(F.col("__matched"))
     return out.drop("__matched")
