@@ -393,3 +393,26 @@ def repeat_purchase_intervals(baskets: DataFrame) -> DataFrame:
         F.sum("n").cast("long").alias("occurrences"),
         F.count(F.lit(1)).alias("customers"),
     )
+
+
+def cohort_retention(baskets: DataFrame) -> DataFrame:
+    """Customers per first-order month (cohort) still ordering in each later month.
+
+    A customer's cohort is the filing month (``yyyyMM``) of their first basket with an
+    order number; ``customers`` counts the cohort's customers with at least one such
+    basket in ``month``, so the row with ``month = cohort_month`` is the cohort size.
+    Baskets are reduced to one row per customer and month before the cohort is joined
+    back, so a heavy customer contributes a handful of rows.
+    """
+    require_columns(baskets, ["customer_id", "order_number", "date"], "baskets")
+    active = (
+        baskets.where(F.col("customer_id").isNotNull() & F.col("order_number").isNotNull())
+        .select("customer_id", F.floor(F.col("date") / F.lit(100)).cast("int").alias("month"))
+        .distinct()
+    )
+    cohorts = active.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    return (
+        active.join(cohorts, "customer_id")
+        .groupBy("cohort_month", "month")
+        .agg(F.count(F.lit(1)).alias("customers"))
+    )

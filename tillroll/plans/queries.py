@@ -287,6 +287,11 @@ def repeat_purchase_intervals(spark: SparkSession, root: str) -> DataFrame:
     return reports.repeat_purchase_intervals(_t(spark, root).baskets)
 
 
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Customers of each first-order month still ordering in later months."""
+    return reports.cohort_retention(_t(spark, root).baskets)
+
+
 def basket_value_bands(spark: SparkSession, root: str) -> DataFrame:
     """Baskets and revenue per band of basket value."""
     t = _t(spark, root)
