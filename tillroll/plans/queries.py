@@ -87,7 +87,9 @@ def special_clients_by_city(spark: SparkSession, root: str, start_date: int = DE
     t = _t(spark, root)
     scored = scoring.score_customers(t.baskets, t.products, start_date).where(F.col("customer_id").isNotNull())
     per_customer = scored.groupBy("customer_id").agg(F.max("special_client").alias("special"))
-    cities = t.customers.select("customer_id", F.lower(F.trim(F.col("city"))).alias("city")).distinct()
+    # Only customers that were scored need a city: semi-join before the distinct.
+    relevant = t.customers.join(per_customer.select("customer_id"), "customer_id", "left_semi")
+    cities = relevant.select("customer_id", F.lower(F.trim(F.col("city"))).alias("city")).distinct()
     joined = per_customer.join(cities, "customer_id", "left")
     per_city = joined.groupBy("city", "customer_id").agg(F.max("special").alias("special"))
     return per_city.groupBy("city").agg(
@@ -108,7 +110,9 @@ def special_client_contacts(spark: SparkSession, root: str, start_date: int = DE
             F.count(F.lit(1)).alias("flagged_orders_scores"),
         )
     )
-    contacts = t.customers.select("customer_id", "name", "city").distinct()
+    # Only flagged customers need contacts: semi-join before the distinct.
+    relevant = t.customers.join(flagged.select("customer_id"), "customer_id", "left_semi")
+    contacts = relevant.select("customer_id", "name", "city").distinct()
     return flagged.join(contacts, "customer_id", "left").select(
         "customer_id", "name", "city", "best_score", "flagged_orders_scores"
     )
