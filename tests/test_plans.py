@@ -4,6 +4,8 @@ import contextlib
 import io
 import os
 
+import pytest
+
 from conftest import data_root
 from tillroll.plans import queries as q
 
@@ -54,3 +56,29 @@ def test_raw_baskets_prune_date_folders(spark, tmp_dir):
     schemas = [line for line in plan.splitlines() if line.startswith("ReadSchema") and "items" in line]
     assert schemas and all("datetime" not in line for line in schemas)
     assert sums.count() == 1
+
+
+PYTHON_FREE = [
+    "filter_since", "flatten_baskets", "enrich_lines", "line_cost", "priced_lines_report", "order_totals",
+    "attach_order_totals", "distinct_mean_baseline", "score_customers", "special_clients_by_city",
+    "special_client_contacts", "flag_high_price", "price_band_summary", "product_id_conflicts", "distinct_keys",
+    "dedupe_baskets", "order_amendments_report", "late_baskets_report", "basket_size_histogram",
+    "orphan_customer_baskets", "unpriced_lines_report", "daily_sales_summary", "customer_order_history",
+    "customer_monthly_spend", "hourly_sales_profile", "top_customers_by_spend", "product_revenue_ranking",
+    "city_revenue", "customer_segments", "purchases_daily_spend", "purchases_to_baskets",
+    "approx_distinct_customers_per_day", "approx_order_average_quantiles", "approx_top_products",
+    "frequent_product_pairs", "current_orders", "product_pair_lift", "basket_value_bands",
+    "repeat_purchase_intervals", "cohort_retention",
+]
+
+
+@pytest.mark.parametrize("name", PYTHON_FREE)
+def test_query_runs_without_python_evaluation(spark, name):
+    df = getattr(q, name)(spark, os.path.join(data_root(), "sf0.001"))
+    assert "EvalPython" not in plan_of(df)
+
+
+def test_name_keys_are_the_only_python_step(spark):
+    plan = plan_of(q.surrogate_key(spark, os.path.join(data_root(), "sf0.001")))
+    assert plan.count("ArrowEvalPython") >= 1
+    assert "BatchEvalPython" not in plan
