@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.costs import spells_number
+from tillroll.functions.keys import content_digest
 from tillroll.functions.times import filing_day, purchase_day, valid_datetime
 from tillroll.operators.joins import BROADCAST_MAX_ROWS, fits_broadcast, join_dimension
 from tillroll.operators.lines import flatten_baskets
@@ -34,12 +35,15 @@ def order_amendments(baskets: DataFrame) -> DataFrame:
     """Order numbers filed with more than one distinct record content.
 
     Three aggregation levels - per content, per (order, customer), per order - so a
-    heavily refiled order number is combined map-side at every step.
+    heavily refiled order number is combined map-side at every step. Contents are
+    told apart by a SHA-256 digest of the whole record, so the first shuffle carries
+    the digest and the three reported columns rather than the item arrays.
     """
     require_columns(baskets, BASKET_COLUMNS, "baskets")
     contents = (
         baskets.where(F.col("order_number").isNotNull())
-        .groupBy(*BASKET_COLUMNS)
+        .select("order_number", "customer_id", "date", content_digest(*BASKET_COLUMNS).alias("digest"))
+        .groupBy("order_number", "customer_id", "date", "digest")
         .agg(F.count(F.lit(1)).alias("filings"))
     )
     per_customer = contents.groupBy("order_number", "customer_id").agg(
