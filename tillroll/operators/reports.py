@@ -324,27 +324,22 @@ def basket_value_bands(
     A basket record's value is the sum of ``total_cost`` over its priced lines (null
     when none is priced). ``band_from`` is the largest bound in ``VALUE_BAND_BOUNDS``
     not above the value; values below the first bound and null values form the null
-    band. Identical records have identical values, so records are first grouped by
-    content with a copy count and each distinct content is priced once.
+    band. Each record is numbered in the scan, so its lines (exploded next to each
+    other in one task) are summed map-side and the shuffle carries one row per basket.
     """
-    require_columns(baskets, BASKET_COLUMNS, "baskets")
-    contents = baskets.groupBy(*BASKET_COLUMNS).agg(F.count(F.lit(1)).alias("records")).withColumn(
-        "__content", F.xxhash64(*BASKET_COLUMNS)
-    )
-    items = contents.select(
-        "__content", *BASKET_COLUMNS[:4], "records", F.explode_outer("items").alias("item")
-    ).select(
-        "__content", "date", "customer_id", "datetime", "order_number", "records",
+    require_columns(baskets, ["customer_id", "items"], "baskets")
+    rows = baskets.select("customer_id", "items").withColumn("__row", F.monotonically_increasing_id())
+    items = rows.select("__row", "customer_id", F.explode_outer("items").alias("item")).select(
+        "__row",
+        "customer_id",
         F.col("item")["amount"].cast("double").alias("amount"),
         F.col("item")["product_id"].alias("product_id"),
     )
     prices = product_prices(products).select("product_id", "cost_sum")
     priced = join_dimension(items, prices, "product_id", size_source=products, max_broadcast_rows=max_broadcast_rows)
-    per_content = priced.groupBy("__content", *BASKET_COLUMNS[:4], "records").agg(
-        F.sum(F.col("amount") * F.col("cost_sum")).alias("value")
-    )
+    per_basket = priced.groupBy("__row", "customer_id").agg(F.sum(F.col("amount") * F.col("cost_sum")).alias("value"))
     scaled = join_dimension(
-        per_content,
+        per_basket,
         customer_copies(customers),
         "customer_id",
         size_source=customers,
@@ -354,8 +349,8 @@ def basket_value_bands(
     for bound in VALUE_BAND_BOUNDS:
         band = F.when(F.col("value") >= F.lit(float(bound)), F.lit(bound)).otherwise(band)
     return scaled.groupBy(band.alias("band_from")).agg(
-        F.sum("records").alias("baskets"),
-        F.sum(F.col("value") * F.col("records")).alias("revenue"),
+        F.count(F.lit(1)).alias("baskets"),
+        F.sum("value").alias("revenue"),
     )
 
 
