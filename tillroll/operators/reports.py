@@ -11,7 +11,10 @@ keep that exact without the line-level joins, every report:
 4. only then joins the customer copy count, one row per customer, and scales revenue.
 
 The customer join therefore sees aggregated rows, so the guest account or any other
-heavy customer contributes one row per group instead of millions of lines.
+heavy customer contributes one row per group instead of millions of lines. Reports
+grouped by date, hour or product skip step 3 when the customer table passes the
+broadcast check: the copy count is then attached to the lines map-side and the
+lines aggregate straight to the report's grain in one shuffle.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.times import iso_day, purchase_hour, valid_datetime
-from tillroll.operators.joins import BROADCAST_MAX_ROWS, join_dimension, no_hot_keys
+from tillroll.operators.joins import BROADCAST_MAX_ROWS, fits_broadcast, join_dimension, no_hot_keys
 from tillroll.operators.scoring import customer_copies, product_prices
 from tillroll.tables import BASKET_COLUMNS, require_columns
 
@@ -82,11 +85,31 @@ def _scale_by_copies(
     return joined.withColumn("copies", F.coalesce(F.col("copies"), F.lit(1)).cast("double"))
 
 
+def _copies_on_lines(facts: DataFrame, customers: DataFrame, max_broadcast_rows: int) -> DataFrame | None:
+    """Facts with the customer copy count attached map-side by a broadcast join, or
+    None when the customer table is beyond the broadcast bound (then the caller
+    aggregates per customer first and joins the counts to far fewer rows)."""
+    if not fits_broadcast(customers, max_broadcast_rows):
+        return None
+    copies = F.broadcast(customer_copies(customers))
+    return facts.join(copies, "customer_id", "left").withColumn(
+        "copies", F.coalesce(F.col("copies"), F.lit(1)).cast("double")
+    )
+
+
 def daily_sales_summary(
     baskets: DataFrame, customers: DataFrame, products: DataFrame, *, max_broadcast_rows: int = BROADCAST_MAX_ROWS
 ) -> DataFrame:
     """Per filing date: baskets, lines, units and revenue."""
     facts = basket_line_facts(baskets, products, max_broadcast_rows=max_broadcast_rows)
+    lined = _copies_on_lines(facts, customers, max_broadcast_rows)
+    if lined is not None:
+        return lined.groupBy("date").agg(
+            F.sum("is_basket").cast("long").alias("baskets"),
+            F.sum("is_line").cast("long").alias("lines"),
+            F.sum("amount").alias("units"),
+            F.sum(F.col("revenue") * F.col("copies")).alias("revenue"),
+        )
     per_customer = facts.groupBy("date", "customer_id").agg(
         F.sum("is_basket").alias("baskets"),
         F.sum("is_line").alias("lines"),
@@ -163,6 +186,13 @@ def hourly_sales_profile(
     facts = basket_line_facts(valid, products, max_broadcast_rows=max_broadcast_rows).withColumn(
         "hour", purchase_hour("datetime")
     )
+    lined = _copies_on_lines(facts, customers, max_broadcast_rows)
+    if lined is not None:
+        return lined.groupBy("hour").agg(
+            F.sum("is_basket").cast("long").alias("baskets"),
+            F.sum("amount").alias("units"),
+            F.sum(F.col("revenue") * F.col("copies")).alias("revenue"),
+        )
     per_customer = facts.groupBy("hour", "customer_id").agg(
         F.sum("is_basket").alias("baskets"),
         F.sum("amount").alias("units"),
@@ -217,13 +247,15 @@ def product_revenue_ranking(
     facts = basket_line_facts(baskets, products, max_broadcast_rows=max_broadcast_rows).where(
         F.col("product_id").isNotNull()
     )
-    per_pair = facts.groupBy("product_id", "customer_id").agg(
-        F.sum("revenue").alias("revenue"), F.sum("enriched_units").alias("units")
-    )
-    scaled = _scale_by_copies(per_pair, customers, max_broadcast_rows)
-    per_product = scaled.groupBy("product_id").agg(
+    lined = _copies_on_lines(facts, customers, max_broadcast_rows)
+    if lined is None:
+        per_pair = facts.groupBy("product_id", "customer_id").agg(
+            F.sum("revenue").alias("revenue"), F.sum("enriched_units").alias("enriched_units")
+        )
+        lined = _scale_by_copies(per_pair, customers, max_broadcast_rows)
+    per_product = lined.groupBy("product_id").agg(
         F.sum(F.col("revenue") * F.col("copies")).alias("revenue"),
-        F.sum(F.col("units") * F.col("copies")).alias("units"),
+        F.sum(F.col("enriched_units") * F.col("copies")).alias("units"),
     )
     ranked = _top(per_product.where(F.col("revenue").isNotNull()), n, "revenue", "product_id")
     return ranked.select("rank", "product_id", "revenue", "units")
