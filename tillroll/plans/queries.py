@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import approx, itemsets, lines, pricing, quality, reports, scoring, segments, upsert
+from tillroll.operators.joins import fits_broadcast
 from tillroll.operators.lines import DEFAULT_START_DATE
 from tillroll.plans import jobs
 from tillroll.session import work_dir
@@ -87,10 +88,14 @@ def special_clients_by_city(spark: SparkSession, root: str, start_date: int = DE
     t = _t(spark, root)
     scored = scoring.score_customers(t.baskets, t.products, start_date).where(F.col("customer_id").isNotNull())
     per_customer = scored.groupBy("customer_id").agg(F.max("special_client").alias("special"))
-    # Only customers that were scored need a city: semi-join before the distinct.
-    relevant = t.customers.join(per_customer.select("customer_id"), "customer_id", "left_semi")
-    cities = relevant.select("customer_id", F.lower(F.trim(F.col("city"))).alias("city")).distinct()
-    joined = per_customer.join(cities, "customer_id", "left")
+    if fits_broadcast(t.customers):
+        cities = t.customers.select("customer_id", F.lower(F.trim(F.col("city"))).alias("city")).distinct()
+        joined = per_customer.join(F.broadcast(cities), "customer_id", "left")
+    else:
+        # Only customers that were scored need a city: semi-join before the distinct.
+        relevant = t.customers.join(per_customer.select("customer_id"), "customer_id", "left_semi")
+        cities = relevant.select("customer_id", F.lower(F.trim(F.col("city"))).alias("city")).distinct()
+        joined = per_customer.join(cities, "customer_id", "left")
     per_city = joined.groupBy("city", "customer_id").agg(F.max("special").alias("special"))
     return per_city.groupBy("city").agg(
         F.count(F.lit(1)).alias("scored_customers"),
@@ -110,9 +115,12 @@ def special_client_contacts(spark: SparkSession, root: str, start_date: int = DE
             F.count(F.lit(1)).alias("flagged_orders_scores"),
         )
     )
-    # Only flagged customers need contacts: semi-join before the distinct.
-    relevant = t.customers.join(flagged.select("customer_id"), "customer_id", "left_semi")
-    contacts = relevant.select("customer_id", "name", "city").distinct()
+    if fits_broadcast(t.customers):
+        contacts = F.broadcast(t.customers.select("customer_id", "name", "city").distinct())
+    else:
+        # Only flagged customers need contacts: semi-join before the distinct.
+        relevant = t.customers.join(flagged.select("customer_id"), "customer_id", "left_semi")
+        contacts = relevant.select("customer_id", "name", "city").distinct()
     return flagged.join(contacts, "customer_id", "left").select(
         "customer_id", "name", "city", "best_score", "flagged_orders_scores"
     )
