@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import approx, itemsets, lines, pricing, quality, reports, scoring, segments, upsert
-from tillroll.operators.joins import fits_broadcast
+from tillroll.operators.joins import BROADCAST_MAX_ROWS, fits_broadcast
 from tillroll.operators.lines import DEFAULT_START_DATE
 from tillroll.plans import jobs
 from tillroll.session import work_dir
@@ -83,12 +83,14 @@ def score_customers(spark: SparkSession, root: str, start_date: int = DEFAULT_ST
     return scoring.score_customers(t.baskets, t.products, start_date)
 
 
-def special_clients_by_city(spark: SparkSession, root: str, start_date: int = DEFAULT_START_DATE) -> DataFrame:
+def special_clients_by_city(
+    spark: SparkSession, root: str, start_date: int = DEFAULT_START_DATE, max_broadcast_rows: int = BROADCAST_MAX_ROWS
+) -> DataFrame:
     """Scored and flagged customers per (normalised) city of residence."""
     t = _t(spark, root)
     scored = scoring.score_customers(t.baskets, t.products, start_date).where(F.col("customer_id").isNotNull())
     per_customer = scored.groupBy("customer_id").agg(F.max("special_client").alias("special"))
-    if fits_broadcast(t.customers):
+    if fits_broadcast(t.customers, max_broadcast_rows):
         cities = t.customers.select("customer_id", F.lower(F.trim(F.col("city"))).alias("city")).distinct()
         joined = per_customer.join(F.broadcast(cities), "customer_id", "left")
     else:
@@ -103,7 +105,9 @@ def special_clients_by_city(spark: SparkSession, root: str, start_date: int = DE
     )
 
 
-def special_client_contacts(spark: SparkSession, root: str, start_date: int = DEFAULT_START_DATE) -> DataFrame:
+def special_client_contacts(
+    spark: SparkSession, root: str, start_date: int = DEFAULT_START_DATE, max_broadcast_rows: int = BROADCAST_MAX_ROWS
+) -> DataFrame:
     """Flagged customers with their names and cities for follow-up."""
     t = _t(spark, root)
     scored = scoring.score_customers(t.baskets, t.products, start_date)
@@ -115,7 +119,7 @@ def special_client_contacts(spark: SparkSession, root: str, start_date: int = DE
             F.count(F.lit(1)).alias("flagged_orders_scores"),
         )
     )
-    if fits_broadcast(t.customers):
+    if fits_broadcast(t.customers, max_broadcast_rows):
         contacts = F.broadcast(t.customers.select("customer_id", "name", "city").distinct())
     else:
         # Only flagged customers need contacts: semi-join before the distinct.
