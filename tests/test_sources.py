@@ -156,3 +156,12 @@ def test_scoring_config_layout():
     assert config.scored_list == "/processed/list"
     assert config.start_date == 20220601 and config.table_format == "parquet"
     assert BASKET_SCHEMA.fieldNames() == ["date", "customer_id", "datetime", "order_number", "items"]
+
+
+def test_read_selected_date_folders(spark, tmp_dir):
+    rows = [(d, "c", "t", f"o{d}", [(1.0, "p")]) for d in (20220601, 20220602, 20220603)]
+    root = os.path.join(tmp_dir, "pos")
+    io.write_baskets_json(spark.createDataFrame(rows, BASKET_SCHEMA), root)
+    got = io.read_baskets_json(spark, root, dates=[20220601, 20220603])
+    assert got.schema == BASKET_SCHEMA
+    assert_same_rows(got.collect(), [rows[0], rows[2]])

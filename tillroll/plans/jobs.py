@@ -256,7 +256,7 @@ def incremental_scoring_job(
         groups = groups[:max_batches]
     for group in groups:
         date = group[-1]
-        day = read_baskets_json(spark, layout.baskets).where(F.col("date").isin(group))
+        day = read_baskets_json(spark, layout.baskets, dates=group)
         batch = order_sums(day, products, start_date=None)
         previous = read_table(spark, "parquet", state_path) if state_path else None
         new_state = f"{root}/state/date={date}"

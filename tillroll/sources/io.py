@@ -62,15 +62,22 @@ def read_table(spark: SparkSession, data_format: str, path: str, **options) -> D
     return with_options(spark.read, data_format, options).load(path)
 
 
-def read_baskets_json(spark: SparkSession, root: str, mode: str = "PERMISSIVE") -> DataFrame:
+def read_baskets_json(
+    spark: SparkSession, root: str, mode: str = "PERMISSIVE", dates: list[int] | None = None
+) -> DataFrame:
     """Read date-filed basket JSON under ``root`` with the fixed nested schema.
 
     ``mode`` is Spark's JSON parse mode: the default tolerates unparseable records
     (they read as rows of nulls with their folder's date), ``FAILFAST`` stops at the
-    first one.
+    first one. With ``dates``, only those ``date=YYYYMMDD`` folders are listed and
+    read; the date still comes from the folder name.
     """
     reader = spark.read.schema(BASKET_SCHEMA).option("mode", mode)
-    return reader.json(root).select(*BASKET_COLUMNS)
+    if dates is None:
+        return reader.json(root).select(*BASKET_COLUMNS)
+    base = root.rstrip("/")
+    paths = [f"{base}/date={int(d)}" for d in dates]
+    return reader.option("basePath", base).json(paths).select(*BASKET_COLUMNS)
 
 
 def write_baskets_json(baskets: DataFrame, root: str, mode: str = "errorifexists") -> None:
