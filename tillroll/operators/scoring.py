@@ -111,8 +111,10 @@ def order_sums(
     start_date: int | None = DEFAULT_START_DATE,
     *,
     max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+    exact: bool = True,
 ) -> DataFrame:
-    """Per order: cost and unit sums (double and exact) and the exact average.
+    """Per order: cost and unit sums, line count and, with ``exact``, exact decimal
+    sums and the exact average (needed wherever averages are compared).
 
     Sums are before the customer copy count, which cancels in the average.
     Partial aggregation runs before the shuffle, so the exchange carries one row per
@@ -121,18 +123,26 @@ def order_sums(
     if start_date is not None:
         baskets = filter_since(baskets, start_date)
     lines = priced_line_sums(flatten_baskets(baskets), products, max_broadcast_rows=max_broadcast_rows)
-    sums = lines.groupBy(*ORDER_KEY).agg(
+    aggregates = [
         F.sum("line_cost").alias("cost"),
         F.sum("line_units").alias("units"),
+        F.count(F.lit(1)).alias("lines"),
+    ]
+    if not exact:
+        return lines.groupBy(*ORDER_KEY).agg(*aggregates)
+    sums = lines.groupBy(*ORDER_KEY).agg(
+        *aggregates,
         F.sum("line_cost_exact").alias("cost_exact"),
         F.sum("line_units_exact").alias("units_exact"),
-        F.count(F.lit(1)).alias("lines"),
     )
     return sums.withColumn("average_exact", exact_ratio("cost_exact", "units_exact"))
 
 
 def _average_double(sums: DataFrame) -> Column:
-    return F.coalesce(as_double("average_exact"), F.try_divide(F.col("cost"), F.col("units")))
+    plain = F.try_divide(F.col("cost"), F.col("units"))
+    if "average_exact" not in sums.columns:
+        return plain
+    return F.coalesce(as_double("average_exact"), plain)
 
 
 def order_totals_from_sums(
@@ -149,7 +159,7 @@ def order_totals_from_sums(
         sums, copies, "customer_id", size_source=customers, max_broadcast_rows=max_broadcast_rows
     )
     m = F.coalesce(F.col("copies"), F.lit(1)).cast("double")
-    cost = F.coalesce(as_double("cost_exact"), F.col("cost"))
+    cost = F.coalesce(as_double("cost_exact"), F.col("cost")) if "cost_exact" in sums.columns else F.col("cost")
     return joined.select(
         "customer_id",
         "order_number",
@@ -167,8 +177,11 @@ def order_totals(
     *,
     max_broadcast_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
-    """Each order's total cost, total quantity and quantity-weighted unit price."""
-    sums = order_sums(baskets, products, start_date, max_broadcast_rows=max_broadcast_rows)
+    """Each order's total cost, total quantity and quantity-weighted unit price.
+
+    The figures are reported as doubles, so the exact decimal sums are skipped.
+    """
+    sums = order_sums(baskets, products, start_date, max_broadcast_rows=max_broadcast_rows, exact=False)
     return order_totals_from_sums(sums, customers, max_broadcast_rows=max_broadcast_rows)
 
 
@@ -267,7 +280,7 @@ def lines_with_order_totals(
 ) -> DataFrame:
     """Priced lines from ``start_date`` on, each with its order's totals."""
     priced = priced_lines(baskets, customers, products, start_date, max_broadcast_rows=max_broadcast_rows)
-    sums = order_sums(baskets, products, start_date, max_broadcast_rows=max_broadcast_rows)
+    sums = order_sums(baskets, products, start_date, max_broadcast_rows=max_broadcast_rows, exact=False)
     totals = order_totals_from_sums(sums, customers, max_broadcast_rows=max_broadcast_rows)
     return attach_order_totals(
         priced.select(*PRICED_COLUMNS), totals, max_broadcast_rows=max_broadcast_rows, hot=heavy_orders(sums)
