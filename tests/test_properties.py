@@ -83,3 +83,24 @@ def test_split_join_equals_plain_join(spark, fact_keys, dim_rows, hot):
         got = joins.split_join(fact, dim, "k", how, hot_df).select("k", "v", "d").collect()
         want = fact.join(dim, "k", how).select("k", "v", "d").collect()
         assert_same_rows(got, want)
+
+
+def test_exact_ratio_falls_back_for_large_sums(spark):
+    from decimal import Decimal
+
+    from tillroll.functions.costs import exact_ratio
+
+    # Sums too large for the narrow operands (12 integer digits) still divide exactly
+    # when the quotient - a unit price - is of ordinary size.
+    df = spark.createDataFrame(
+        [
+            (Decimal("1000000000000000.5"), Decimal("10000000000000")),
+            (Decimal("10.5"), Decimal("3")),
+            (Decimal("1"), Decimal("0")),
+        ],
+        "n decimal(38,18), d decimal(38,0)",
+    )
+    got = [r[0] for r in df.select(exact_ratio("n", "d")).collect()]
+    assert got[0] == Decimal("100.00000000000005")
+    assert got[1] == Decimal("3.5")
+    assert got[2] is None

@@ -67,7 +67,9 @@ def exact_ratio(numerator, denominator) -> Column:
     """Exact quotient of two decimal sums, null when either is null or the divisor is 0.
 
     Both operands are narrowed first so that Spark keeps 26 decimal digits; sums too
-    large for the narrow types fall back to the wide quotient.
+    large for the narrow types fall back to the wide quotient (18 decimal digits).
+    The result keeps 12 integer digits, so a quotient - a unit price - of 10^12 or
+    more has no exact value.
     """
     num, den = _col(numerator), _col(denominator)
     narrow = F.try_divide(num.try_cast(_RATIO_NUMERATOR), den.try_cast(_RATIO_DENOMINATOR))
