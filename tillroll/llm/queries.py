@@ -2,16 +2,28 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.llm.exact_dedup import exact_duplicates
+from tillroll.llm.packing import pack_documents
 from tillroll.llm.sharding import assign_shards
 from tillroll.llm.simhash import near_duplicates
+from tillroll.llm.substring_dedup import remove_repeats
 
 #: Words per shingle and largest number of differing bits of near duplicates.
 SIMHASH = {"words": 4, "max_bits": 4}
 #: Names of the shards that training reads.
 SHARDS = [f"shard-{n:03d}" for n in range(256)]
+#: File in the tokenizer folder that sequences for training are encoded with.
+PACKING_TOKENIZER = "word_bpe_49k.json"
+
+
+def tokenizer_file(name: str) -> str:
+    """A file of the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -31,3 +43,14 @@ def exact_document_copies(spark: SparkSession, folder: str) -> DataFrame:
 def near_document_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate documents by SimHash."""
     return near_duplicates(table(spark, folder, "documents"), **SIMHASH)
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as token pieces, packed into sequences of 4096 tokens."""
+    return pack_documents(table(spark, folder, "documents"), tokenizer_file(PACKING_TOKENIZER))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Words per document and how many lie in passages of 20 words that occur earlier."""
+    kept = remove_repeats(table(spark, folder, "documents"), window=20)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
