@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.storage import stored
@@ -121,71 +121,77 @@ def _keys(batch: pa.RecordBatch) -> tuple[list, list]:
     return batch.column(0).to_pylist(), batch.column(1).to_pylist()
 
 
+def _spans(version: int | np.ndarray, first: np.ndarray, size: np.ndarray | int) -> np.ndarray:
+    """A text's version, a window in it and a number of windows as one integer, in this order."""
+    return (np.int64(version) << 48) + (first << 16) + size
+
+
+def _windows_of(spans: list[int] | None) -> tuple[np.ndarray, np.ndarray]:
+    """First window and number of windows of each span."""
+    spans = np.array(spans or [], np.int64)
+    return spans >> 16 & 0xFFFFFFFF, spans & 0xFFFF
+
+
+def _version() -> Column:
+    return F.shiftright("span", 48).cast("short").alias("version")
+
+
 def repeated_windows(rows: DataFrame, window: int) -> DataFrame:
-    """``doc_id, version, first, size``: runs of windows that occur in earlier documents.
+    """``doc_id, span``: runs of windows that occur in earlier documents.
 
     ``rows`` has ``doc_id long, version short, text string`` without nulls. Repeats
     within one document are left to ``repeated_words``, which sees them anyway.
     """
-    each_doc = "doc_id long, version short, first int"
 
     def gathered(found: list[tuple], names: str) -> Iterator[pa.RecordBatch]:
         if found:
-            doc_id, version, first, *more = map(np.concatenate, zip(*found))
-            hashes = [m.view(np.int64) if m.dtype == np.uint64 else m.astype(np.int16) for m in more]
-            arrays = [doc_id, version.astype(np.int16), first.astype(np.int32), *hashes]
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, arrays)), names.split())
+            columns = [pa.array(np.concatenate(c).view(np.int64)) for c in zip(*found)]
+            yield pa.RecordBatch.from_arrays(columns, names.split())
 
     def factors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for doc_id, version, text in zip(*_keys(batch), _as_bytes(batch, 2)):
                 first, size, anchor, content = Parsed(text, window).factors()
-                found.append((np.full(len(first), doc_id), np.full(len(first), version), first, size, anchor, content))
-            yield from gathered(found, "doc_id version first size anchor content")
+                found.append((np.full(len(first), doc_id), _spans(version, first, size), anchor, content))
+            yield from gathered(found, "doc_id span anchor content")
 
-    every = rows.mapInArrow(factors, each_doc + ", size short, anchor long, content long")
+    every = rows.mapInArrow(factors, "doc_id long, span long, anchor long, content long")
     shared = every.groupBy("anchor").count().where("count > 1").select("anchor")
     # most factors have an anchor of their own and are new; the rest are few enough to keep
     known = stored(every.join(shared, "anchor", "left_semi"))
-    place = F.struct("doc_id", "version", "first")
+    place = F.struct("doc_id", "span")
     sources = known.groupBy("anchor", "content").agg(F.min(place).alias("source"))
     copied = known.join(sources, ["anchor", "content"]).where(place > F.col("source"))
     unsettled = sources.groupBy("anchor").count().where("count > 1").select("anchor")
-    spans = (
-        sources.join(unsettled, "anchor", "left_semi")
-        .join(known.select("anchor", "content", "doc_id", "version", "first", "size"), ["anchor", "content"])
-        .where(place == F.col("source"))
-        .groupBy("doc_id", "version")
-        .agg(F.collect_list(F.struct("first", "size")).alias("spans"))
-    )
+    spans = sources.join(unsettled, "anchor", "left_semi").select("source.*").groupBy("doc_id", _version()).agg(F.collect_list("span").alias("spans"))
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for doc_id, version, text, spans in zip(*_keys(batch), _as_bytes(batch, 2), batch.column(3).to_pylist()):
                 parsed = Parsed(text, window)
-                at = np.sort(np.concatenate([np.arange(s["first"], s["first"] + s["size"]) for s in spans]))
+                at = np.sort(np.concatenate([np.arange(a, a + n) for a, n in zip(*_windows_of(spans))]))
                 key, own = np.unique(parsed.windows(at), return_index=True)
                 at = at[own]
                 anchor = parsed.without_place(parsed.anchors()[at])
-                found.append((np.full(len(at), doc_id), np.full(len(at), version), at, anchor, key))
-            yield from gathered(found, "doc_id version first anchor key")
+                found.append((np.full(len(at), doc_id), _spans(version, at, 1), anchor, key))
+            yield from gathered(found, "doc_id span anchor key")
 
     single = rows.join(spans, ["doc_id", "version"]).select("doc_id", "version", "text", "spans")
-    single = stored(single.mapInArrow(windows, each_doc + ", anchor long, key long"))
+    single = stored(single.mapInArrow(windows, "doc_id long, span long, anchor long, key long"))
     earliest = single.groupBy("anchor", "key").agg(F.min(place).alias("source"), F.count("*").alias("n")).where("n > 1")
-    found = single.join(earliest, ["anchor", "key"]).where(place > F.col("source")).withColumn("size", F.lit(1))
-    columns = ["doc_id", "version", "first", "size"]
-    return copied.select(columns).union(found.select(columns))
+    found = single.join(earliest, ["anchor", "key"]).where(place > F.col("source"))
+    return copied.select("doc_id", "span").union(found.select("doc_id", "span"))
 
 
-def repeated_words(text: bytes, window: int, runs: np.ndarray) -> np.ndarray:
-    """Which words go, given the first window and size of each run found in earlier documents."""
+def repeated_words(text: bytes, window: int, spans: list[int] | None) -> np.ndarray:
+    """Which words go, given the runs of windows that occur in earlier documents."""
     parsed = Parsed(text, window)
     edges = np.zeros(parsed.n_windows + 1, np.int64)
-    np.add.at(edges, runs[:, 0], 1)
-    np.add.at(edges, runs.sum(1), -1)
+    first, size = _windows_of(spans)
+    np.add.at(edges, first, 1)
+    np.add.at(edges, first + size, -1)
     copied = np.cumsum(edges)[:-1] > 0
     if parsed.n_windows:
         again = np.ones(parsed.n_windows, bool)
@@ -217,14 +223,14 @@ def remove_repeats(docs: DataFrame, window: int = 20, id_col: str = "doc_id", te
         F.pmod(F.xxhash64(text), F.lit(1 << 15)).cast("short").alias("version"),
         text.alias("text"),
     )
-    runs = repeated_windows(rows.where("doc_id is not null"), window)
-    runs = runs.groupBy("doc_id", "version").agg(F.collect_list(F.struct("first", "size")).alias("runs"))
+    spans = repeated_windows(rows.where("doc_id is not null"), window)
+    spans = spans.groupBy("doc_id", _version()).agg(F.collect_list("span").alias("spans"))
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for text, runs in zip(_as_bytes(batch, 1), batch.column(2).to_pylist()):
-                gone = repeated_words(text, window, np.array([(r["first"], r["size"]) for r in runs or ()], np.int64).reshape(-1, 2))
+            for text, spans in zip(_as_bytes(batch, 1), batch.column(2).to_pylist()):
+                gone = repeated_words(text, window, spans)
                 words = text.split()
                 stay = [words[i] for i in np.flatnonzero(~gone)] if gone.any() else words
                 found.append((len(words), len(words) - len(stay), b" ".join(stay).decode()))
@@ -232,5 +238,5 @@ def remove_repeats(docs: DataFrame, window: int = 20, id_col: str = "doc_id", te
                 columns = [batch.column(0), *map(pa.array, zip(*found))]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "n_removed", "text"])
 
-    joined = rows.join(runs, ["doc_id", "version"], "left").select("doc_id", "text", "runs")
+    joined = rows.join(spans, ["doc_id", "version"], "left").select("doc_id", "text", "spans")
     return joined.mapInArrow(each, "doc_id long, n_words long, n_removed long, text string")
