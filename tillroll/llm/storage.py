@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tillroll.session import checkpoint_root
+from tillroll.session import checkpoint_root, work_dir
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -17,3 +17,14 @@ def stored(df: DataFrame) -> DataFrame:
     if not context.getCheckpointDir():
         context.setCheckpointDir(checkpoint_root(df.sparkSession))
     return df.checkpoint()
+
+
+def stored_table(df: DataFrame) -> DataFrame:
+    """Like ``stored``, for large tables: compressed Parquet in a folder of its own.
+
+    The folder, ``tillroll-stored-*``, is left for the caller's own clean-up of the
+    checkpoint folder, since the rows may still be read at any time.
+    """
+    path = work_dir(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

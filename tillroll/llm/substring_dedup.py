@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.storage import stored
+from tillroll.llm.storage import stored_table
 
 ANCHOR_WORDS = 6
 _BASE, _WORD_BASE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
@@ -139,8 +139,11 @@ def _version() -> Column:
 def repeated_windows(rows: DataFrame, window: int) -> DataFrame:
     """``doc_id, span``: runs of windows that occur in earlier documents.
 
-    ``rows`` has ``doc_id long, version short, text string`` without nulls. Repeats
-    within one document are left to ``repeated_words``, which sees them anyway.
+    ``rows`` has ``doc_id long, version short, text string``; null ids are passed over.
+    Repeats within one document are left to ``repeated_words``, which sees them anyway.
+
+    ``rows`` is joined here as it is in ``remove_repeats``, so that Spark shuffles the texts
+    once and uses them again. The cheap search for single windows runs twice for that.
     """
 
     def gathered(found: list[tuple], names: str) -> Iterator[pa.RecordBatch]:
@@ -152,6 +155,8 @@ def repeated_windows(rows: DataFrame, window: int) -> DataFrame:
         for batch in batches:
             found = []
             for doc_id, version, text in zip(*_keys(batch), _as_bytes(batch, 2)):
+                if doc_id is None:
+                    continue
                 first, size, anchor, content = Parsed(text, window).factors()
                 found.append((np.full(len(first), doc_id), _spans(version, first, size), anchor, content))
             yield from gathered(found, "doc_id span anchor content")
@@ -159,7 +164,7 @@ def repeated_windows(rows: DataFrame, window: int) -> DataFrame:
     every = rows.mapInArrow(factors, "doc_id long, span long, anchor long, content long")
     shared = every.groupBy("anchor").count().where("count > 1").select("anchor")
     # most factors have an anchor of their own and are new; the rest are few enough to keep
-    known = stored(every.join(shared, "anchor", "left_semi"))
+    known = stored_table(every.join(shared, "anchor", "left_semi"))
     place = F.struct("doc_id", "span")
     sources = known.groupBy("anchor", "content").agg(F.min(place).alias("source"))
     copied = known.join(sources, ["anchor", "content"]).where(place > F.col("source"))
@@ -170,6 +175,8 @@ def repeated_windows(rows: DataFrame, window: int) -> DataFrame:
         for batch in batches:
             found = []
             for doc_id, version, text, spans in zip(*_keys(batch), _as_bytes(batch, 2), batch.column(3).to_pylist()):
+                if spans is None:
+                    continue
                 parsed = Parsed(text, window)
                 at = np.sort(np.concatenate([np.arange(a, a + n) for a, n in zip(*_windows_of(spans))]))
                 key, own = np.unique(parsed.windows(at), return_index=True)
@@ -178,8 +185,8 @@ def repeated_windows(rows: DataFrame, window: int) -> DataFrame:
                 found.append((np.full(len(at), doc_id), _spans(version, at, 1), anchor, key))
             yield from gathered(found, "doc_id span anchor key")
 
-    single = rows.join(spans, ["doc_id", "version"]).select("doc_id", "version", "text", "spans")
-    single = stored(single.mapInArrow(windows, "doc_id long, span long, anchor long, key long"))
+    single = rows.join(spans, ["doc_id", "version"], "left").select("doc_id", "version", "text", "spans")
+    single = single.mapInArrow(windows, "doc_id long, span long, anchor long, key long")
     earliest = single.groupBy("anchor", "key").agg(F.min(place).alias("source"), F.count("*").alias("n")).where("n > 1")
     found = single.join(earliest, ["anchor", "key"]).where(place > F.col("source"))
     return copied.select("doc_id", "span").union(found.select("doc_id", "span"))
@@ -223,7 +230,7 @@ def remove_repeats(docs: DataFrame, window: int = 20, id_col: str = "doc_id", te
         F.pmod(F.xxhash64(text), F.lit(1 << 15)).cast("short").alias("version"),
         text.alias("text"),
     )
-    spans = repeated_windows(rows.where("doc_id is not null"), window)
+    spans = repeated_windows(rows, window)
     spans = spans.groupBy("doc_id", _version()).agg(F.collect_list("span").alias("spans"))
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
