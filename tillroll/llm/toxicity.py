@@ -35,8 +35,8 @@ def subwords_of(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     marked = pc.binary_join_element_wise("<", words, ">", "").cast(pa.large_string())
     data = np.frombuffer(marked.buffers()[2] or b"", np.uint8)
     lengths = pc.binary_length(marked).to_numpy()
-    word = np.repeat(np.arange(len(words)), lengths)
-    left = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(word))  # bytes from here to the word's end
+    word = np.repeat(np.arange(len(words), dtype=np.int32), lengths)
+    left = np.repeat(np.cumsum(lengths, dtype=np.int32), lengths) - np.arange(len(word), dtype=np.int32)  # bytes from here to the word's end
     codes, owners, buckets = data[: len(word)].astype(np.uint64) + np.uint64(1), [], []
     key = codes
     for n in range(2, max(GRAMS) + 1):
@@ -45,7 +45,7 @@ def subwords_of(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             at = np.flatnonzero(left[: len(key)] >= n)
             owners.append(word[at])
             hashed = (key[at] ^ key[at] >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(40)
-            buckets.append((hashed % np.uint64(BUCKETS)).astype(np.int64))
+            buckets.append((hashed % np.uint64(BUCKETS)).astype(np.int32))
     return np.concatenate(owners), np.concatenate(buckets)
 
 
@@ -104,7 +104,7 @@ def train(
     text, word = code // len(words), code % len(words)
     weight = count / np.bincount(text, count, len(texts))[text]
     owner, bucket = subwords_of(words)
-    part = 1 / np.maximum(np.bincount(owner, minlength=len(words)), 1)[owner]
+    part = (1 / np.maximum(np.bincount(owner, minlength=len(words)), 1)).astype(np.float32)[owner]
     seen = np.flatnonzero(_evidence(text, word, weight, owner, bucket, part, labels) > evidence)
     number = np.full(BUCKETS, -1)
     number[seen] = np.arange(len(seen))
@@ -145,7 +145,7 @@ def train(
     return SubwordModel(weights, float(bias[1, 0] - bias[0, 0] + shift))
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, most: int = 6000, id_col: str = "doc_id", text_col: str = "text") -> SubwordModel:
+def train_toxicity(docs: DataFrame, labels: DataFrame, most: int = 3000, id_col: str = "doc_id", text_col: str = "text") -> SubwordModel:
     """A model of ``labels`` (``doc_id, toxic``) from the texts of at most ``most`` of them.
 
     Half of these have label 1 if there are as many; a hash of the id chooses which. The
