@@ -73,20 +73,21 @@ def _evidence(text: np.ndarray, word: np.ndarray, weight: np.ndarray, owner: np.
     first = starts_of(per_word)
     total, squares, moved = np.zeros((3, BUCKETS))
     ends = starts_of(np.bincount(text, minlength=len(labels)))
-    for n, label in enumerate(labels):
-        words = word[ends[n] : ends[n + 1]]
-        at = take_lists(np.arange(len(bucket)), first[words], per_word[words])
-        own, place = np.unique(bucket[at], return_inverse=True)
-        found = np.bincount(place, part[at] * np.repeat(weight[ends[n] : ends[n + 1]], per_word[words]), len(own))
-        total[own] += found
-        squares[own] += found**2
-        moved[own] += (label - labels.mean()) * found
+    for n in range(0, len(labels), 32):
+        own = slice(ends[n], ends[min(n + 32, len(labels))])
+        each = per_word[word[own]]
+        at = take_lists(np.arange(len(bucket)), first[word[own]], each)
+        place = np.repeat(text[own] - n, each) * BUCKETS + bucket[at]
+        found = np.bincount(place, part[at] * np.repeat(weight[own], each), 32 * BUCKETS).reshape(32, BUCKETS)
+        total += found.sum(0)
+        squares += np.einsum("ij,ij->j", found, found)
+        moved += (labels[n : n + 32] - labels.mean()) @ found[: len(labels[n : n + 32])]
     spread = (squares - total**2 / len(labels)) * labels.mean() * (1 - labels.mean())
     return np.abs(moved) / np.sqrt(np.maximum(spread, 1e-30))
 
 
 def train(
-    texts: list[str], labels: np.ndarray, share: float | None = None, width: int = 4, steps: int = 60, rate: float = 0.1,
+    texts: list[str], labels: np.ndarray, share: float | None = None, width: int = 2, steps: int = 30, rate: float = 0.2,
     decay: float = 1e-5, evidence: float = 6.0, seed: int = 0,
 ) -> SubwordModel:
     """Learns embeddings of subwords and a linear softmax on their averages, together.
