@@ -25,7 +25,7 @@ def test_restart_skips_done_dates_and_redoes_unfinished(spark, tmp_dir):
 
     # A batch that stopped half way: its state folder exists, its dates are not recorded.
     pending = [d for d in jobs.raw_dates(spark, os.path.join(raw, "pos")) if d >= 20220601 and d not in {x for x, _ in done}]
-    partial = os.path.join(processed, "state", f"date={pending[9]}")
+    partial = os.path.join(processed, "state", "batch=2")
     spark.createDataFrame([("junk", "junk", 1.0)], "customer_id string, order_number string, cost double").write.parquet(partial)
 
     final = jobs.incremental_scoring_job(spark, raw, processed, dates_per_batch=10)
@@ -37,3 +37,13 @@ def test_restart_skips_done_dates_and_redoes_unfinished(spark, tmp_dir):
     again = jobs.incremental_scoring_job(spark, raw, processed, dates_per_batch=10)
     assert again == final
     assert spark.read.parquet(os.path.join(processed, "progress")).where(F.col("date") == pending[0]).count() == 1
+
+
+def test_an_older_date_that_arrives_late_counts(spark, tmp_dir):
+    t = Tables(spark, os.path.join(data_root(), "odd"))
+    raw, processed = f"{tmp_dir}/raw", f"{tmp_dir}/processed"
+    jobs.export_raw_root(t.baskets.where("date >= 20220620"), t.customers, t.products, raw)
+    jobs.incremental_scoring_job(spark, raw, processed, dates_per_batch=50)
+    io.write_baskets_json(t.baskets.where("date < 20220620"), f"{raw}/pos", mode="append")
+    final = jobs.incremental_scoring_job(spark, raw, processed, dates_per_batch=50)
+    assert_same_rows(spark.read.parquet(final).collect(), scoring.score_customers(t.baskets, t.products).collect())

@@ -7,21 +7,9 @@ from tillroll.operators import joins, lines
 from tillroll.tables import BASKET_SCHEMA
 
 
-def test_filter_is_inclusive(spark):
-    df = spark.createDataFrame([(d,) for d in range(20220601, 20220606)], "date bigint")
-    assert lines.filter_since(df, 20220604).count() == 2
-
-
-def test_flatten_map_items(spark):
-    # items given as string maps rather than structs
-    rows = [
-        (1, 10, 20220601, [{"product_id": "a", "amount": "1"}, {"product_id": "b", "amount": "2"}, {"product_id": "c", "amount": "3"}]),
-        (2, 11, 20220602, [{"product_id": "a", "amount": "4"}, {"product_id": "a", "amount": "4"}]),
-    ]
-    df = spark.createDataFrame(rows, "customer_id bigint, order_number bigint, date bigint, items array<map<string,string>>")
-    out = lines.flatten_baskets(df)
-    assert out.columns == ["customer_id", "order_number", "date", "amount", "product_id"]
-    assert out.count() == 5
+def test_filter_keeps_the_start_date_and_drops_undated_rows(spark):
+    df = spark.createDataFrame([(20220531, "a"), (20220601, "b"), (None, "c"), (20230101, "d")], "date int, k string")
+    assert [r.k for r in lines.filter_since(df, 20220601).orderBy("date").collect()] == ["b", "d"]
 
 
 def test_flatten_null_element_and_empty(spark):

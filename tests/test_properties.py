@@ -85,22 +85,10 @@ def test_split_join_equals_plain_join(spark, fact_keys, dim_rows, hot):
         assert_same_rows(got, want)
 
 
-def test_exact_ratio_falls_back_for_large_sums(spark):
-    from decimal import Decimal
-
+def test_equal_ratios_are_equal_values(spark):
     from tillroll.functions.costs import exact_ratio
 
-    # Sums too large for the narrow operands (12 integer digits) still divide exactly
-    # when the quotient - a unit price - is of ordinary size.
-    df = spark.createDataFrame(
-        [
-            (Decimal("1000000000000000.5"), Decimal("10000000000000")),
-            (Decimal("10.5"), Decimal("3")),
-            (Decimal("1"), Decimal("0")),
-        ],
-        "n decimal(38,18), d decimal(38,0)",
-    )
-    got = [r[0] for r in df.select(exact_ratio("n", "d")).collect()]
-    assert got[0] == Decimal("100.00000000000005")
-    assert got[1] == Decimal("3.5")
-    assert got[2] is None
+    rows = [(10 * k, 3 * k) for k in (1, 7, 1000, 10**9)]
+    df = spark.createDataFrame(rows, "n long, d long")
+    got = df.select(exact_ratio(df.n.cast("decimal(38,18)"), df.d.cast("decimal(20,0)"))).distinct().collect()
+    assert [str(r[0]) for r in got] == ["3." + "3" * 18]

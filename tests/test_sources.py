@@ -96,56 +96,27 @@ def test_read_any_format_with_schema_option(spark, tmp_dir, fmt):
     assert_same_rows(back.collect(), rows)
 
 
-def test_with_options_routes_schema(spark):
-    class Recorder:
-        def __init__(self):
-            self.calls = []
-
-        def format(self, f):
-            self.calls.append(("format", f))
-            return self
-
-        def schema(self, s):
-            self.calls.append(("schema", s))
-            return self
-
-        def option(self, k, v):
-            self.calls.append(("option", k, v))
-            return self
-
-    r = io.with_options(Recorder(), "csv", {"schema": BASKET_SCHEMA, "header": "true"})
-    assert ("schema", BASKET_SCHEMA) in r.calls
-    assert ("option", "header", "true") in r.calls
-    assert ("format", "csv") in r.calls
-
-
-def test_read_table_forwards_format_options_and_path():
-    class Reader:
-        def __init__(self):
-            self.calls = []
-
-        def format(self, f):
-            self.calls.append(("format", f))
-            return self
-
-        def schema(self, s):
-            self.calls.append(("schema", s))
-            return self
-
-        def option(self, k, v):
-            self.calls.append(("option", k, v))
-            return self
-
-        def load(self, path):
-            self.calls.append(("load", path))
-            return "frame"
-
-    class Session:
-        read = Reader()
-
-    session = Session()
-    assert io.read_table(session, "json", "/some/path", header="true") == "frame"
-    assert session.read.calls == [("format", "json"), ("option", "header", "true"), ("load", "/some/path")]
+def test_reader_takes_schema_and_options(spark, tmp_dir):
+    with open(os.path.join(tmp_dir, "prices.csv"), "w") as f:
+        f.write("sku;price\nmug;3,5\nlamp;12\n")
+    got = io.read_table(spark, "csv", tmp_dir, schema="sku string, price string", sep=";", header=True)
+    assert_same_rows(got.collect(), [("mug", "3,5"), ("lamp", "12")])
+
+
+def test_csv_columns_are_found_by_name(spark, tmp_dir):
+    swapped = spark.createDataFrame([("p1", "mug", "3.5")], "product_id string, product_name string, cost string")
+    io.write_dimension_csv(swapped, f"{tmp_dir}/swapped")
+    assert_same_rows(io.read_products_csv(spark, f"{tmp_dir}/swapped").collect(), [("mug", "p1", "3.5")])
+    io.write_dimension_csv(swapped.withColumnRenamed("product_id", "sku"), f"{tmp_dir}/missing")
+    with pytest.raises(ValueError, match="product_id"):
+        io.read_products_csv(spark, f"{tmp_dir}/missing")
+
+
+def test_basket_files_follow_dates_not_tasks(spark, tmp_dir):
+    rows = [(20220600 + n % 5, "c", "t", str(n), []) for n in range(200)]
+    io.write_baskets_json(spark.createDataFrame(rows, BASKET_SCHEMA).repartition(16), f"{tmp_dir}/pos")
+    files = [f for _, _, names in os.walk(f"{tmp_dir}/pos") for f in names if f.startswith("part-")]
+    assert len(files) == 5 and io.read_baskets_json(spark, f"{tmp_dir}/pos").count() == 200
 
 
 def test_scoring_config_layout():

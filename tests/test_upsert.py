@@ -10,7 +10,7 @@ from compare import normalize
 from conftest import data_root
 from tillroll.operators import upsert
 from tillroll.plans import jobs
-from tillroll.tables import BASKET_COLUMNS, Tables
+from tillroll.tables import BASKET_COLUMNS, BASKET_SCHEMA, Tables
 
 
 def key(r):
@@ -55,3 +55,12 @@ def test_batches_in_any_order_and_replays_give_same_table(spark, tmp_dir):
     rows = pq.read_table(os.path.join(folder, "baskets.parquet")).to_pylist()
     check_against_brute_force(rows, batched.collect())
     assert batched.where(F.col("versions") > 1).count() > 0
+
+
+def test_a_later_call_merges_into_the_stored_table(spark, tmp_dir):
+    rows = [(20220601, "c", "t", "o1", []), (20220602, "c", "t", "o2", []), (20220603, "d", "t", "o1", [])]
+    baskets = spark.createDataFrame(rows, BASKET_SCHEMA)
+    for day in (20220601, 20220602, 20220603, 20220602):
+        path = jobs.order_upsert_job(spark, baskets, f"{tmp_dir}/orders", [[day]])
+    got = {r.order_number: (r.customer_id, r.versions) for r in spark.read.parquet(path).collect()}
+    assert got == {"o1": ("d", 2), "o2": ("c", 1)}

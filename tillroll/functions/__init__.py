@@ -4,7 +4,6 @@ from tillroll.functions.costs import (
     COST_EXACT,
     NUMBER_TEXT,
     QUANTITY_EXACT,
-    RATIO_EXACT,
     as_double,
     cost_exact,
     cost_value,
@@ -25,7 +24,6 @@ __all__ = [
     "COST_EXACT",
     "NUMBER_TEXT",
     "QUANTITY_EXACT",
-    "RATIO_EXACT",
     "as_double",
     "content_digest",
     "cost_exact",

@@ -23,18 +23,15 @@ from pyspark.sql import types as T
 
 # A plain decimal number with optional sign, decimal point and exponent,
 # allowing surrounding spaces.
-NUMBER_TEXT = r"^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *$"
+NUMBER_TEXT = r"^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *\z"
 
-# Exact unit cost: 9 integer digits and 18 decimal digits, enough for every cost
+# Exact unit cost: 11 integer digits, and 18 decimal digits, enough for every cost
 # written as the shortest round-trip text of a double of ordinary magnitude.
-COST_EXACT = T.DecimalType(27, 18)
-# Exact quantity: whole units.
-QUANTITY_EXACT = T.DecimalType(10, 0)
-# Exact quotient of an order's cost sum by its quantity sum. Dividing a
-# decimal(30,18) by a decimal(12,0) keeps 26 decimal digits.
-RATIO_EXACT = T.DecimalType(38, 26)
-_RATIO_NUMERATOR = T.DecimalType(30, 18)
-_RATIO_DENOMINATOR = T.DecimalType(12, 0)
+COST_EXACT = T.DecimalType(29, 18)
+# Exact quantity: thousandths of a unit. A cost times a quantity then fits a decimal(38,21).
+QUANTITY_EXACT = T.DecimalType(8, 3)
+_COST_SUM = T.DecimalType(38, 21)
+_QUANTITY_SUM = T.DecimalType(20, 3)
 
 
 def _col(c) -> Column:
@@ -53,28 +50,34 @@ def cost_value(text) -> Column:
 
 
 def cost_exact(text) -> Column:
-    """The number a cost text spells, as an exact decimal; null when it spells none."""
+    """The number a cost text spells, as an exact decimal; null when it spells none.
+
+    A cost of 10^11 or more is an error: it must not drop out of a sum unseen.
+    """
     t = _col(text)
-    return F.when(spells_number(t), F.trim(t).try_cast(COST_EXACT))
+    return F.when(spells_number(t), F.coalesce(F.trim(t).try_cast(COST_EXACT), _too_large("cost", t)))
 
 
 def quantity_exact(amount) -> Column:
-    """An item quantity as an exact decimal of whole units."""
-    return _col(amount).try_cast(QUANTITY_EXACT)
+    """An item quantity as an exact decimal; one that needs more than 8 digits, 3 of them
+    decimals, is an error rather than rounded."""
+    a = _col(amount)
+    exact = a.try_cast(QUANTITY_EXACT)
+    held = exact.cast(T.FloatType()) == a.cast(T.FloatType())
+    return F.when(a.isNotNull(), F.when(held, exact).otherwise(_too_large("quantity", a)))
+
+
+def _too_large(what: str, value: Column) -> Column:
+    message = F.concat(F.lit(f"{what} cannot be held exactly: "), value.cast("string"))
+    return F.raise_error(message).cast(COST_EXACT if what == "cost" else QUANTITY_EXACT)
 
 
 def exact_ratio(numerator, denominator) -> Column:
-    """Exact quotient of two decimal sums, null when either is null or the divisor is 0.
+    """Quotient of two exact sums to 18 decimal digits; null when either is null or the divisor is 0.
 
-    Both operands are narrowed first so that Spark keeps 26 decimal digits; sums too
-    large for the narrow types fall back to the wide quotient (18 decimal digits).
-    The result keeps 12 integer digits, so a quotient - a unit price - of 10^12 or
-    more has no exact value.
+    Every quotient is taken in the same types, so equal ratios are equal values.
     """
-    num, den = _col(numerator), _col(denominator)
-    narrow = F.try_divide(num.try_cast(_RATIO_NUMERATOR), den.try_cast(_RATIO_DENOMINATOR))
-    wide = F.try_divide(num, den).try_cast(RATIO_EXACT)
-    return F.coalesce(narrow.try_cast(RATIO_EXACT), wide)
+    return F.try_divide(_col(numerator).cast(_COST_SUM), _col(denominator).cast(_QUANTITY_SUM))
 
 
 def as_double(c) -> Column:

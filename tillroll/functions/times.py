@@ -31,7 +31,7 @@ def valid_datetime(text) -> Column:
     mm = F.substring(t, 11, 2).try_cast("int")
     ss = F.substring(t, 13, 2).try_cast("int")
     return F.coalesce(
-        t.rlike(r"^[0-9]{14}$")
+        t.rlike(r"^[0-9]{14}\z")
         & (F.substring(t, 1, 4) != F.lit("0000"))
         & day.isNotNull()
         & (hh <= 23)
@@ -57,6 +57,6 @@ def iso_day(text) -> Column:
     """The date a ``yyyy-MM-dd`` text spells; other forms and null give null."""
     t = _col(text)
     return F.when(
-        t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & (F.substring(t, 1, 4) != F.lit("0000")),
+        t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & (F.substring(t, 1, 4) != F.lit("0000")),
         F.try_to_date(t, "yyyy-MM-dd"),
     )

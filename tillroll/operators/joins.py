@@ -45,19 +45,9 @@ def _all_not_null(keys):
     return cond
 
 
-_SIZE_CHECKS: dict[tuple[int, int], bool] = {}
-
-
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``.
-
-    The answer is remembered per semantically equal plan for the life of the
-    process. A stale answer can only change the join strategy, never the rows.
-    """
-    key = (df.semanticHash(), max_rows)
-    if key not in _SIZE_CHECKS:
-        _SIZE_CHECKS[key] = df.limit(max_rows + 1).count() <= max_rows
-    return _SIZE_CHECKS[key]
+    """True when ``df`` has at most ``max_rows`` rows now; each task sends one count."""
+    return df.count() <= max_rows
 
 
 def hot_keys(

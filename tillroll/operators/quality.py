@@ -163,7 +163,7 @@ def quarantine_reason(baskets: DataFrame) -> DataFrame:
     )
     reason = (
         F.when(F.col("customer_id").isNull() | (F.col("customer_id") == F.lit("")), F.lit("no_customer"))
-        .when(~F.coalesce(F.col("order_number").rlike(r"^[0-9]{13}$"), F.lit(False)), F.lit("no_order_number"))
+        .when(~F.coalesce(F.col("order_number").rlike(r"^[0-9]{13}\z"), F.lit(False)), F.lit("no_order_number"))
         .when(~valid_datetime("datetime"), F.lit("bad_datetime"))
         .when(F.col("items").isNull() | (F.size("items") == 0), F.lit("no_items"))
         .when(bad_item, F.lit("bad_item"))

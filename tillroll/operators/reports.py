@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.times import iso_day, purchase_hour, valid_datetime
+from tillroll.functions.times import filing_day, iso_day, purchase_hour, valid_datetime
 from tillroll.operators.joins import BROADCAST_MAX_ROWS, fits_broadcast, join_dimension, no_hot_keys
 from tillroll.operators.scoring import customer_copies, product_prices
 from tillroll.tables import BASKET_COLUMNS, require_columns
@@ -403,7 +403,7 @@ def repeat_purchase_intervals(baskets: DataFrame) -> DataFrame:
         .agg(F.min("date").alias("date"))
     )
     days = orders.groupBy("customer_id", "date").agg(F.count(F.lit(1)).alias("orders")).withColumn(
-        "day", F.to_date(F.col("date").cast("string"), "yyyyMMdd")
+        "day", filing_day("date")
     )
     previous = F.lag("day").over(Window.partitionBy("customer_id").orderBy("day"))
     with_prev = days.withColumn("previous", previous)

@@ -65,7 +65,7 @@ def product_prices(products: DataFrame) -> DataFrame:
     return products.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("catalogue_rows"),
         F.sum(cost_value("cost")).alias("cost_sum"),
-        F.sum(cost_exact("cost")).try_cast(COST_EXACT).alias("cost_sum_exact"),
+        F.sum(cost_exact("cost")).cast(COST_EXACT).alias("cost_sum_exact"),
         F.count(cost_value("cost")).alias("costed_rows"),
     )
 

@@ -16,6 +16,7 @@ import re
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -177,7 +178,11 @@ def cost_validation_job(products: DataFrame, quarantine_target: str,
 
 _DATE_FOLDER = re.compile(r"/date=(\d{8})(/|$)")
 _PROGRESS_SCHEMA = T.StructType(
-    [T.StructField("date", T.IntegerType(), False), T.StructField("state", T.StringType(), False)]
+    [
+        T.StructField("date", T.IntegerType(), False),
+        T.StructField("state", T.StringType(), False),
+        T.StructField("batch", T.IntegerType(), False),
+    ]
 )
 
 
@@ -202,11 +207,14 @@ def _progress(spark: SparkSession, root: str) -> DataFrame | None:
 
 
 def done_dates(spark: SparkSession, processed_root: str) -> list[tuple[int, str]]:
-    """``(date, state path)`` of every finished batch, oldest first (a small table)."""
-    progress = _progress(spark, processed_root.rstrip("/"))
-    if progress is None:
-        return []
-    return sorted((r["date"], r["state"]) for r in progress.collect())
+    """``(date, state path)`` of every finished date, in the order of the batches."""
+    return [(date, state) for _, date, state in _commits(spark, processed_root.rstrip("/"))]
+
+
+def _commits(spark: SparkSession, root: str) -> list[tuple[int, int, str]]:
+    """``(batch, date, state path)`` of every finished date; the last has the current state."""
+    progress = _progress(spark, root)
+    return [] if progress is None else sorted((r["batch"], r["date"], r["state"]) for r in progress.collect())
 
 
 def merge_order_sums(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -230,7 +238,7 @@ def incremental_scoring_job(
     max_batches: int | None = None,
     dates_per_batch: int = 1,
 ) -> str | None:
-    """Keep ``<processed>/list`` current as date folders arrive, in ascending date batches.
+    """Keep ``<processed>/list`` current as date folders arrive, in whatever order they do.
 
     Per batch: the date's baskets are reduced to per-order sums and added to the
     stored order sums, written as a new state version; the refreshed list is written
@@ -246,31 +254,28 @@ def incremental_scoring_job(
     layout = RawLayout(raw_root.rstrip("/"))
     root = processed_root.rstrip("/")
     products = read_products_csv(spark, layout.products)
-    finished = done_dates(spark, root)
-    done = {d for d, _ in finished}
-    state_path = finished[-1][1] if finished else None
+    finished = _commits(spark, root)
+    done = {date for _, date, _ in finished}
+    last, _, state_path = finished[-1] if finished else (0, None, None)
     pending = [d for d in raw_dates(spark, layout.baskets) if d >= start_date and d not in done]
     step = max(1, int(dates_per_batch))
     groups = [pending[i : i + step] for i in range(0, len(pending), step)]
     if max_batches is not None:
         groups = groups[:max_batches]
-    for group in groups:
-        date = group[-1]
+    for batch_number, group in enumerate(groups, last + 1):
         day = read_baskets_json(spark, layout.baskets, dates=group)
         batch = order_sums(day, products, start_date=None)
         previous = read_table(spark, "parquet", state_path) if state_path else None
-        new_state = f"{root}/state/date={date}"
+        new_state = f"{root}/state/batch={batch_number}"
         merge_order_sums(previous, batch).write.mode("overwrite").parquet(new_state)
         state = read_table(spark, "parquet", new_state)
-        score_orders(state).write.mode("overwrite").parquet(f"{root}/lists/date={date}")
-        spark.createDataFrame([(d, new_state) for d in group], _PROGRESS_SCHEMA).coalesce(1).write.mode(
+        score_orders(state).write.mode("overwrite").parquet(f"{root}/lists/batch={batch_number}")
+        spark.createDataFrame([(d, new_state, batch_number) for d in group], _PROGRESS_SCHEMA).coalesce(1).write.mode(
             "append"
         ).parquet(f"{root}/progress")
         state_path = new_state
-    finished = done_dates(spark, root)
-    if not finished:
-        return None
-    return f"{root}/lists/date={finished[-1][0]}"
+    finished = _commits(spark, root)
+    return f"{root}/lists/batch={finished[-1][0]}" if finished else None
 
 
 # --- order upsert ------------------------------------------------------------
@@ -283,23 +288,34 @@ def order_upsert_job(
 
     Without ``batch_dates`` all rows form one batch; otherwise each inner list of
     filing dates is one batch. Every batch writes a new table version
-    (``<root>/v=<n>``) from the previous one, so a failed batch never leaves a
-    half-written current table. Returns the path of the published table.
+    (``<root>/v=<n>``) from the previous one and records it last, so a failed batch
+    never leaves a half-written current table. A later call goes on from the newest
+    recorded version. Returns the path of the published table.
     """
     root = table_root.rstrip("/")
-    batches = batch_dates or [None]
-    current = versions = None
-    published = None
-    for n, dates in enumerate(batches):
+    last = _last_version(spark, root)
+    for n, dates in enumerate(batch_dates or [None], last + 1):
         rows = baskets if dates is None else baskets.where(F.col("date").isin([int(d) for d in dates]))
-        new_current, new_versions = merge_state(current, versions, rows)
-        new_current.write.mode("overwrite").parquet(f"{root}/state/v={n}/current")
-        new_versions.write.mode("overwrite").parquet(f"{root}/state/v={n}/versions")
-        current = read_table(spark, "parquet", f"{root}/state/v={n}/current")
-        versions = read_table(spark, "parquet", f"{root}/state/v={n}/versions")
-        published = f"{root}/v={n}"
-        current_orders(current, versions).write.mode("overwrite").parquet(published)
-    return published
+        stored = [None, None]
+        if n:
+            stored = [read_table(spark, "parquet", f"{root}/state/v={n - 1}/{part}") for part in ("current", "versions")]
+        for part, merged in zip(("current", "versions"), merge_state(*stored, rows)):
+            merged.write.mode("overwrite").parquet(f"{root}/state/v={n}/{part}")
+        current, versions = (read_table(spark, "parquet", f"{root}/state/v={n}/{part}") for part in ("current", "versions"))
+        current_orders(current, versions).write.mode("overwrite").parquet(f"{root}/v={n}")
+        spark.range(n, n + 1, 1, 1).select(F.col("id").alias("version")).write.mode("append").parquet(f"{root}/commits")
+        last = n
+    return f"{root}/v={last}"
+
+
+def _last_version(spark: SparkSession, root: str) -> int:
+    """The newest recorded version of a table, or -1 if there is none."""
+    try:
+        return read_table(spark, "parquet", f"{root}/commits", schema="version long").agg(F.max("version")).first()[0]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return -1
 
 
 # --- synthetic raw dataset ---------------------------------------------------

@@ -7,7 +7,6 @@ from tillroll.sources.io import (
     read_dimension_csv,
     read_products_csv,
     read_table,
-    with_options,
     write_baskets_json,
     write_dimension_csv,
     write_table,
@@ -20,7 +19,6 @@ __all__ = [
     "read_dimension_csv",
     "read_products_csv",
     "read_table",
-    "with_options",
     "write_baskets_json",
     "write_dimension_csv",
     "write_table",

@@ -13,10 +13,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tillroll.tables import BASKET_COLUMNS, BASKET_SCHEMA, CUSTOMER_SCHEMA, PRODUCT_SCHEMA
+from tillroll.tables import BASKET_COLUMNS, BASKET_SCHEMA, CUSTOMER_SCHEMA, PRODUCT_SCHEMA, require_columns
 
 DEFAULT_TABLE_FORMAT = "parquet"
 
@@ -45,21 +45,9 @@ _CSV_READ_OPTIONS = {
 }
 
 
-def with_options(reader: DataFrameReader, data_format: str, options: dict | None) -> DataFrameReader:
-    """Apply ``options`` to a reader: the key ``schema`` sets the schema (a
-    ``StructType`` or DDL text), every other key becomes a reader option."""
-    reader = reader.format(data_format)
-    for key, value in (options or {}).items():
-        if key == "schema":
-            reader = reader.schema(value)
-        else:
-            reader = reader.option(key, value)
-    return reader
-
-
-def read_table(spark: SparkSession, data_format: str, path: str, **options) -> DataFrame:
+def read_table(spark: SparkSession, data_format: str, path: str, schema: T.StructType | str | None = None, **options) -> DataFrame:
     """Read ``path`` in any format Spark knows (parquet, orc, json, csv, ...)."""
-    return with_options(spark.read, data_format, options).load(path)
+    return spark.read.load(path, format=data_format, schema=schema, **options)
 
 
 def read_baskets_json(
@@ -83,11 +71,12 @@ def read_baskets_json(
 def write_baskets_json(baskets: DataFrame, root: str, mode: str = "errorifexists") -> None:
     """Write baskets as JSON Lines, one folder ``date=YYYYMMDD`` per filing date.
 
-    Each task sorts its own rows by date and writes them folder by folder, so no
-    shuffle is needed and no single task has to write a whole date.
+    Rows are gathered by date first, so that the number of files follows the amount of
+    data and not tasks times dates; adaptive execution splits large dates.
     """
     (
         baskets.select(*BASKET_COLUMNS)
+        .hint("rebalance", "date")
         .sortWithinPartitions("date")
         .write.mode(mode)
         .partitionBy("date")
@@ -96,12 +85,16 @@ def write_baskets_json(baskets: DataFrame, root: str, mode: str = "errorifexists
 
 
 def read_dimension_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a CSV export with a header; every column is text."""
-    reader = spark.read.options(**_CSV_READ_OPTIONS)
-    if schema is not None:
-        return reader.schema(schema).csv(path)
-    header = reader.option("inferSchema", "false").csv(path)
-    return header.select(*[header[c].cast("string").alias(c) for c in header.columns])
+    """Read a CSV export with a header; every column is text.
+
+    Columns are found by their names in the header, in whatever order they come. With a
+    ``schema`` its columns are returned, and one that the header lacks is an error.
+    """
+    rows = spark.read.options(**_CSV_READ_OPTIONS).csv(path)
+    if schema is None:
+        return rows
+    require_columns(rows, schema.names, path)
+    return rows.select(*schema.names)
 
 
 def write_dimension_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
