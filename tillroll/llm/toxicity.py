@@ -6,13 +6,12 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.ragged import slices, starts_of, take_lists
+from tillroll.llm.ragged import SLICE_BYTES, slices, starts_of, take_lists
 
 BUCKETS = 1 << 17
 GRAMS = (3, 4, 5)
@@ -171,11 +170,11 @@ def score_toxicity(docs: DataFrame, model: SubwordModel, text_col: str = "text")
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            table = pa.RecordBatch.from_arrays([pa.array(texts.fillna(""), pa.string())], ["text"])
-            found = [sent.value.scores(part.column(0)) for part in slices([table], text=0)]
-            yield pd.Series(np.concatenate([np.zeros(0), *found]))
+            table = pa.RecordBatch.from_arrays([pc.fill_null(texts, "")], ["text"])
+            found = [sent.value.scores(part.column(0)) for part in slices([table], text=0, size=SLICE_BYTES // 2)]
+            yield pa.array(np.concatenate([np.zeros(0), *found]))
 
     return docs.withColumn("toxicity", score(F.col(text_col)))
