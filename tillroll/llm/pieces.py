@@ -18,6 +18,8 @@ from tillroll.llm.ragged import slices, starts_of, take_lists
 SPACE = "▁"
 #: Words of more characters are merged one by one and not side by side.
 LONG_WORD = 48
+#: Bytes that a task encodes or decodes at a time; merging takes some 40 times as much memory.
+SLICE_BYTES = 2_000_000
 _NEVER = np.int32(2**31 - 1)
 
 
@@ -225,7 +227,7 @@ def encode_pieces(
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = piece_model(model)
-        for batch in slices(batches):
+        for batch in slices(batches, size=SLICE_BYTES):
             keys = batch.column(2).to_numpy().view(np.uint64)
             ids, counts = pieces.encode(batch.column(1), keys, dropout, seed, variants)
             yield pa.RecordBatch.from_arrays([batch.column(0), _binary(ids.astype("<u4"), counts * 4)], ["doc_id", "ids"])
@@ -244,7 +246,7 @@ def decode_pieces(encoded: DataFrame, model: str, id_col: str = "doc_id", ids_co
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = piece_model(model)
-        for batch in slices(batches):
+        for batch in slices(batches, size=SLICE_BYTES):
             column = batch.column(1)
             counts = pc.binary_length(column).to_numpy(zero_copy_only=False).astype(np.int64) // 4
             ids = np.frombuffer(b"".join(column.to_pylist()), "<u4")
