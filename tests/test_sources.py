@@ -136,3 +136,14 @@ def test_read_selected_date_folders(spark, tmp_dir):
     got = io.read_baskets_json(spark, root, dates=[20220601, 20220603])
     assert got.schema == BASKET_SCHEMA
     assert_same_rows(got.collect(), [rows[0], rows[2]])
+
+
+def test_catalogue_import_matches_columns_by_name_and_refuses_gaps(spark, tmp_dir):
+    odd = 'a, "b"\nc'
+    io.write_dimension_csv(spark.createDataFrame([("2.5", odd, "p1")], "cost string, product_name string, product_id string"), f"{tmp_dir}/a")
+    io.write_dimension_csv(spark.createDataFrame([("p2", "x", "", None)], "product_id string, shelf string, product_name string, cost string"), f"{tmp_dir}/b")
+    io.write_dimension_csv(spark.createDataFrame([("p3", "n")], "sku string, product_name string"), f"{tmp_dir}/c")
+    refused = jobs.catalogue_import_job(spark, [f"{tmp_dir}/{x}" for x in "abc"], f"{tmp_dir}/stored")
+    assert refused == {f"{tmp_dir}/c": ["product_id", "cost"]}
+    assert {tuple(r) for r in spark.read.parquet(f"{tmp_dir}/stored/products").collect()} == {(odd, "p1", "2.5"), ("", "p2", None)}
+    assert spark.read.parquet(f"{tmp_dir}/stored/refused").count() == 1

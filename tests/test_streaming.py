@@ -65,7 +65,7 @@ def test_sales_stream_drops_late_rows_and_finalises_days(spark, tmp_dir):
     for row in rows:  # one write per filing date, so files arrive in date order
         io.write_baskets_json(spark.createDataFrame([row], BASKET_SCHEMA), os.path.join(tmp_dir, "pos"), mode="append")
     q = streaming.start_daily_sales(
-        streaming.basket_stream(spark, os.path.join(tmp_dir, "pos"), 1), customers, products,
+        streaming.basket_stream(spark, os.path.join(tmp_dir, "pos"), 1), os.path.join(tmp_dir, "pos"), customers, products,
         os.path.join(tmp_dir, "table"), os.path.join(tmp_dir, "ckpt"),
     )
     q.awaitTermination()
@@ -74,3 +74,20 @@ def test_sales_stream_drops_late_rows_and_finalises_days(spark, tmp_dir):
     assert_same_rows(days, [(dt.date(2022, 6, 1), 2, 3.0, 7.5), (dt.date(2022, 6, 10), 1, 1.0, 2.5)])
     final = spark.read.parquet(os.path.join(tmp_dir, "table", "final")).select("event_day").collect()
     assert [r["event_day"] for r in final] == [dt.date(2022, 6, 1)]
+
+
+def test_final_days_are_complete_when_files_arrive_out_of_order(spark, tmp_dir):
+    # Made-up rows, from four writers that each file every date.
+    from tillroll.tables import BASKET_SCHEMA
+
+    customers = spark.createDataFrame([("n", "c", "x")], "name string, customer_id string, city string")
+    products = spark.createDataFrame([("p", "p", "2.5")], "product_name string, product_id string, cost string")
+    pos, table = os.path.join(tmp_dir, "pos"), os.path.join(tmp_dir, "table")
+    for writer in range(4):
+        rows = [(20220600 + d, "c", f"202206{d:02d}120000", f"{writer}{d}", [(1.0, "p")]) for d in range(1, 9)]
+        spark.createDataFrame(rows, BASKET_SCHEMA).coalesce(1).write.mode("append").partitionBy("date").json(pos)
+    streaming.start_daily_sales(
+        streaming.basket_stream(spark, pos, 5), pos, customers, products, table, os.path.join(tmp_dir, "ckpt")
+    ).awaitTermination()
+    final = spark.read.parquet(os.path.join(table, "final")).orderBy("event_day").collect()
+    assert [(r["event_day"].day, r["baskets"]) for r in final] == [(d, 4) for d in range(1, 5)]

@@ -140,3 +140,13 @@ def test_customer_segments_follow_tercile_bounds(spark):
     bands = sorted(by_band)
     for lo, hi in zip(bands, bands[1:]):
         assert max(by_band[lo]) <= min(by_band[hi])
+
+
+def test_unit_price_ignores_repeated_customer_and_catalogue_rows(spark):
+    from tillroll.operators import segments
+    from tillroll.tables import BASKET_SCHEMA, CUSTOMER_SCHEMA, PRODUCT_SCHEMA
+
+    baskets = spark.createDataFrame([(20220601, "c", "20220601120000", "1", [(1.0, "p"), (3.0, "unpriced")])], BASKET_SCHEMA)
+    customers = spark.createDataFrame([("n", "c", "x")] * 2, CUSTOMER_SCHEMA)
+    products = spark.createDataFrame([("p", "p", "5")] * 3 + [("u", "unpriced", "n/a")], PRODUCT_SCHEMA)
+    assert [r["avg_unit_price"] for r in segments.customer_segments(baskets, customers, products).collect()] == [5.0]

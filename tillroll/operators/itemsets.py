@@ -44,7 +44,7 @@ def frequent_pairs(baskets: DataFrame, min_share: float = PAIR_MIN_SHARE) -> Dat
     """Unordered product pairs bought together in at least ``max(2, ceil(share x n))``
     basket records, written with ``product_a < product_b``.
 
-    Each basket's sorted set is expanded to its own pairs; pairs with a product that
+    Each item of a basket's sorted set is paired with those after it; pairs with a product that
     is not frequent on its own are dropped map-side by two broadcast semi-joins
     against the frequent products, so only candidate pairs reach the counting shuffle.
     """
@@ -58,11 +58,10 @@ def frequent_pairs(baskets: DataFrame, min_share: float = PAIR_MIN_SHARE) -> Dat
         .select("product_id")
     )
     keep = F.broadcast(frequent)
-    firsts = sets.where(F.size("items") >= 2).select(F.explode("items").alias("product_a"), "items")
+    firsts = sets.where(F.size("items") >= 2).select(F.posexplode("items").alias("pos", "product_a"), "items")
     firsts = firsts.join(keep, firsts["product_a"] == keep["product_id"], "left_semi")
-    pairs = firsts.select("product_a", F.explode("items").alias("product_b")).where(
-        F.col("product_a") < F.col("product_b")
-    )
+    later = F.slice("items", F.col("pos") + 2, F.size("items"))
+    pairs = firsts.select("product_a", F.explode(later).alias("product_b"))
     candidates = pairs.join(keep, pairs["product_b"] == keep["product_id"], "left_semi")
     return (
         candidates.groupBy("product_a", "product_b")

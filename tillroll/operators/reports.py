@@ -22,7 +22,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.times import filing_day, iso_day, purchase_hour, valid_datetime
+from tillroll.functions.costs import cost_value
+from tillroll.functions.times import filing_day, iso_day, purchase_day, purchase_hour, valid_datetime
 from tillroll.operators.joins import BROADCAST_MAX_ROWS, fits_broadcast, join_dimension, no_hot_keys
 from tillroll.operators.scoring import customer_copies, product_prices
 from tillroll.tables import BASKET_COLUMNS, require_columns
@@ -36,8 +37,9 @@ def basket_line_facts(
     Columns: the basket columns except ``items``, then ``is_basket`` (1 on exactly one
     row per basket), ``is_line`` (1 per item, null items included), ``amount``,
     ``product_id``, ``revenue`` (before the customer copy count),
-    ``enriched_units`` (amount x catalogue rows) and ``enriched_lines`` (priced lines
-    the item becomes, before the customer copy count).
+    ``enriched_units`` (amount x catalogue rows), ``priced_units`` (amount x catalogue
+    rows with a cost) and ``enriched_lines`` (priced lines the item becomes, before the
+    customer copy count).
     """
     require_columns(baskets, BASKET_COLUMNS, "baskets")
     exploded = baskets.select(
@@ -65,6 +67,7 @@ def basket_line_facts(
         *[c for c in facts.columns],
         (F.col("amount") * F.col("cost_sum")).alias("revenue"),
         (F.col("amount") * F.coalesce(F.col("catalogue_rows"), F.lit(1))).alias("enriched_units"),
+        (F.col("amount") * F.col("costed_rows")).alias("priced_units"),
         (F.col("is_line") * F.coalesce(F.col("catalogue_rows"), F.lit(1))).alias("enriched_lines"),
     )
 
@@ -129,12 +132,23 @@ def customer_order_history(
     baskets: DataFrame, customers: DataFrame, products: DataFrame, *, max_broadcast_rows: int = BROADCAST_MAX_ROWS
 ) -> DataFrame:
     """Per customer id: baskets, distinct orders, first and last date, units, spend."""
+    return customer_totals(baskets, customers, products, max_broadcast_rows=max_broadcast_rows).drop("avg_unit_price")
+
+
+def customer_totals(
+    baskets: DataFrame, customers: DataFrame, products: DataFrame, *, max_broadcast_rows: int = BROADCAST_MAX_ROWS
+) -> DataFrame:
+    """The order history with ``avg_unit_price``, the mean cost of the units that have one.
+
+    Repeated customer and catalogue rows multiply the spend, but cancel in that mean.
+    """
     facts = basket_line_facts(baskets.where(F.col("customer_id").isNotNull()), products, max_broadcast_rows=max_broadcast_rows)
     per_order = facts.groupBy("customer_id", "order_number").agg(
         F.sum("is_basket").alias("baskets"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
         F.sum("amount").alias("units"),
+        F.sum("priced_units").alias("priced_units"),
         F.sum("revenue").alias("spend"),
     )
     per_customer = per_order.groupBy("customer_id").agg(
@@ -143,6 +157,7 @@ def customer_order_history(
         F.min("first_date").alias("first_date"),
         F.max("last_date").alias("last_date"),
         F.sum("units").alias("units"),
+        F.sum("priced_units").alias("priced_units"),
         F.sum("spend").alias("spend"),
     )
     scaled = _scale_by_copies(per_customer, customers, max_broadcast_rows)
@@ -154,6 +169,7 @@ def customer_order_history(
         "last_date",
         "units",
         (F.col("spend") * F.col("copies")).alias("spend"),
+        F.try_divide("spend", "priced_units").alias("avg_unit_price"),
     )
 
 
@@ -443,3 +459,111 @@ def cohort_retention(baskets: DataFrame) -> DataFrame:
         .groupBy("cohort_month", "month")
         .agg(F.count(F.lit(1)).alias("customers"))
     )
+
+
+GUEST_NAME = "Store Guest Account"
+
+
+def guest_share_by_day(
+    baskets: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    guest_id: str | None = None,
+    *,
+    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """Per filing date: baskets and revenue, and the store guest account's share of both.
+
+    The guest is ``guest_id``, or else every customer id named ``Store Guest Account``.
+    Revenue is what the items cost, each counted once per catalogue row and however often
+    the customer is listed. A share of no revenue is null.
+    """
+    facts = basket_line_facts(baskets, products, max_broadcast_rows=max_broadcast_rows)
+    if guest_id is None:
+        guests = customers.where(F.col("name") == GUEST_NAME).select("customer_id", F.lit(True).alias("guest")).distinct()
+        marked = join_dimension(facts, guests, "customer_id", max_broadcast_rows=max_broadcast_rows)
+    else:
+        marked = facts.withColumn("guest", F.col("customer_id") == guest_id)
+    nothing = F.lit(0.0)
+    days = marked.groupBy("date").agg(
+        F.sum("is_basket").alias("baskets"),
+        F.coalesce(F.sum(F.when(F.col("guest"), F.col("is_basket"))), F.lit(0)).alias("guest_baskets"),
+        F.coalesce(F.sum("revenue"), nothing).alias("revenue"),
+        F.coalesce(F.sum(F.when(F.col("guest"), F.col("revenue"))), nothing).alias("guest_revenue"),
+    )
+    return days.select(
+        "date",
+        "baskets",
+        "guest_baskets",
+        (F.col("guest_baskets") / F.col("baskets")).alias("basket_share"),
+        "revenue",
+        "guest_revenue",
+        F.try_divide("guest_revenue", "revenue").alias("revenue_share"),
+    )
+
+
+def sales_log_reconciliation(baskets: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Purchase days and products whose units differ between baskets and the purchase log.
+
+    Both sides are stacked and summed in one aggregation, so a popular product is reduced
+    in every task before the shuffle. Entries without a valid day, product or amount are
+    left out.
+    """
+    sold = baskets.select(purchase_day("datetime").alias("day"), F.explode("items").alias("item")).select(
+        "day",
+        F.col("item")["product_id"].alias("product_id"),
+        F.col("item")["amount"].cast("double").alias("basket_units"),
+        F.lit(None).cast("long").alias("log_units"),
+    )
+    logged = purchases.select(
+        iso_day("purchase_datetime").alias("day"),
+        "product_id",
+        F.lit(None).cast("double").alias("basket_units"),
+        F.col("amount").alias("log_units"),
+    )
+    entries = sold.unionByName(logged).where(
+        F.col("day").isNotNull() & F.col("product_id").isNotNull() & F.coalesce("basket_units", "log_units").isNotNull()
+    )
+    return (
+        entries.groupBy("day", "product_id")
+        .agg(
+            F.coalesce(F.sum("basket_units"), F.lit(0.0)).alias("basket_units"),
+            F.coalesce(F.sum("log_units"), F.lit(0)).alias("log_units"),
+        )
+        .withColumn("difference", F.col("basket_units") - F.col("log_units"))
+        .where(F.col("difference") != 0)
+    )
+
+
+def sales_cube(
+    baskets: DataFrame, customers: DataFrame, products: DataFrame, *, max_broadcast_rows: int = BROADCAST_MAX_ROWS
+) -> DataFrame:
+    """Priced lines, revenue and customers by month, city and product type, with all subtotals.
+
+    A column that a row totals over is null; a value that is not known is ``(unknown)``.
+    The product type is the last word but one of the product's name. Lines are reduced to
+    one row per month, type and customer before the cube repeats them for its eight levels.
+    """
+    unknown = F.lit("(unknown)")
+    words = F.filter(F.split(F.lower("product_name"), "[ -]"), lambda word: word != "")
+    types = products.groupBy("product_id", F.when(F.size(words) >= 2, F.element_at(words, -2)).alias("product_type")).agg(
+        F.count(F.lit(1)).alias("catalogue_rows"), F.sum(cost_value("cost")).alias("cost")
+    )
+    lines = baskets.select(F.floor(F.col("date") / 100).cast("int").alias("month"), "customer_id", F.explode("items").alias("item")).select(
+        "month", "customer_id", F.col("item")["product_id"].alias("product_id"), F.col("item")["amount"].cast("double").alias("amount")
+    )
+    typed = join_dimension(lines, types, "product_id", size_source=products, max_broadcast_rows=max_broadcast_rows)
+    per_customer = typed.groupBy("month", F.coalesce("product_type", unknown).alias("product_type"), "customer_id").agg(
+        F.sum(F.coalesce("catalogue_rows", F.lit(1))).alias("lines"), F.sum(F.col("amount") * F.col("cost")).alias("revenue")
+    )
+    cities = customers.groupBy("customer_id", F.lower(F.trim("city")).alias("city")).agg(F.count(F.lit(1)).alias("copies"))
+    placed = join_dimension(per_customer, cities, "customer_id", size_source=customers, max_broadcast_rows=max_broadcast_rows)
+    copies = F.coalesce("copies", F.lit(1))
+    return (
+        placed.select(
+            "month", F.coalesce("city", unknown).alias("city"), "product_type", "customer_id",
+            (F.col("lines") * copies).alias("lines"), (F.col("revenue") * copies).alias("revenue"),
+        )
+        .cube("month", "city", "product_type")
+        .agg(F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue"), F.count_distinct("customer_id").alias("customers"))
+    )

@@ -39,7 +39,7 @@ from tillroll.functions.costs import (
     exact_ratio,
     quantity_exact,
 )
-from tillroll.operators.joins import BROADCAST_MAX_ROWS, join_dimension, split_join
+from tillroll.operators.joins import BROADCAST_MAX_ROWS, join_dimension
 from tillroll.operators.lines import (
     DEFAULT_START_DATE,
     PRICED_COLUMNS,
@@ -50,8 +50,6 @@ from tillroll.operators.lines import (
 from tillroll.tables import require_columns
 
 ORDER_KEY = ["customer_id", "order_number"]
-# An order is heavy when it holds at least this share of all basket lines.
-HEAVY_ORDER_SHARE = 0.002
 _BASELINE_SUM = T.DecimalType(38, 18)
 
 
@@ -231,43 +229,22 @@ def score_customers(
     return score_orders(order_sums(baskets, products, start_date, max_broadcast_rows=max_broadcast_rows))
 
 
-def heavy_orders(sums: DataFrame, share: float = HEAVY_ORDER_SHARE) -> DataFrame:
-    """Order keys holding at least ``share`` of all basket lines; at most ``1/share``.
-
-    Read off the order sums, so finding them costs no extra pass over the lines.
-    """
-    total = sums.agg(F.sum("lines")).scalar()
-    return sums.where(
-        F.col("customer_id").isNotNull()
-        & F.col("order_number").isNotNull()
-        & (F.col("lines") >= F.greatest(F.lit(1.0), total * F.lit(share)))
-    ).select(*ORDER_KEY)
-
-
-def attach_order_totals(
-    priced: DataFrame,
-    totals: DataFrame,
-    *,
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
-    hot: DataFrame | None = None,
-) -> DataFrame:
+def attach_order_totals(priced: DataFrame, totals: DataFrame) -> DataFrame:
     """Every priced line with its order's totals; null-key lines get null totals.
 
-    Order totals grow with the lines, so they are never broadcast whole: the join is
-    the hot-key split join, whose heavy orders (``hot``, found from a sample of the
-    lines when not given) are broadcast and whose null-key lines are spread over the
-    shuffle instead of one task.
+    Order totals grow with the lines, so this is a shuffle join. Lines without a full key
+    match nothing and are spread over its tasks by their content; adaptive execution
+    splits an order that is too large for one task.
     """
     require_columns(priced, ORDER_KEY, "priced lines")
-    require_columns(totals, ORDER_KEY + ["order_total_cost", "order_total_items", "order_average"], "order totals")
-    joined = split_join(
-        priced,
-        totals.select(*ORDER_KEY, "order_total_cost", "order_total_items", "order_average"),
-        ORDER_KEY,
-        "left",
-        hot,
+    figures = ["order_total_cost", "order_total_items", "order_average"]
+    require_columns(totals, ORDER_KEY + figures, "order totals")
+    keyed = F.col("customer_id").isNotNull() & F.col("order_number").isNotNull()
+    spread = F.when(keyed, F.lit(0).cast("long")).otherwise(F.xxhash64(*priced.columns))
+    joined = priced.withColumn("__spread", spread).join(
+        totals.select(*ORDER_KEY, *figures, F.lit(0).cast("long").alias("__spread")), [*ORDER_KEY, "__spread"], "left"
     )
-    return joined.select(*priced.columns, "order_total_cost", "order_total_items", "order_average")
+    return joined.select(*priced.columns, *figures)
 
 
 def lines_with_order_totals(
@@ -282,6 +259,4 @@ def lines_with_order_totals(
     priced = priced_lines(baskets, customers, products, start_date, max_broadcast_rows=max_broadcast_rows)
     sums = order_sums(baskets, products, start_date, max_broadcast_rows=max_broadcast_rows, exact=False)
     totals = order_totals_from_sums(sums, customers, max_broadcast_rows=max_broadcast_rows)
-    return attach_order_totals(
-        priced.select(*PRICED_COLUMNS), totals, max_broadcast_rows=max_broadcast_rows, hot=heavy_orders(sums)
-    )
+    return attach_order_totals(priced.select(*PRICED_COLUMNS), totals)

@@ -12,7 +12,6 @@ the default save mode refuses to write over an existing table.
 
 from __future__ import annotations
 
-import re
 import uuid
 from dataclasses import dataclass
 
@@ -31,13 +30,15 @@ from tillroll.sources.io import (
     DEFAULT_TABLE_FORMAT,
     read_baskets_json,
     read_customers_csv,
+    read_dimension_csv,
+    read_if_stored,
     read_products_csv,
     read_table,
     write_baskets_json,
     write_dimension_csv,
     write_table,
 )
-from tillroll.tables import require_columns
+from tillroll.tables import PRODUCT_SCHEMA, require_columns
 
 
 @dataclass(frozen=True)
@@ -151,10 +152,10 @@ def store_once(df: DataFrame, target: str, table_format: str = DEFAULT_TABLE_FOR
     try:
         write_table(df, target, table_format, "errorifexists")
         return True
-    except Exception as err:  # Spark raises AnalysisException for an existing path
-        if "already exists" in str(err).lower() or "PATH_ALREADY_EXISTS" in str(err):
-            return False
-        raise
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_ALREADY_EXISTS", "DELTA_PATH_EXISTS"):
+            raise
+        return False
 
 
 def quarantine_baskets_job(baskets: DataFrame, clean_target: str, quarantine_target: str,
@@ -174,9 +175,27 @@ def cost_validation_job(products: DataFrame, quarantine_target: str,
     return checked
 
 
+def catalogue_import_job(spark: SparkSession, exports: list[str], root: str) -> dict[str, list[str]]:
+    """Load catalogue exports, whatever the order of their columns, into ``<root>/products``.
+
+    The headers of all exports are checked before any row is loaded. An export that lacks
+    a needed column is refused whole; the result names these exports and what they lack,
+    and so does the table ``<root>/refused``.
+    """
+    headers = {path: read_dimension_csv(spark, path) for path in exports}
+    lacking = {path: [name for name in PRODUCT_SCHEMA.names if name not in rows.columns] for path, rows in headers.items()}
+    refused = {path: names for path, names in lacking.items() if names}
+    products = spark.createDataFrame([], PRODUCT_SCHEMA)
+    for path, rows in headers.items():
+        if path not in refused:
+            products = products.unionByName(rows.select(*PRODUCT_SCHEMA.names))
+    write_table(spark.createDataFrame(list(refused.items()), "export string, missing array<string>"), f"{root}/refused")
+    write_table(products, f"{root}/products")
+    return refused
+
+
 # --- incremental scoring -----------------------------------------------------
 
-_DATE_FOLDER = re.compile(r"/date=(\d{8})(/|$)")
 _PROGRESS_SCHEMA = T.StructType(
     [
         T.StructField("date", T.IntegerType(), False),
@@ -187,23 +206,11 @@ _PROGRESS_SCHEMA = T.StructType(
 
 
 def raw_dates(spark: SparkSession, baskets_root: str) -> list[int]:
-    """Filing dates present under a basket root, from the file listing only."""
-    files = spark.read.format("text").load(baskets_root).inputFiles()
-    found = set()
-    for path in files:
-        m = _DATE_FOLDER.search(path)
-        if m:
-            found.add(int(m.group(1)))
-    return sorted(found)
-
-
-def _progress(spark: SparkSession, root: str) -> DataFrame | None:
-    try:
-        return read_table(spark, "parquet", f"{root}/progress", schema=_PROGRESS_SCHEMA)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err).lower():
-            return None
-        raise
+    """Filing dates present under a basket root, from its folder names; no files are listed."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(baskets_root)
+    folders = path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path)
+    names = [folder.getPath().getName() for folder in folders]
+    return sorted(int(name[5:]) for name in names if name.startswith("date=") and name[5:].isdigit())
 
 
 def done_dates(spark: SparkSession, processed_root: str) -> list[tuple[int, str]]:
@@ -213,7 +220,7 @@ def done_dates(spark: SparkSession, processed_root: str) -> list[tuple[int, str]
 
 def _commits(spark: SparkSession, root: str) -> list[tuple[int, int, str]]:
     """``(batch, date, state path)`` of every finished date; the last has the current state."""
-    progress = _progress(spark, root)
+    progress = read_if_stored(spark, f"{root}/progress", _PROGRESS_SCHEMA)
     return [] if progress is None else sorted((r["batch"], r["date"], r["state"]) for r in progress.collect())
 
 
@@ -310,12 +317,8 @@ def order_upsert_job(
 
 def _last_version(spark: SparkSession, root: str) -> int:
     """The newest recorded version of a table, or -1 if there is none."""
-    try:
-        return read_table(spark, "parquet", f"{root}/commits", schema="version long").agg(F.max("version")).first()[0]
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return -1
+    commits = read_if_stored(spark, f"{root}/commits", "version long")
+    return -1 if commits is None else commits.agg(F.max("version")).first()[0]
 
 
 # --- synthetic raw dataset ---------------------------------------------------

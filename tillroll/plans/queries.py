@@ -314,6 +314,26 @@ def basket_value_bands(spark: SparkSession, root: str) -> DataFrame:
     return reports.basket_value_bands(t.baskets, t.customers, t.products)
 
 
+def guest_share_by_day(spark: SparkSession, root: str, guest_id: str | None = None) -> DataFrame:
+    """The store guest account's share of baskets and revenue per filing date."""
+    t = _t(spark, root)
+    return reports.guest_share_by_day(t.baskets, t.customers, t.products, guest_id)
+
+
+def sales_log_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Days and products whose units differ between baskets and the purchase log."""
+    t = _t(spark, root)
+    return reports.sales_log_reconciliation(t.baskets, t.purchases)
+
+
+def sales_cube_job(spark: SparkSession, root: str) -> DataFrame:
+    """Sales by month, city and product type with all subtotals, stored as a table."""
+    t = _t(spark, root)
+    target = work_dir(spark, "sales-cube")
+    io.write_table(reports.sales_cube(t.baskets, t.customers, t.products), target)
+    return io.read_table(spark, io.DEFAULT_TABLE_FORMAT, target)
+
+
 def frequent_itemsets(spark: SparkSession, root: str) -> DataFrame:
     """Product sets occurring together in at least 0.5% of baskets (at least 2)."""
     return itemsets.frequent_itemsets(_t(spark, root).baskets)

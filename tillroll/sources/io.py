@@ -13,6 +13,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -50,6 +51,16 @@ def read_table(spark: SparkSession, data_format: str, path: str, schema: T.Struc
     return spark.read.load(path, format=data_format, schema=schema, **options)
 
 
+def read_if_stored(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None while nothing is stored there."""
+    try:
+        return read_table(spark, "parquet", path, schema)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
 def read_baskets_json(
     spark: SparkSession, root: str, mode: str = "PERMISSIVE", dates: list[int] | None = None
 ) -> DataFrame:

@@ -15,7 +15,7 @@ resumes after the last committed micro-batch without losing or repeating input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -28,7 +28,7 @@ from tillroll.operators.reports import basket_line_facts
 from tillroll.operators.scoring import customer_copies, order_sums, score_orders
 from tillroll.operators.upsert import current_orders, merge_state
 from tillroll.plans.jobs import merge_order_sums
-from tillroll.sources.io import read_table
+from tillroll.sources.io import read_if_stored, read_table
 from tillroll.tables import BASKET_COLUMNS, BASKET_SCHEMA
 
 # Filing-date lateness accepted by the daily sales stream, in days.
@@ -65,13 +65,8 @@ class VersionedTable:
         self.root = root.rstrip("/")
 
     def _log(self) -> list[tuple[int, str]]:
-        try:
-            rows = read_table(self.spark, "parquet", f"{self.root}/_versions", schema=_VERSIONS).collect()
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err).lower():
-                return []
-            raise
-        return sorted((r["batch"], r["path"]) for r in rows)
+        rows = read_if_stored(self.spark, f"{self.root}/_versions", _VERSIONS)
+        return [] if rows is None else sorted((r["batch"], r["path"]) for r in rows.collect())
 
     def latest_before(self, batch: int) -> str | None:
         """Path of the newest version committed by a batch older than ``batch``."""
@@ -128,8 +123,17 @@ def start_customer_scoring(
     return _start(writer, available_now, interval)
 
 
+def _first_open_date(spark: SparkSession, baskets_root: str, read: DataFrame) -> Column:
+    """The first filing date that may still bring rows: the newest one, or an older one
+    with files that the stream has not read. ``read`` counts the files read per ``date``."""
+    stored = spark.read.format("binaryFile").load(baskets_root).where("length > 0").groupBy("date").agg(F.count("*").alias("stored"))
+    waiting = F.when(F.col("stored") > F.coalesce("files", F.lit(0)), F.col("date"))
+    return stored.join(read, "date", "full").agg(F.least(F.min(waiting), F.max(F.when(F.col("files") > 0, F.col("date"))))).scalar()
+
+
 def start_daily_sales(
     stream: DataFrame,
+    baskets_root: str,
     customers: DataFrame,
     products: DataFrame,
     table_root: str,
@@ -141,10 +145,9 @@ def start_daily_sales(
     """Sales per purchase day, counting rows filed at most ``lateness_days`` late.
 
     Day totals are additive, so each micro-batch adds its own totals to the stored
-    ones. Rows arrive in filing-date order; once a filing date ``F`` has been seen, no
-    later row can count for days before ``F - lateness_days``. Each such day is
-    appended to ``<table_root>/final`` once, by the first batch after which it is
-    both present and past that horizon.
+    ones. A date folder under ``baskets_root`` is complete once a later one has rows and
+    all its files are read, in whatever order the stream reads them. A day is appended to
+    ``<table_root>/final`` once, when every folder that can hold rows for it is complete.
     """
     spark = stream.sparkSession
     table = VersionedTable(spark, table_root)
@@ -169,7 +172,7 @@ def start_daily_sales(
             "units",
             (F.col("revenue") * F.coalesce(F.col("copies"), F.lit(1))).alias("revenue"),
         )
-        seen = batch.agg(F.max(filing_day("date")).alias("seen"))
+        seen = batch.groupBy("date").agg(F.count_distinct("__file").alias("files"))
         previous = table.read(table.latest_before(batch_id), "days")
         prev_seen = table.read(table.latest_before(batch_id), "seen")
         days = scaled if previous is None else previous.unionByName(scaled)
@@ -180,10 +183,10 @@ def start_daily_sales(
         )
         merged.write.mode("overwrite").parquet(table.path_for(batch_id, "days"))
         seen_all = seen if prev_seen is None else prev_seen.unionByName(seen)
-        seen_all.agg(F.max("seen").alias("seen")).write.mode("overwrite").parquet(table.path_for(batch_id, "seen"))
+        seen_all.groupBy("date").agg(F.sum("files").alias("files")).write.mode("overwrite").parquet(table.path_for(batch_id, "seen"))
         stored = table.read(table.path_for(batch_id), "days")
-        horizon = table.read(table.path_for(batch_id), "seen").select("seen").scalar()
-        ready = stored.where(F.col("event_day") < F.date_sub(horizon, lateness_days))
+        first_open = _first_open_date(spark, baskets_root, table.read(table.path_for(batch_id), "seen"))
+        ready = stored.where(F.col("event_day") < F.date_sub(filing_day(first_open), lateness_days))
         emitted = _emitted_days(spark, f"{table.root}/final", batch_id)
         if emitted is not None:
             ready = ready.join(emitted, "event_day", "left_anti")
@@ -192,19 +195,15 @@ def start_daily_sales(
         )
         table.commit(batch_id)
 
-    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    named = stream.select("*", F.col("_metadata.file_path").alias("__file"))
+    writer = named.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return _start(writer, available_now, interval)
 
 
 def _emitted_days(spark: SparkSession, root: str, before_batch: int) -> DataFrame | None:
     """Days already emitted as final by batches older than ``before_batch``."""
-    try:
-        done = spark.read.parquet(root)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err).lower() or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
-    return done.where(F.col("batch") < F.lit(before_batch)).select("event_day").distinct()
+    done = read_if_stored(spark, root)
+    return None if done is None else done.where(F.col("batch") < F.lit(before_batch)).select("event_day").distinct()
 
 
 def start_basket_dedup(
