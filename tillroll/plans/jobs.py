@@ -28,6 +28,7 @@ from tillroll.operators.scoring import ORDER_KEY, order_sums, score_orders
 from tillroll.operators.upsert import current_orders, merge_state
 from tillroll.sources.io import (
     DEFAULT_TABLE_FORMAT,
+    OwnVersions,
     read_baskets_json,
     read_customers_csv,
     read_dimension_csv,
@@ -254,6 +255,8 @@ def incremental_scoring_job(
     state, so every basket row counts exactly once. Each state version is read back
     from storage, which also cuts the lineage between batches.
 
+    Of the versions that a call writes, the last two stay.
+
     ``dates_per_batch`` groups consecutive dates into one batch; ``max_batches`` stops
     after that many batches (to resume later). Returns the path of the current list,
     or None when nothing has been processed.
@@ -269,6 +272,7 @@ def incremental_scoring_job(
     groups = [pending[i : i + step] for i in range(0, len(pending), step)]
     if max_batches is not None:
         groups = groups[:max_batches]
+    own = OwnVersions(spark)
     for batch_number, group in enumerate(groups, last + 1):
         day = read_baskets_json(spark, layout.baskets, dates=group)
         batch = order_sums(day, products, start_date=None)
@@ -280,6 +284,7 @@ def incremental_scoring_job(
         spark.createDataFrame([(d, new_state, batch_number) for d in group], _PROGRESS_SCHEMA).coalesce(1).write.mode(
             "append"
         ).parquet(f"{root}/progress")
+        own.add(batch_number, new_state, f"{root}/lists/batch={batch_number}")
         state_path = new_state
     finished = _commits(spark, root)
     return f"{root}/lists/batch={finished[-1][0]}" if finished else None
@@ -289,7 +294,11 @@ def incremental_scoring_job(
 
 
 def order_upsert_job(
-    spark: SparkSession, baskets: DataFrame, table_root: str, batch_dates: list[list[int]] | None = None
+    spark: SparkSession,
+    baskets: DataFrame,
+    table_root: str,
+    batch_dates: list[list[int]] | None = None,
+    own: OwnVersions | None = None,
 ) -> str:
     """Merge baskets into the current-orders table under ``table_root``.
 
@@ -298,7 +307,11 @@ def order_upsert_job(
     (``<root>/v=<n>``) from the previous one and records it last, so a failed batch
     never leaves a half-written current table. A later call goes on from the newest
     recorded version. Returns the path of the published table.
+
+    Of the versions written, the last two stay. Pass the same ``own`` to several calls of
+    one run to clean up across them, or to keep more.
     """
+    own = own or OwnVersions(spark)
     root = table_root.rstrip("/")
     last = _last_version(spark, root)
     for n, dates in enumerate(batch_dates or [None], last + 1):
@@ -311,6 +324,7 @@ def order_upsert_job(
         current, versions = (read_table(spark, "parquet", f"{root}/state/v={n}/{part}") for part in ("current", "versions"))
         current_orders(current, versions).write.mode("overwrite").parquet(f"{root}/v={n}")
         spark.range(n, n + 1, 1, 1).select(F.col("id").alias("version")).write.mode("append").parquet(f"{root}/commits")
+        own.add(n, f"{root}/v={n}", f"{root}/state/v={n}")
         last = n
     return f"{root}/v={last}"
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import approx, itemsets, lines, pricing, quality, reports, scoring, segments, upsert
+from tillroll.operators import approx, cleaning, itemsets, lines, pricing, quality, reports, scoring, segments, upsert
 from tillroll.operators.joins import BROADCAST_MAX_ROWS, fits_broadcast
 from tillroll.operators.lines import DEFAULT_START_DATE
 from tillroll.plans import jobs
@@ -409,6 +409,37 @@ def order_upsert_job(spark: SparkSession, root: str, batches: int = 3) -> DataFr
     return io.read_table(spark, "parquet", published)
 
 
+def order_state_cleanup_job(spark: SparkSession, root: str, keep: int = 2) -> DataFrame:
+    """Orders and distinct contents of each kept version of the current-orders table.
+
+    The baskets are merged in one batch per month, the last one into the table that is
+    already cleaned of superseded versions.
+    """
+    baskets, own, target = _t(spark, root).baskets, io.OwnVersions(spark, keep), work_dir(spark, "orders")
+    months: dict[int, list[int]] = {}
+    for (date,) in baskets.select("date").distinct().orderBy("date").collect():
+        months.setdefault(date // 100, []).append(date)
+    groups = list(months.values()) or [[]]
+    for part in filter(None, (groups[:-1], groups[-1:])):
+        jobs.order_upsert_job(spark, baskets, target, part, own)
+    kept = None
+    for version, (orders, _) in own.kept.items():
+        month = list(months)[version] if months else None
+        counts = io.read_table(spark, "parquet", orders).groupBy(F.lit(month).cast("int").alias("month")).agg(
+            F.count("*").alias("orders"), F.sum("versions").alias("contents")
+        )
+        kept = counts if kept is None else kept.unionByName(counts)
+    return kept
+
+
+def processed_sales_job(spark: SparkSession, root: str) -> DataFrame:
+    """Sales lines cleaned of resends, replaced orders and misspelt ids, stored as a table."""
+    t = _t(spark, root)
+    target = work_dir(spark, "processed-sales")
+    io.write_table(cleaning.processed_sales(t.baskets, t.customers, t.products), target)
+    return io.read_table(spark, io.DEFAULT_TABLE_FORMAT, target)
+
+
 def current_orders(spark: SparkSession, root: str) -> DataFrame:
     """Current orders of all baskets in one pass (latest version per order number)."""
     return upsert.upsert_orders(_t(spark, root).baskets.select(*BASKET_COLUMNS))

@@ -61,6 +61,28 @@ def read_if_stored(spark: SparkSession, path: str, schema: T.StructType | str |
         return None
 
 
+class OwnVersions:
+    """The table versions that one run has written, of which it keeps the latest ``keep``.
+
+    Versions of earlier runs are never touched. A superseded version is removed only after
+    a newer one is recorded, so a stop at any moment leaves the current one readable.
+    """
+
+    def __init__(self, spark: SparkSession, keep: int = 2):
+        if keep < 2:
+            raise ValueError("keep at least 2 versions: the current one and the one that readers may still use")
+        self.spark, self.keep = spark, keep
+        self.kept: dict[int, list[str]] = {}
+
+    def add(self, version: int, *folders: str) -> None:
+        """Note the folders of a version that this run wrote and recorded; remove the oldest."""
+        self.kept[version] = list(folders)
+        for old in sorted(self.kept)[: -self.keep]:
+            for folder in self.kept.pop(old):
+                path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+                path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def read_baskets_json(
     spark: SparkSession, root: str, mode: str = "PERMISSIVE", dates: list[int] | None = None
 ) -> DataFrame:

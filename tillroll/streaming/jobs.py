@@ -28,7 +28,7 @@ from tillroll.operators.reports import basket_line_facts
 from tillroll.operators.scoring import customer_copies, order_sums, score_orders
 from tillroll.operators.upsert import current_orders, merge_state
 from tillroll.plans.jobs import merge_order_sums
-from tillroll.sources.io import read_if_stored, read_table
+from tillroll.sources.io import OwnVersions, read_if_stored, read_table
 from tillroll.tables import BASKET_COLUMNS, BASKET_SCHEMA
 
 # Filing-date lateness accepted by the daily sales stream, in days.
@@ -58,11 +58,13 @@ def basket_stream(spark: SparkSession, baskets_root: str, files_per_batch: int |
 
 
 class VersionedTable:
-    """A result table stored as one folder per committed micro-batch."""
+    """A result table stored as one folder per committed micro-batch; a query keeps the last
+    two of those that it wrote."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.own = OwnVersions(spark)
 
     def _log(self) -> list[tuple[int, str]]:
         rows = read_if_stored(self.spark, f"{self.root}/_versions", _VERSIONS)
@@ -86,6 +88,7 @@ class VersionedTable:
         self.spark.createDataFrame([(batch, self.path_for(batch))], _VERSIONS).coalesce(1).write.mode(
             "append"
         ).parquet(f"{self.root}/_versions")
+        self.own.add(batch, self.path_for(batch))
 
     def read(self, path: str | None, part: str = "") -> DataFrame | None:
         if path is None:
