@@ -15,6 +15,8 @@ from tillroll.llm.ragged import SLICE_BYTES, slices, starts_of, take_lists
 
 BUCKETS = 1 << 17
 GRAMS = (3, 4, 5)
+#: Words split at a time, to bound the memory of that step.
+WORDS_AT_ONCE = 1 << 14
 PUNCTUATION = ".,;:!?*%$#&|\"'()[]{}<>-_"
 #: Averages of many word vectors are small; this brings them to the range a softmax needs.
 GAIN = 30.0
@@ -31,10 +33,17 @@ def words_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
 
 def subwords_of(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """For each group of 3 to 5 bytes in a word, ends marked, the word and the group's bucket."""
+    parts = [_subwords(words.slice(n, WORDS_AT_ONCE), n) for n in range(0, max(len(words), 1), WORDS_AT_ONCE)]
+    owners, buckets = zip(*parts)
+    return np.concatenate(owners), np.concatenate(buckets)
+
+
+def _subwords(words: pa.Array, start: int) -> tuple[np.ndarray, np.ndarray]:
+    """The same for a slice of the words, whose first has the number ``start``."""
     marked = pc.binary_join_element_wise("<", words, ">", "").cast(pa.large_string())
     data = np.frombuffer(marked.buffers()[2] or b"", np.uint8)
     lengths = pc.binary_length(marked).to_numpy()
-    word = np.repeat(np.arange(len(words), dtype=np.int32), lengths)
+    word = np.repeat(np.arange(start, start + len(words), dtype=np.int32), lengths)
     left = np.repeat(np.cumsum(lengths, dtype=np.int32), lengths) - np.arange(len(word), dtype=np.int32)  # bytes from here to the word's end
     codes, owners, buckets = data[: len(word)].astype(np.uint64) + np.uint64(1), [], []
     key = codes
@@ -67,20 +76,20 @@ class SubwordModel:
 
 def _evidence(text: np.ndarray, word: np.ndarray, weight: np.ndarray, owner: np.ndarray, bucket: np.ndarray, part: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """For each bucket by how many standard errors its share of a text follows the label."""
-    order = np.argsort(owner, kind="stable")
-    bucket, part, per_word = bucket[order], part[order], np.bincount(owner, minlength=1 + word.max(initial=-1))
+    order = np.argsort(owner, kind="stable").astype(np.int32)
+    per_word = np.bincount(owner, minlength=1 + word.max(initial=-1))
     first = starts_of(per_word)
     total, squares, moved = np.zeros((3, BUCKETS))
     ends = starts_of(np.bincount(text, minlength=len(labels)))
-    for n in range(0, len(labels), 32):
-        own = slice(ends[n], ends[min(n + 32, len(labels))])
+    for n in range(0, len(labels), 8):
+        own = slice(ends[n], ends[min(n + 8, len(labels))])
         each = per_word[word[own]]
-        at = take_lists(np.arange(len(bucket)), first[word[own]], each)
+        at = take_lists(order, first[word[own]], each)
         place = np.repeat(text[own] - n, each) * BUCKETS + bucket[at]
-        found = np.bincount(place, part[at] * np.repeat(weight[own], each), 32 * BUCKETS).reshape(32, BUCKETS)
+        found = np.bincount(place, part[at] * np.repeat(weight[own], each), 8 * BUCKETS).reshape(8, BUCKETS)
         total += found.sum(0)
         squares += np.einsum("ij,ij->j", found, found)
-        moved += (labels[n : n + 32] - labels.mean()) @ found[: len(labels[n : n + 32])]
+        moved += (labels[n : n + 8] - labels.mean()) @ found[: len(labels[n : n + 8])]
     spread = (squares - total**2 / len(labels)) * labels.mean() * (1 - labels.mean())
     return np.abs(moved) / np.sqrt(np.maximum(spread, 1e-30))
 
