@@ -4,9 +4,8 @@ Basket facts are skewed: one store guest account can own a large share of all
 baskets, and a handful of products dominate the lines. A plain sort-merge join sends
 every row of one key to one task. The helpers here avoid that in two ways:
 
-* **Checked broadcast.** A dimension whose row count is proven below a bound (by
-  reading at most ``bound + 1`` rows) is broadcast, so the fact side is never
-  shuffled for the join.
+* **Checked broadcast.** A dimension whose row count, taken anew for each join, is
+  within a bound is broadcast, so the fact side is never shuffled for the join.
 * **Hot-key split.** Otherwise the heavy keys are found from a sample of the fact
   side. Their dimension rows - a set bounded by the number of hot keys - are
   broadcast and joined in place, without moving the hot fact rows to one task. The

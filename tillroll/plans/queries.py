@@ -12,7 +12,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import approx, cleaning, itemsets, lines, pricing, quality, reports, scoring, segments, upsert
+from tillroll.operators import (
+    approx,
+    cleaning,
+    history,
+    itemsets,
+    lines,
+    predictions,
+    pricing,
+    quality,
+    reports,
+    scoring,
+    segments,
+    upsert,
+)
 from tillroll.operators.joins import BROADCAST_MAX_ROWS, fits_broadcast
 from tillroll.operators.lines import DEFAULT_START_DATE
 from tillroll.plans import jobs
@@ -83,6 +96,13 @@ def score_customers(spark: SparkSession, root: str, start_date: int = DEFAULT_ST
     return scoring.score_customers(t.baskets, t.products, start_date)
 
 
+def scoring_history_job(spark: SparkSession, root: str, start_date: int = DEFAULT_START_DATE) -> DataFrame:
+    """Orders, baseline and special customers, gained and lost, of each daily scoring run."""
+    t, target = _t(spark, root), work_dir(spark, "order-versions")
+    io.write_table(history.order_versions(t.baskets, t.products, start_date), target)
+    return history.scoring_history(t.baskets, io.read_table(spark, io.DEFAULT_TABLE_FORMAT, target), start_date)
+
+
 def special_clients_by_city(
     spark: SparkSession, root: str, start_date: int = DEFAULT_START_DATE, max_broadcast_rows: int = BROADCAST_MAX_ROWS
 ) -> DataFrame:
@@ -258,6 +278,16 @@ def customer_segments(spark: SparkSession, root: str) -> DataFrame:
     return segments.customer_segments(t.baskets, t.customers, t.products)
 
 
+def return_prediction_job(spark: SparkSession, root: str, cutoff: int = DEFAULT_START_DATE) -> DataFrame:
+    """How likely each customer was to buy again after the cut-off date, and whether they did."""
+    return predictions.return_probabilities(_t(spark, root).baskets, cutoff)
+
+
+def product_recommendation_job(spark: SparkSession, root: str, cutoff: int = DEFAULT_START_DATE, k: int = 5) -> DataFrame:
+    """Products that each customer has not bought yet but may buy next."""
+    return predictions.recommend_products(_t(spark, root).baskets, cutoff, k)
+
+
 def purchases_daily_spend(spark: SparkSession, root: str) -> DataFrame:
     """Units and spend per customer and purchase day from the flat purchase log."""
     t = _t(spark, root)
