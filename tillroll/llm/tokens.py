@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import json
-import unicodedata
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ WORD_END = "</w>"
 #: Punctuation that mostly ends a word; split off so that fewer distinct words remain.
 TAIL = ",."
 #: Letters that lower-case differently by library or by place in the word.
-UNSETTLED = set("İΣ")
+UNSETTLED = "[İΣ]"
 
 
 class WordTokenizer:
@@ -43,45 +43,37 @@ class WordTokenizer:
         """All ids in order as 32-bit integers, and the number of ids of each text."""
         lists = pc.ascii_split_whitespace(texts)
         words = lists.flatten().dictionary_encode()
-        values, starts, lengths = self._words(words.dictionary.to_pylist())
+        values, starts, lengths = self._words(words.dictionary)
         index = words.indices.to_numpy()
         ids = take_lists(values, starts[index], lengths[index])
         ends = starts_of(lengths[index])[starts_of(pc.list_value_length(lists).to_numpy())]
         return ids, np.diff(ends)
 
-    def _words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _words(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids of distinct words: all values, and each word's start and length."""
-        parts: dict[str, int] = {"": 0}  # "" is the missing tail
-        plain, pairs = [True], np.zeros((len(words), 2), np.int64)
-        for n, word in enumerate(words):
-            core = word.rstrip(TAIL)
-            simple = core.isalpha() and UNSETTLED.isdisjoint(core) and unicodedata.is_normalized("NFC", core)
-            for place, part in enumerate((core.lower(), word[len(core) :]) if simple else (word,)):
-                known = parts.setdefault(part, len(parts))
-                if known == len(plain):
-                    plain.append(simple and not place)
-                pairs[n, place] = known
-        names, plain = list(parts), np.array(plain)
-        lengths = np.zeros(len(names), np.int64)
-        simple, other = np.flatnonzero(plain)[1:], np.flatnonzero(~plain)
-        found = self.plain.encode_batch_fast(
-            [" ".join(names[i] for i in simple[k : k + 50]) for k in range(0, len(simple), 50)],
-            add_special_tokens=False,
-        )
-        first = np.array([i for e in found for i in e.ids], np.uint32)
-        lengths[simple] = np.diff(np.flatnonzero(self.ends[first]), prepend=-1)
-        rest = [e.ids for e in self.full.encode_batch_fast([names[i] for i in other], add_special_tokens=False)]
-        lengths[other] = [len(ids) for ids in rest]
-        values = np.concatenate([first, np.array([i for ids in rest for i in ids], np.uint32)])
-        starts = np.zeros(len(names), np.int64)
-        order = np.concatenate([simple, other])
-        starts[order] = starts_of(lengths[order])[:-1]
-        both = pairs.ravel()
-        return take_lists(values, starts[both], lengths[both]), *_rows(lengths[both].reshape(-1, 2).sum(1))
+        core = pc.utf8_rtrim(words, TAIL)
+        settled = pc.and_(pc.equal(pc.utf8_normalize(core, "NFC"), core), pc.invert(pc.match_substring_regex(core, UNSETTLED)))
+        simple = pc.and_(pc.utf8_is_alpha(core), settled)
+        plain = pc.utf8_lower(core.filter(simple)).dictionary_encode()
+        tails = pc.replace_substring_regex(words.filter(simple), f"[^{TAIL}]+", "")
+        # the first of the others is the missing tail
+        other = pa.concat_arrays([pa.array([""]), words.filter(pc.invert(simple)), tails]).dictionary_encode()
 
+        names, count = plain.dictionary, len(plain.dictionary)
+        lines = pa.ListArray.from_arrays(pa.array([*range(0, count, 50), count], pa.int32()), names)
+        found = self.plain.encode_batch_fast(pc.binary_join(lines, " ").to_pylist(), add_special_tokens=False)
+        first = np.fromiter(chain.from_iterable(e.ids for e in found), np.uint32)
+        rest = [e.ids for e in self.full.encode_batch_fast(other.dictionary.to_pylist(), add_special_tokens=False)]
+        values = np.concatenate([first, np.fromiter(chain.from_iterable(rest), np.uint32)])
+        lengths = np.concatenate([np.diff(np.flatnonzero(self.ends[first]), prepend=-1), np.fromiter(map(len, rest), np.int64)])
 
-def _rows(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return starts_of(lengths)[:-1], lengths
+        is_simple, index = simple.to_numpy(zero_copy_only=False), count + other.indices.to_numpy()
+        parts = np.full((len(words), 2), count)
+        parts[is_simple, 0] = plain.indices.to_numpy()
+        parts[~is_simple, 0], parts[is_simple, 1] = np.split(index[1:], [len(words) - len(tails)])
+        both = parts.ravel()
+        total = lengths[both].reshape(-1, 2).sum(1)
+        return take_lists(values, starts_of(lengths)[both], lengths[both]), starts_of(total)[:-1], total
 
 
 @lru_cache(maxsize=2)
