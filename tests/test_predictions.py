@@ -57,3 +57,10 @@ def test_recommended_products(spark):
 def test_without_baskets_nothing_is_predicted(spark):
     none = spark.createDataFrame([], BASKET_SCHEMA)
     assert return_probabilities(none).collect() == recommend_products(none).collect() == []
+
+
+def test_recommendations_do_not_depend_on_the_join(spark, monkeypatch):
+    baskets = Tables(spark, os.path.join(data_root(), "sf0.001")).baskets
+    broadcast = sorted(recommend_products(baskets, CUTOFF).collect())
+    monkeypatch.setattr("tillroll.operators.predictions.BROADCAST_MAX_ROWS", 0)
+    assert broadcast and sorted(recommend_products(baskets, CUTOFF).collect()) == broadcast

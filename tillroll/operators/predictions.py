@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.times import filing_day
 from tillroll.operators.itemsets import basket_sets, frequent_pairs
-from tillroll.operators.joins import join_dimension
+from tillroll.operators.joins import BROADCAST_MAX_ROWS, join_dimension
 
 #: Customers with more baskets in half of the past (such as a guest account) do not shape the model.
 USUAL_BASKETS = 50
@@ -31,7 +31,7 @@ def return_probabilities(baskets: DataFrame, cutoff: int = 20220601, horizon_day
     late = F.col("past") & (F.datediff(end, "day") <= half)
     per_customer = known.groupBy("customer_id").agg(
         F.count_if("past").alias("n"), F.count_if(late).alias("second"), F.max((~F.col("past")).cast("int")).alias("returned")
-    ).where("n > 0")
+    ).where("n > 0")
     usual = per_customer.select((F.col("n") - F.col("second")).alias("first"), "second").where(F.col("first").between(1, USUAL_BASKETS))
     slope = F.least(F.greatest(F.coalesce(F.try_divide(F.covar_pop("first", "second"), F.var_pop("first")), F.lit(0.5)), F.lit(0.01)), F.lit(0.99))
     fit = usual.agg(slope.alias("slope"), F.avg("first").alias("first"), F.avg("second").alias("second"))
@@ -72,7 +72,9 @@ def recommend_products(baskets: DataFrame, cutoff: int = 20220601, k: int = 5) -
     partners = both.join(sold, "product_id").join(counts, "other").select("product_id", "other", drawn.alias("score"))
     closest = Window.partitionBy("product_id").orderBy(F.desc("score"), "other")
     partners = partners.withColumn("n", F.row_number().over(closest)).where(F.col("n") <= PARTNERS).drop("n")
-    related = bought.join(partners, "product_id").groupBy("customer_id", F.col("other").alias("product_id")).agg(F.max("score").alias("score"))
+    # popular products are in many baskets, so their rows must not meet in one task
+    with_partners = join_dimension(bought, partners, "product_id", "inner", size_source=sold, max_broadcast_rows=BROADCAST_MAX_ROWS // PARTNERS)
+    related = with_partners.groupBy("customer_id", F.col("other").alias("product_id")).agg(F.max("score").alias("score"))
     related = related.join(bought, ["customer_id", "product_id"], "left_anti")
 
     scored = general.union(related).groupBy("customer_id", "product_id").agg(F.max("score").alias("score"))
