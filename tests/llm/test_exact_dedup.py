@@ -9,7 +9,7 @@ WHITE = str.maketrans("", "", " \t\n\x0b\x0c\r")
 TEXTS = [
     (1, "one two"), (2, "one  two\n"), (3, "onetwo"), (4, "one two"), (5, None), (6, ""), (7, " \t"),
     (8, "é" * 40_000), (9, "é" * 40_000), (10, "é"), (11, "one two\r\n"), (12, "One two"), (0, "onetwo"),
-]
+]
 
 
 def expected(rows):

@@ -17,7 +17,7 @@ FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 TEXTS = [
     "", " \n ", "Hello, world. It's the end...", "ΑΣ ΣΑΣ. İstanbul ŒUVRE, Straße.", "ábc Å x y　z",
     "key=12345, (ok).,", "don't we'll 'tis", "漢字 かな 漢字.", "<|endoftext|> <|startoftext|>", "👍🏽 ok,ok", "A." * 5000, "ﬁ ǅ ᾳ ŉ",
-]
+]
 
 
 def test_ids_are_those_of_the_tokenizer():

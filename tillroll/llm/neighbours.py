@@ -78,7 +78,7 @@ def _best(queries: pd.DataFrame, others: pd.DataFrame, k: int) -> pd.DataFrame:
 def nearest(
     vectors: DataFrame, is_query: Column, k: int = 5, curves: int = 12, share: float = 0.2, dimensions: int = 8,
     seed: int = 1, id_col: str = "vec_id", vector_col: str = "embedding",
-) -> DataFrame:
+) -> DataFrame:
     """The ``k`` nearest found of all other vectors, for each vector that ``is_query`` marks.
 
     Returns ``query_id long, rank int, vec_id long, score double``; the score is the

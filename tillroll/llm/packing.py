@@ -151,7 +151,7 @@ def pack(pieces: DataFrame, order_cols: list[str], length_col: str = "length", c
 def token_pieces(
     docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: int = 4096,
     with_ids: bool = True, id_col: str = "doc_id", text_col: str = "text",
-) -> DataFrame:
+) -> DataFrame:
     """Each document's token ids, cut into pieces where they exceed ``capacity``.
 
     Returns ``doc_id, piece int, start long, length long, ids_crc32 long`` and, unless

@@ -51,7 +51,7 @@ class PieceModel:
         pairs = {
             plain[p[:k]] * self.size + plain[p[k:]]: rank
             for rank, (p, _) in enumerate(order) for k in range(1, len(p)) if p[:k] in plain and p[k:] in plain
-        }
+        }
         self.pairs = np.array(sorted(pairs), np.int64)
         self.ranks = np.array([pairs[k] for k in self.pairs.tolist()], np.int32)
         # what each id stands for

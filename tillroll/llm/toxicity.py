@@ -97,7 +97,7 @@ def _evidence(text: np.ndarray, word: np.ndarray, weight: np.ndarray, owner: np.
 def train(
     texts: list[str], labels: np.ndarray, share: float | None = None, width: int = 2, steps: int = 30, rate: float = 0.2,
     decay: float = 1e-5, evidence: float = 6.0, seed: int = 0,
-) -> SubwordModel:
+) -> SubwordModel:
     """Learns embeddings of subwords and a linear softmax on their averages, together.
 
     A word is the mean of its subwords' vectors and a text the mean of its words. Only

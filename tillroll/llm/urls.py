@@ -102,7 +102,7 @@ def judge_urls(
     named = rules.where("host != ''").select(
         host_key(F.translate("host", UPPER, LOWER)).alias("key"), F.col("path").alias("rule_path"),
         F.concat(F.translate("host", UPPER, LOWER), "path").alias("rule"), "verdict",
-    ).dropna()
+    ).dropna()
     named = named.groupBy("key", "rule_path", "rule").agg(F.max("verdict").alias("verdict"))
     named = named.withColumn("block", F.explode(blocks_of("key")))
 
