@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -11,17 +12,56 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: What may be a secret: a long run of key characters that holds a digit.
+#: Forms of findings, by how surely the form alone shows a secret.
+PLAIN, ASSIGNED, BEARER, URL, KEY = range(5)
+#: A long run of key characters; it may be a secret if it holds a digit.
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_\-]{16,}={0,2}")
-#: Names that credentials are assigned to.
-SECRET_NAME = re.compile(r"token|secret|passw|pwd|api_?key|access_?key|auth|credential|private_?key", re.IGNORECASE)
+#: Names that credentials are assigned to, and a part of each by which texts without any are skipped.
+SECRET_NAME = (
+    r"(?:token(?!i[sz])|secret(?!ar)|passw|passphrase|passcode|(?<![a-z])pass(?![a-z])|pwd|api[_\- ]?key|access[_\- ]?key"
+    r"|auth(?!or(?!i[sz]))|credential|(?:private|signing|encryption)[_\- ]?key)"
+)
+NAME_PARTS = ("token", "secret", "pass", "pwd", "key", "auth", "credential")
+#: An assigned value ends with its quotes or tag; without any, before white space or the next assignment.
+VALUE = (
+    r"""(?:\\"([^"\\\n]+)|(?:\"""|"(?!"))((?:[^"\\\n]|\\.)+)|(?:\'\'\'|'(?!'))((?:[^'\\\n]|\\.)+)|`([^`\n]+)"""
+    r"""|((?![\\"'`])(?:(?![;,&][\w.\-]{1,40}=)\S)+))"""
+)
+ASSIGNMENT = re.compile(
+    SECRET_NAME + r"""[\w.\-]{0,40}(?:[\\"'`\])]{0,4}\s{0,9}(?:=>|:=|={1,3}|:(?!:|//))\s{0,9}(?:(?:basic|bearer|digest|token)\s{1,9})?"""
+    + VALUE + r"|>([^<>\n]+)</)",
+    re.IGNORECASE,
+)
+BEARER_TOKEN = re.compile(r"\bbearer\s{1,9}([\w.~+/\-]{8,}=*)", re.IGNORECASE)
+#: The password in scheme://user:password@host; a port before a query is none.
+URL_PASSWORD = re.compile(r"""://[^\s/:@"'<>]*:(?!\d{1,5}[?#])([^\s/"'<>]+)@""")
+#: A private key up to its last line, or as far as its lines go where the text breaks off.
+PRIVATE_KEY = re.compile(
+    r"(-----BEGIN [A-Z0-9 ]{0,40}PRIVATE KEY(?: BLOCK)?-----"
+    r"(?:[^-]*(?:-{1,4}[^-]+)*-----END [A-Z0-9 ]{0,40}-----|(?:(?:\s|\\[nr])*[A-Za-z0-9+/=]{32,})*(?:(?:\s|\\[nr])*[A-Za-z0-9+/=]+\Z)?))"
+)
+#: Keys that providers mark by how they begin.
+PROVIDER_KEY = re.compile(
+    r"(?<![A-Za-z0-9])((?:AKIA|ASIA)[A-Z0-9]{16}(?![A-Za-z0-9])|gh[oprsu]_[A-Za-z0-9]{20,}|github_pat_\w{20,}|glpat-[\w\-]{16,}"
+    r"|[prs]k_(?:live|test)_[A-Za-z0-9]{10,}|sk-[\w\-]{20,}|xox[abeoprs]-[\w\-]{10,}|AIza[\w\-]{35}|ya29\.[\w\-]{20,}"
+    r"|SG\.[\w\-]{16,}\.[\w\-]{16,}|npm_[A-Za-z0-9]{30,}|pypi-[\w\-]{16,}|hf_[A-Za-z0-9]{30,}|eyJ[\w\-]{8,}\.[\w\-]{8,}\.[\w\-]*)"
+)
+#: Values that stand for a secret or fetch one: templates, dots and stars, types, calls and attributes.
+STAND_IN = re.compile(
+    r"[<{$%\[(].*|[*.xX•_\-]+|(?:none|null|nil|undefined|true|false|str|string|int|bytes|any|text|optional|required)\b\W*"
+    r"|(?:self|this|os|env|process|config|settings|request|args)\..*|[\w.]+[(\[].*",
+    re.IGNORECASE | re.DOTALL,
+)
+PASSWORD_BEFORE = re.compile(r"""(?:pass|pwd)[\w.\-]*[^\w]*$""", re.IGNORECASE)
 DIGIT, WORD, LETTERS = re.compile(r"\d"), re.compile(r"[^\W\d_]+"), re.compile(r"[a-z]{4,}")
 #: Characters before and after a candidate in which neighbouring words are looked for.
 NEAR = 60
 MASK = "[secret]"
+#: Parts in which the findings of one form are sampled.
+SAMPLE_PARTS = 16
 
 
 @dataclass
@@ -33,24 +73,57 @@ class Finding:
     before: str
     after: str
     path: str
+    form: int = PLAIN
+
+
+def _spans(text: str) -> Iterator[tuple[int, int, int]]:
+    """Start, end and form of whatever may be a secret; earlier ones count where they overlap."""
+    low = text.lower()
+    if "PRIVATE KEY" in text:
+        yield from ((*m.span(1), KEY) for m in PRIVATE_KEY.finditer(text))
+    if any(part in low for part in NAME_PARTS):
+        for m in ASSIGNMENT.finditer(text):
+            start, end = m.span(m.lastindex)
+            if m.lastindex == 5:  # without quotes, what closes a sentence or bracket is no part of it
+                end = start + len(m[5].rstrip(""".,;)]}>"'`\\"""))
+            if start < end:
+                yield start, end, ASSIGNED
+    if "://" in text:
+        yield from ((*m.span(1), URL) for m in URL_PASSWORD.finditer(text))
+    yield from ((*m.span(1), KEY) for m in PROVIDER_KEY.finditer(text))
+    if "bearer" in low:
+        yield from ((*m.span(1), BEARER) for m in BEARER_TOKEN.finditer(text))
+    yield from ((*m.span(), PLAIN) for m in CANDIDATE.finditer(text) if DIGIT.search(m[0]))
 
 
 def findings_in(text: str, path: str | None) -> Iterator[Finding]:
-    for found in CANDIDATE.finditer(text):
-        if DIGIT.search(found[0]):
-            start, end = found.span()
-            yield Finding(start, found[0], text[max(0, start - NEAR) : start], text[end : end + NEAR], path or "")
+    """Private keys, values assigned to names of credentials, passwords in URLs, keys of
+    known providers, bearer tokens, and other long runs of key characters with a digit."""
+    found: list[tuple[int, int, int]] = []
+    for span in _spans(text):
+        at = bisect(found, span)
+        if (at == 0 or found[at - 1][1] <= span[0]) and (at == len(found) or span[1] <= found[at][0]):
+            found.insert(at, span)
+    for start, end, form in found:
+        yield Finding(start, text[start:end], text[max(0, start - NEAR) : start], text[end : end + NEAR], path or "", form)
 
 
 def rule_label(finding: Finding) -> bool:
     """A first label for corpora without reviewed findings.
 
-    A secret is assigned to a name of credentials and mixes digits with letters; numbers,
-    names and values elsewhere are false alarms.
+    Private keys, keys of known providers and passwords are secrets, and so are bearer
+    tokens and values assigned to other names of credentials unless they are numbers,
+    words or sentences. What only stands for a secret, and runs elsewhere, are false alarms.
     """
-    assigned = re.search(r"([\w.\-]+)[\"']?\s*(?:=|:|=>)\s*[\"']?$", finding.before)
-    letters = sum(c.isalpha() for c in finding.value)
-    return bool(assigned and SECRET_NAME.search(assigned[1]) and 0 < letters < len(finding.value) and len(set(finding.value)) > 7)
+    value, form = finding.value, finding.form
+    if form in (PLAIN, KEY):
+        return form == KEY
+    if STAND_IN.fullmatch(value):
+        return False
+    if form == URL or form == ASSIGNED and PASSWORD_BEFORE.search(finding.before):
+        return True
+    mixed = any(map(str.isalpha, value)) and not value.isalpha()
+    return not re.search(r"\s", value) and len(set(value)) > 4 and (mixed and bool(DIGIT.search(value)) or len(value) >= 16 and not value.isdigit())
 
 
 def _kind(c: str) -> int:
@@ -72,17 +145,17 @@ class SecretForest:
     usual: float
 
     def features(self, findings: list[Finding]) -> np.ndarray:
-        """Length, transitions between kinds of characters, share of dictionary words, and
-        how often findings with this path, word before and word after were secrets."""
+        """Form, length, transitions between kinds of characters, share of dictionary words,
+        and how often findings with this path, word before and word after were secrets."""
         rows = []
         for f in findings:
             kinds = [_kind(c) for c in f.value]
             moves = Counter(zip(kinds, kinds[1:]))
             known = sum(len(w) for w in LETTERS.findall(f.value.lower()) if w in self.dictionary)
             rates = [self.rates.get(n, self.usual) for n in _neighbours(f)]
-            transitions = [moves[a, b] / (len(kinds) - 1) for a in range(4) for b in range(4)]
-            rows.append([len(f.value), len(set(f.value)), known / len(f.value), *rates, *transitions])
-        return np.array(rows, float).reshape(len(rows), 22)
+            transitions = [moves[a, b] / max(1, len(kinds) - 1) for a in range(4) for b in range(4)]
+            rows.append([f.form, len(f.value), len(set(f.value)), known / len(f.value), *rates, *transitions])
+        return np.array(rows, float).reshape(len(rows), 23)
 
     def scores(self, findings: list[Finding]) -> np.ndarray:
         """The mean share of secrets in the leaves that each finding falls into."""
@@ -147,21 +220,25 @@ def train_forest(findings: list[Finding], is_secret: np.ndarray, trees: int = 30
 
 
 def train_on_rules(docs: DataFrame, most: int = 3000, id_col: str = "doc_id", text_col: str = "text", path_col: str | None = None) -> SecretForest:
-    """A forest from at most ``most`` findings of the corpus, labelled by ``rule_label``.
+    """A forest from about ``most`` findings of each form, labelled by ``rule_label``.
 
-    A hash of document and place chooses them. With reviewed findings at hand, pass those
-    to ``train_forest`` instead.
+    A hash of a finding and its surroundings chooses them, for each form
+    apart, so that rare forms are not crowded out.
+    With reviewed findings at hand, pass those to ``train_forest`` instead.
     """
-    columns = ["start", "value", "before", "after", "path"]
+    columns = ["value", "before", "after", "path", "form"]
 
     def sample(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            rows = [(f.start, f.value, f.before, f.after, f.path) for text, path in zip(frame["text"], frame["path"]) for f in findings_in(text, path)]
+            rows = [(f.value, f.before, f.after, f.path, f.form) for text, path in zip(frame["text"], frame["path"]) for f in findings_in(text, path)]
             yield pd.DataFrame(rows, columns=columns)
 
-    found = _rows(docs, id_col, text_col, path_col).select("text", "path").mapInPandas(sample, "start long, value string, before string, after string, path string")
-    chosen = found.orderBy(F.xxhash64(*columns), *columns).limit(most).toPandas()
-    findings = [Finding(*row) for row in chosen[columns].itertuples(index=False)]
+    found = _rows(docs, id_col, text_col, path_col).select("text", "path").mapInPandas(sample, "value string, before string, after string, path string, form int")
+    found = found.withColumn("hash", F.xxhash64(*columns))
+    # each form is drawn in parts, so that no task sorts all findings of a common one
+    part = Window.partitionBy("form", F.pmod("hash", F.lit(SAMPLE_PARTS))).orderBy("hash", *columns)
+    chosen = found.withColumn("n", F.row_number().over(part)).where(F.col("n") <= -(-most // SAMPLE_PARTS)).toPandas().sort_values(["hash", *columns])
+    findings = [Finding(0, *row) for row in chosen[columns].itertuples(index=False)]
     return train_forest(findings, np.array([rule_label(f) for f in findings], bool))
 
 
