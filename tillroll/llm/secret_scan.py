@@ -222,8 +222,8 @@ def train_forest(findings: list[Finding], is_secret: np.ndarray, trees: int = 30
 def train_on_rules(docs: DataFrame, most: int = 3000, id_col: str = "doc_id", text_col: str = "text", path_col: str | None = None) -> SecretForest:
     """A forest from about ``most`` findings of each form, labelled by ``rule_label``.
 
-    A hash of a finding and its surroundings chooses them, for each form
-    apart, so that rare forms are not crowded out.
+    A hash of a finding and its surroundings chooses them. Repeated findings count once, so
+    that copies of a document do not fill the sample, and rare forms are not crowded out.
     With reviewed findings at hand, pass those to ``train_forest`` instead.
     """
     columns = ["value", "before", "after", "path", "form"]
@@ -234,7 +234,7 @@ def train_on_rules(docs: DataFrame, most: int = 3000, id_col: str = "doc_id", te
             yield pd.DataFrame(rows, columns=columns)
 
     found = _rows(docs, id_col, text_col, path_col).select("text", "path").mapInPandas(sample, "value string, before string, after string, path string, form int")
-    found = found.withColumn("hash", F.xxhash64(*columns))
+    found = found.dropDuplicates(columns).withColumn("hash", F.xxhash64(*columns))
     # each form is drawn in parts, so that no task sorts all findings of a common one
     part = Window.partitionBy("form", F.pmod("hash", F.lit(SAMPLE_PARTS))).orderBy("hash", *columns)
     chosen = found.withColumn("n", F.row_number().over(part)).where(F.col("n") <= -(-most // SAMPLE_PARTS)).toPandas().sort_values(["hash", *columns])
