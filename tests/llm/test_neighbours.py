@@ -49,3 +49,14 @@ def test_few_vectors_are_all_compared(spark):
     got = nearest(table, F.col("id").isin(0, 3, 8), id_col="id", vector_col="v").orderBy("query_id", "rank").collect()
     assert [(r.query_id, r.rank, r.vec_id) for r in got] == [(0, 1, 1), (0, 2, 2), (0, 3, 8), (8, 1, 0), (8, 2, 1), (8, 3, 2)]
     assert nearest(table.limit(0), F.lit(True), id_col="id", vector_col="v").count() == 0
+
+
+def test_queries_among_equal_vectors_find_the_smallest_ids(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 100)
+    x = np.random.default_rng(4).normal(size=(3000, 16))
+    x[1000:2000] = x[1000] * np.arange(1, 1001)[:, None]  # one direction in many lengths
+    table = spark.createDataFrame([(n, v.tolist()) for n, v in enumerate(x)], "vec_id long, embedding array<double>").repartition(6)
+    found = {}
+    for r in nearest(table, F.col("vec_id").between(1000, 1999) & (F.col("vec_id") % 3 == 0)).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    assert found == {q: [i for i in range(1000, 1006) if i != q][:5] for q in range(1002, 2000, 3)}

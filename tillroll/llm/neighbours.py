@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+from hashlib import blake2b
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.llm.storage import stored
+
 #: Vectors in a block of a curve, about.
 BLOCK_ROWS = 4_000
 #: Sampled keys per block, from which the blocks' bounds are chosen.
 SAMPLES_PER_BLOCK = 200
 #: Bits of a curve key for each projected dimension.
 BITS = 7
+#: Decimals of unit vectors by which directions are told apart.
+DECIMALS = 13
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -55,23 +61,21 @@ def curve_keys(unit: np.ndarray, curves: int, dimensions: int, seed: int) -> np.
 
 
 def _best(queries: pd.DataFrame, others: pd.DataFrame, k: int) -> pd.DataFrame:
-    """The k nearest of ``others`` for each query, by cosine in double precision."""
-    columns = ["query_id", "vec_id", "score"]
+    """The k nearest of ``others`` for each query direction, by cosine in double precision."""
+    columns = ["direction", "vec_id", "score"]
     if queries.empty or others.empty:
-        return pd.DataFrame({"query_id": np.zeros(0, np.int64), "vec_id": np.zeros(0, np.int64), "score": np.zeros(0)})
+        return pd.DataFrame({"direction": np.zeros(0, object), "vec_id": np.zeros(0, np.int64), "score": np.zeros(0)})
     others = others.sort_values("vec_id", kind="stable")
     a, b = (np.array(f["vector"].tolist(), np.float64) for f in (queries, others))
     a, b = (x / np.abs(x).max(1, keepdims=True) for x in (a, b))  # no overflow of squares
     lengths = [np.sqrt(np.einsum("ij,ij->i", x, x)) for x in (a, b)]
     ids, found = others["vec_id"].to_numpy(), []
-    for query_id, vector, length in zip(queries["vec_id"], a, lengths[0]):
+    for direction, vector, length in zip(queries["direction"], a, lengths[0]):
         rough = b @ vector / (length * lengths[1])
-        rough[ids == query_id] = -np.inf
         # rounding makes equal vectors tie, and a stable sort leaves ties by id
         near = np.argsort(-np.round(rough, 12), kind="stable")[:k]
-        near = near[rough[near] > -np.inf]
         exact = np.einsum("ij,j->i", b[near], vector) / (length * lengths[1][near])
-        found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[near], "score": exact}))
+        found.append(pd.DataFrame({"direction": [direction] * len(near), "vec_id": ids[near], "score": exact}))
     return pd.concat(found)[columns]
 
 
@@ -90,22 +94,42 @@ def nearest(
     vectors, and the best finds of all curves are merged. Structured vectors need only a
     small share; vectors that are nearly random need a large one (in 64 dimensions, 12
     curves with a fifth each find 97 % or more). A block that equal keys make too large
-    is split by id, and queries visit all of its parts.
+    is split by id, and queries with this key visit all of its parts.
+
+    Vectors of one direction have the same neighbours. Only the ``k + 1`` with the smallest
+    ids lie on the curves, since no others can be among the nearest of any vector, and all
+    queries of the direction share one search.
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast("array<double>").alias("vector"), F.coalesce(is_query, F.lit(False)).alias("is_query"))
     usable = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
     rows = rows.where(F.col("vector").isNotNull() & usable)
 
-    @F.pandas_udf("array<long>")
-    def keys_of(vector: pd.Series) -> pd.Series:
-        if vector.empty:
-            return pd.Series([], dtype=object)
+    def units(vector: pd.Series) -> np.ndarray:
         x = np.array(vector.tolist(), np.float64)
         x /= np.abs(x).max(1, keepdims=True)
-        return pd.Series(list(curve_keys(x / np.linalg.norm(x, axis=1, keepdims=True), curves, dimensions, seed)))
+        return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+    @F.pandas_udf("binary")
+    def direction_of(vector: pd.Series) -> pd.Series:
+        if vector.empty:
+            return pd.Series([], dtype=object)
+        # adding 0 turns -0 into 0
+        return pd.Series([blake2b(x.tobytes(), digest_size=16).digest() for x in np.round(units(vector), DECIMALS) + 0.0])
 
-    keyed = rows.withColumn("keys", keys_of("vector"))
-    blocks = 1 + rows.count() // BLOCK_ROWS
+    @F.pandas_udf("array<long>")
+    def keys_of(vector: pd.Series) -> pd.Series:
+        return pd.Series([], dtype=object) if vector.empty else pd.Series(list(curve_keys(units(vector), curves, dimensions, seed)))
+
+    directed = rows.withColumn("direction", direction_of("vector"))
+    asked = directed.where("is_query").select("direction", F.col("vec_id").alias("query_id")).distinct()
+    single = directed.groupBy("direction", "vec_id").agg(F.first("vector").alias("vector"))
+    smallest = single.withColumn("n", F.row_number().over(Window.partitionBy("direction").orderBy("vec_id"))).where(F.col("n") <= k + 1)
+    searched = asked.select("direction").distinct().withColumn("is_query", F.lit(True))
+    # one vector of each direction asks for all
+    smallest = stored(smallest.join(searched, "direction", "left").withColumn("is_query", F.col("is_query").isNotNull() & (F.col("n") == 1)))
+
+    keyed = smallest.withColumn("keys", keys_of("vector"))
+    blocks = 1 + smallest.count() // BLOCK_ROWS
     # bounds by a sample of rows, whose size follows the number of blocks; equal keys differ by id
     chance = min(1.0, SAMPLES_PER_BLOCK / BLOCK_ROWS if blocks > 1 else 0)
     chosen = keyed.where(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 20)) < chance * (1 << 20)).select("keys", F.xxhash64("vec_id", F.lit(seed)).alias("tie")).toPandas()
@@ -115,25 +139,32 @@ def nearest(
         bounds.append(np.array([order[len(order) * n // blocks] for n in range(1, blocks)] if order else [], np.int64).reshape(-1, 2))
     reach = int(np.ceil(blocks * share / 2))
 
-    @F.pandas_udf("array<int>")
+    @F.pandas_udf("array<array<int>>")
     def blocks_of(keys: pd.Series, tie: pd.Series) -> pd.Series:
-        found = np.zeros((len(keys), curves), np.int32)
+        """On each curve the own block, and the first and last with the same key."""
+        found = np.zeros((len(keys), curves, 3), np.int32)
         own = np.array(keys.tolist(), np.int64).reshape(-1, curves)
         for curve, cuts in enumerate(bounds):
             low, high = (np.searchsorted(cuts[:, 0], own[:, curve], side=side) for side in ("left", "right"))
+            found[:, curve, 1], found[:, curve, 2] = low, high
             for n in np.flatnonzero(low < high):  # several blocks begin with this key
                 low[n] += np.searchsorted(cuts[low[n] : high[n], 1], tie[n], side="right")
-            found[:, curve] = low
-        return pd.Series(list(found))
+            found[:, curve, 0] = low
+        return pd.Series(found.tolist(), dtype=object)
 
-    placed = keyed.select("vec_id", "vector", "is_query", F.posexplode(blocks_of("keys", F.xxhash64("vec_id", F.lit(seed)))).alias("curve", "block"))
-    around = F.sequence(F.greatest(F.col("block") - reach, F.lit(0)), F.least(F.col("block") + reach, F.lit(blocks - 1)))
-    visits = placed.where("is_query").select("vec_id", "vector", "curve", F.explode(around).alias("block"))
+    placed = keyed.select("vec_id", "vector", "direction", "is_query", F.posexplode(blocks_of("keys", F.xxhash64("vec_id", F.lit(seed)))).alias("curve", "at"))
+    around = F.sequence(F.greatest(F.col("at")[1] - reach, F.lit(0)), F.least(F.col("at")[2] + reach, F.lit(blocks - 1)))
+    visits = placed.where("is_query").select("direction", "vector", "curve", F.explode(around).alias("block"))
     found = (
         visits.groupBy("curve", "block")
-        .cogroup(placed.select("vec_id", "vector", "curve", "block").groupBy("curve", "block"))
-        .applyInPandas(lambda queries, others: _best(queries, others, k), "query_id long, vec_id long, score double")
+        .cogroup(placed.select("vec_id", "vector", "curve", F.col("at")[0].alias("block")).groupBy("curve", "block"))
+        .applyInPandas(lambda queries, others: _best(queries, others, k + 1), "direction binary, vec_id long, score double")
     )
-    merged = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return merged.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    merged = found.groupBy("direction", "vec_id").agg(F.max("score").alias("score"))
+    # rounded like the scores in a block, so that equal vectors tie
+    order = Window.partitionBy("direction").orderBy(F.desc(F.round("score", 12)), "vec_id")
+    best = merged.withColumn("n", F.row_number().over(order)).where(F.col("n") <= k + 1)
+    lists = best.groupBy("direction").agg(F.array_sort(F.collect_list(F.struct("n", "vec_id", "score"))).alias("near"))
+    others = F.slice(F.filter("near", lambda x: x["vec_id"] != F.col("query_id")), 1, k)
+    ranked = asked.join(lists, "direction").select("query_id", F.posexplode(others).alias("place", "x"))
+    return ranked.select("query_id", (F.col("place") + 1).alias("rank"), "x.vec_id", "x.score")
