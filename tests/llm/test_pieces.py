@@ -18,7 +18,7 @@ TEXTS = [
 
 def test_without_dropout_ids_are_those_of_sentencepiece():
     texts = TEXTS + [" ".join(random.Random(n).choices(" ".join(TEXTS).split(" "), k=40)) for n in range(40)]
-    ids, counts = piece_model(FILE).encode(pa.array(texts), np.zeros(len(texts), np.uint64), 0, 0, 4)
+    ids, counts = piece_model(FILE).encode(pa.array(texts), np.zeros(len(texts), np.uint64), 0, 0)
     want = sentencepiece.SentencePieceProcessor(model_file=FILE).encode(texts)
     assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == want
 
@@ -43,6 +43,17 @@ def test_dropout_varies_and_decodes_to_the_same_texts(spark):
         runs.append({r.doc_id: bytes(r.ids) for r in encoded.collect()})
     assert runs[0] == runs[1] != runs[2]
     repeated = np.frombuffer(runs[0][8], "<u4")
-    plain, _ = piece_model(FILE).encode(pa.array([TEXTS[8]]), np.zeros(1, np.uint64), 0, 0, 1)
+    plain, _ = piece_model(FILE).encode(pa.array([TEXTS[8]]), np.zeros(1, np.uint64), 0, 0)
     assert len(repeated) > len(plain)
     assert encode_pieces(docs.limit(0), FILE).count() == 0
+
+
+def test_each_occurrence_skips_its_own_merges(monkeypatch):
+    model, texts = piece_model(FILE), pa.array(["internationalisation"] * 2000 + [" ".join(TEXTS)])
+    keys = np.arange(len(texts), dtype=np.uint64) << np.uint64(20)
+    ids, counts = model.encode(texts, keys, 0.1, 0)
+    found = [tuple(part) for part in np.split(ids, np.cumsum(counts)[:-1])][:2000]
+    assert len(set(found)) > 16
+    monkeypatch.setattr("tillroll.llm.pieces.LONG_WORD", 0)  # merges every occurrence by itself
+    alone, alone_counts = model.encode(texts, keys, 0.1, 0)
+    assert ids.tolist() == alone.tolist() and counts.tolist() == alone_counts.tolist()

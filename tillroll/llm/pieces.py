@@ -29,6 +29,14 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def _merge_codes(place: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    return _mixed((place.astype(np.uint64) << np.uint64(32)) + ranks.astype(np.uint64))
+
+
+def _skipped(codes: np.ndarray, key: np.ndarray, dropout: float) -> np.ndarray:
+    return _mixed(key + codes) < np.uint64(min(dropout * 2.0**64, 2.0**64 - 2048))
+
+
 class PieceModel:
     """The pieces of a SentencePiece BPE model with byte fallback."""
 
@@ -73,15 +81,17 @@ class PieceModel:
         known = (self.pairs[at] == pair) & (left < self.size) & (right < self.size)
         ranks = np.where(known, self.ranks[at], _NEVER)
         if dropout:
-            draw = _mixed(key + _mixed((place.astype(np.uint64) << np.uint64(32)) + ranks.astype(np.uint64)))
-            ranks[draw < np.uint64(min(dropout * 2.0**64, 2.0**64 - 2048))] = _NEVER
+            ranks[_skipped(_merge_codes(place, ranks), key, dropout)] = _NEVER
         return ranks
 
-    def merge(self, ids: np.ndarray, lengths: np.ndarray, keys: np.ndarray, dropout: float) -> tuple[np.ndarray, np.ndarray]:
+    def merge(
+        self, ids: np.ndarray, lengths: np.ndarray, keys: np.ndarray, dropout: float, made: list[tuple[np.ndarray, np.ndarray]] | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Merges the characters of many words; returns their piece ids and numbers of pieces.
 
         In each round every word makes its best merge, the leftmost of equals, until none
-        is left. So each word goes through its merges in the order of an agenda.
+        is left. So each word goes through its merges in the order of an agenda. ``made``
+        receives the words and codes of all merges.
         """
         word = np.repeat(np.arange(len(lengths)), lengths)
         place = np.arange(len(ids)) - starts_of(lengths)[word]
@@ -103,6 +113,8 @@ class PieceModel:
                     break
             at = np.flatnonzero(ranks == np.repeat(best, sizes))
             at = at[np.concatenate([[True], word[at[1:]] != word[at[:-1]]])]
+            if made is not None:
+                made.append((word[at], _merge_codes(place[at], best)))
             ids[at] = self.merged[best]
             stay = np.ones(len(ids), bool)
             stay[at + 1] = False
@@ -141,7 +153,7 @@ class PieceModel:
                         heapq.heappush(agenda, (new, a, b, int(ids[a]), int(ids[b])))
         return ids[ids >= 0]
 
-    def encode(self, texts: pa.Array, text_keys: np.ndarray, dropout: float, seed: int, variants: int) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array, text_keys: np.ndarray, dropout: float, seed: int) -> tuple[np.ndarray, np.ndarray]:
         """All piece ids in order, and the number of ids of each text."""
         # words begin at the first space after another character; the text gets one in front
         mark = next(c for c in map(chr, range(0x110000)) if c != " " and not pc.any(pc.match_substring(texts, c)).as_py())
@@ -149,32 +161,52 @@ class PieceModel:
         counts = np.where(pc.utf8_length(texts).to_numpy() > 0, pc.list_value_length(words).to_numpy(), 0)
         coded = words.filter(pa.array(counts > 0)).flatten().dictionary_encode()
         index, distinct = coded.indices.to_numpy().astype(np.int64), [" " + w for w in coded.dictionary.to_pylist()]
-        if not dropout:
-            variants = 1
-        # each occurrence draws one of a few segmentations of its word
-        at = np.arange(len(index)) - np.repeat(starts_of(counts)[:-1], counts)
-        draw = _mixed(np.repeat(text_keys, counts) + np.uint64(seed) + _mixed(at.astype(np.uint64)))
-        code = index * variants + (draw % np.uint64(variants)).astype(np.int64)
-        used = np.zeros(len(distinct) * variants, bool)
-        used[code] = True
-        wanted = np.flatnonzero(used)
-        renumbered = np.cumsum(used) - 1
         characters = self.char_ids[np.frombuffer("".join(distinct).encode("utf-32-le"), "<u4")]
         lengths = np.fromiter(map(len, distinct), np.int64, len(distinct))
-        keys = _mixed((wanted % variants).astype(np.uint64) + np.uint64(seed) * np.uint64(variants + 1))
-        source, starts = wanted // variants, starts_of(lengths)
-        short = np.flatnonzero(lengths[source] <= LONG_WORD)
-        ids, sizes = self.merge(take_lists(characters, starts[source[short]], lengths[source[short]]), lengths[source[short]], keys[short], dropout)
+        starts = starts_of(lengths)
+
+        # each distinct word without skipped merges; long words hardly ever stay so
+        source, made = np.flatnonzero((lengths <= LONG_WORD) | (not dropout)), []
+        ids, sizes = self._segment(characters, starts[source], lengths[source], np.zeros(len(source), np.uint64), 0, made)
+        code = np.full(len(distinct), -1)
+        code[source] = np.arange(len(source))
+        code = code[index]
+        if dropout:
+            # an occurrence that skips none of these merges has the same pieces, others are merged anew
+            at = np.arange(len(index)) - np.repeat(starts_of(counts)[:-1], counts)
+            keys = _mixed(np.repeat(text_keys, counts) + np.uint64(seed) + _mixed(at.astype(np.uint64)))
+            word, merges = map(np.concatenate, zip((np.zeros(0, np.int64), np.zeros(0, np.uint64)), *made))
+            merges, n_merges = merges[np.argsort(word, kind="stable")], np.bincount(word, minlength=len(source))
+            known = np.flatnonzero(code >= 0)
+            n = n_merges[code[known]]
+            occurrence = np.repeat(known, n)
+            skips = _skipped(take_lists(merges, starts_of(n_merges)[code[known]], n), keys[occurrence], dropout)
+            code[occurrence[skips]] = -1
+            anew = np.flatnonzero(code < 0)
+            more, more_sizes = self._segment(characters, starts[index[anew]], lengths[index[anew]], keys[anew], dropout)
+            code[anew] = len(sizes) + np.arange(len(anew))
+            ids, sizes = np.concatenate([ids, more]), np.concatenate([sizes, more_sizes])
+        length = sizes[code]
+        return take_lists(ids, starts_of(sizes)[code], length), np.diff(starts_of(length)[starts_of(counts)])
+
+    def _segment(
+        self, characters: np.ndarray, starts: np.ndarray, lengths: np.ndarray, keys: np.ndarray, dropout: float,
+        made: list[tuple[np.ndarray, np.ndarray]] | None = None,
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Piece ids and numbers of pieces of words; ``made`` receives the merges of those that are not long."""
+        short, long = np.flatnonzero(lengths <= LONG_WORD), np.flatnonzero(lengths > LONG_WORD)
+        ids, sizes = self.merge(take_lists(characters, starts[short], lengths[short]), lengths[short], keys[short], dropout, made)
         order, parts, all_sizes = [short], [ids], [sizes]
-        for n in np.flatnonzero(lengths[source] > LONG_WORD):
-            one = self.merge_long(characters[starts[source[n]] : starts[source[n] + 1]], keys[n], dropout)
+        for n in long:
+            one = self.merge_long(characters[starts[n] : starts[n] + lengths[n]], keys[n], dropout)
             order.append([n]), parts.append(one), all_sizes.append([len(one)])
         order, ids, sizes = map(np.concatenate, (order, parts, all_sizes))
         ids, sizes = self._with_bytes(ids, sizes)
-        first, length = np.zeros(len(wanted), np.int64), np.zeros(len(wanted), np.int64)
+        if not len(long):
+            return ids, sizes
+        first, length = np.zeros(len(order), np.int64), np.zeros(len(order), np.int64)
         first[order], length[order] = starts_of(sizes)[:-1], sizes
-        code = renumbered[code]
-        return take_lists(ids, first[code], length[code]), np.diff(starts_of(length[code])[starts_of(counts)])
+        return take_lists(ids, first, length), length
 
     def _with_bytes(self, ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Characters without a piece become the pieces of their UTF-8 bytes."""
@@ -209,16 +241,15 @@ def piece_model(path: str) -> PieceModel:
 
 
 def encode_pieces(
-    docs: DataFrame, model: str, dropout: float = 0.1, seed: int = 0, variants: int = 16, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, model: str, dropout: float = 0.1, seed: int = 0, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """``doc_id, ids binary``: each text's piece ids, little-endian unsigned 32-bit integers.
 
     Like SentencePiece's own encoding of a BPE model, but each candidate merge is skipped
     with probability ``dropout``, so that a model trained on the result sees a word in
     several segmentations. What is skipped follows from a hash of the seed, the document's
-    id, the place and the piece: a task that runs again gives the same ids, and another
-    ``seed`` gives others. A word has up to ``variants`` segmentations. With ``dropout`` 0
-    the ids are SentencePiece's, save that a text's own character U+2581 is kept apart from
+    id, the place and the piece, for each occurrence of a word apart: a task that runs again
+    gives the same ids, and another ``seed`` gives others. With ``dropout`` 0 the ids are SentencePiece's, save that a text's own character U+2581 is kept apart from
     spaces.
 
     Null and empty texts have no ids. Null ids and repeated rows are passed on. ``model``
@@ -229,7 +260,7 @@ def encode_pieces(
         pieces = piece_model(model)
         for batch in slices(batches, size=SLICE_BYTES):
             keys = batch.column(2).to_numpy().view(np.uint64)
-            ids, counts = pieces.encode(batch.column(1), keys, dropout, seed, variants)
+            ids, counts = pieces.encode(batch.column(1), keys, dropout, seed)
             yield pa.RecordBatch.from_arrays([batch.column(0), _binary(ids.astype("<u4"), counts * 4)], ["doc_id", "ids"])
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.xxhash64(id_col).alias("key"))
