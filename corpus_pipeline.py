@@ -17,6 +17,7 @@ from tillroll.llm.packing import pack_documents
 from tillroll.llm.queries import PACKING_TOKENIZER, SIMHASH, table, tokenizer_file
 from tillroll.llm.secret_scan import mask_secrets, train_on_rules
 from tillroll.llm.simhash import near_duplicates
+from tillroll.llm.storage import stored_table
 from tillroll.llm.toxicity import score_toxicity, train_toxicity
 from tillroll.session import work_dir
 
@@ -27,19 +28,28 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return score_toxicity(docs, model).where("toxicity < 0.5").select(docs.columns)
 
 
-def _without(docs: DataFrame, gone: DataFrame) -> DataFrame:
-    """The documents whose id is not in ``gone``. Those without an id stay."""
-    return docs.join(gone.select("doc_id").where("doc_id is not null").distinct(), "doc_id", "left_anti").select(docs.columns)
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents, stored with a number of its own for each row, since ids can repeat or be missing."""
+    return stored_table(docs.withColumn("row_number", F.monotonically_increasing_id()))
+
+
+def _without(rows: DataFrame, gone: DataFrame) -> DataFrame:
+    """The numbered documents whose row is not in ``gone``, without the number."""
+    return rows.join(gone.select("doc_id.row_number"), "row_number", "left_anti").drop("row_number")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of equal texts. Documents without an id stay."""
-    return _without(docs, exact_duplicates(docs).where("not kept"))
+    """One document of each group of equal texts, whether or not ids repeat or are missing."""
+    rows = _numbered(docs)
+    keyed = rows.select(F.struct("doc_id", "row_number").alias("doc_id"), "text")
+    return _without(rows, exact_duplicates(keyed).where("not kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates. Those without an id stay."""
-    return _without(docs, near_duplicates(docs, **SIMHASH).where("doc_id != component_id"))
+    """The document with the smallest id of each group of near duplicates; one without an id only if none has any."""
+    rows = _numbered(docs)
+    keyed = rows.select(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_number").alias("doc_id"), "text")
+    return _without(rows, near_duplicates(keyed, **SIMHASH).where("doc_id != component_id"))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

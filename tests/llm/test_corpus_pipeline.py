@@ -2,7 +2,7 @@
 
 import random
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, drop_exact_copies, drop_near_copies, run
 
 WORDS = [f"word{n}" for n in range(300)]
 
@@ -34,3 +34,13 @@ def test_each_stage_keeps_clean_documents(spark, tmp_dir):
     text = {r.doc_id: r for r in left.collect()}[70]
     assert value not in text.text and "[secret]" in text.text and text.n_chars == len(text.text)
     assert {r.doc_id for r in run(spark, tmp_dir).collect()} == ids["secrets"]
+
+
+def test_copies_go_by_row_where_ids_repeat_or_are_missing(spark, tmp_dir):
+    draw = random.Random(3)
+    a, b, c, d = (" ".join(draw.choices(WORDS, k=150)) for _ in range(4))
+    docs = spark.createDataFrame([(1, a), (2, a), (2, b), (3, c), (3, c), (None, d), (None, d)], "doc_id long, text string")
+    want = [(1, a), (2, b), (3, c), (None, d)]
+    assert sorted(map(tuple, drop_exact_copies(spark, docs, tmp_dir).collect()), key=str) == sorted(want, key=str)
+    near = spark.createDataFrame([(1, a), (2, a + " more"), (2, b), (3, c), (3, c), (None, d), (None, d)], "doc_id long, text string")
+    assert sorted(map(tuple, drop_near_copies(spark, near, tmp_dir).collect()), key=str) == sorted(want, key=str)

@@ -43,23 +43,23 @@ def exact_duplicates(
         F.sha2(content, 256).alias("text_sha256"),
         F.char_length(F.coalesce(F.col(text_col), F.lit(""))).alias("length"),
     )
-    # max() over this struct prefers long texts, then null ids, then small ids
-    rank = F.struct("length", F.col("doc_id").isNull().alias("no_id"), (-F.col("doc_id")).alias("minus_id"))
+    # min() over this struct prefers long texts, then null ids, then small ids
+    rank = F.struct((-F.col("length")).alias("minus_length"), "doc_id")
     salted = (
         rows.withColumn("salt", F.pmod(F.xxhash64("doc_id", "length"), F.lit(salts)))
         .groupBy("text_sha256", "salt", "content")
-        .agg(F.max(rank).alias("best"), F.count("*").alias("size"))
+        .agg(F.min(rank).alias("best"), F.count("*").alias("size"))
     )
     contents = salted.groupBy("text_sha256", "content").agg(
-        F.max("best").alias("best"), F.sum("size").alias("size")
+        F.min("best").alias("best"), F.sum("size").alias("size")
     )
     groups = (
         contents.groupBy("text_sha256")
-        .agg(F.max("best").alias("best"), F.sum("size").alias("size"), F.count("*").alias("contents"))
+        .agg(F.min("best").alias("best"), F.sum("size").alias("size"), F.count("*").alias("contents"))
         .where("size > 1")
         .select(
             "text_sha256",
-            (-F.col("best.minus_id")).alias("group_keep"),
+            F.col("best.doc_id").alias("group_keep"),
             F.when(F.col("contents") == 1, F.col("size"))
             .otherwise(F.raise_error(F.lit("two different texts have one SHA-256 digest")).cast("bigint"))
             .alias("size"),
