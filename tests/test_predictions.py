@@ -2,6 +2,7 @@
 
 import os
 from collections import Counter, defaultdict
+from itertools import permutations
 
 import pandas as pd
 from conftest import data_root
@@ -64,3 +65,25 @@ def test_recommendations_do_not_depend_on_the_join(spark, monkeypatch):
     broadcast = sorted(recommend_products(baskets, CUTOFF).collect())
     monkeypatch.setattr("tillroll.operators.predictions.BROADCAST_MAX_ROWS", 0)
     assert broadcast and sorted(recommend_products(baskets, CUTOFF).collect()) == broadcast
+
+
+def test_recommendations_have_the_best_scores_of_all_products(spark):
+    baskets = Tables(spark, os.path.join(data_root(), "sf0.001")).baskets
+    total, sold, together, own = 0, Counter(), defaultdict(Counter), defaultdict(set)
+    for row in baskets.where(f"date < {CUTOFF}").collect():
+        products = {i["product_id"] for i in row["items"] or [] if i and i["product_id"] is not None}
+        total += 1
+        sold.update(products)
+        for a, b in permutations(products, 2):
+            together[a][b] += 1
+        if row["customer_id"] is not None and products:
+            own[row["customer_id"]] |= products
+    want = set()
+    for customer, products in own.items():
+        score = {p: n / total for p, n in sold.items()}
+        for a in products:
+            for b, n in together[a].items():
+                score[b] = max(score[b], (n + 100 * sold[b] / total) / (sold[a] + 100))
+        best = sorted(score.keys() - products, key=lambda p: (-score[p], p))[:5]
+        want |= {(customer, rank, p) for rank, p in enumerate(best, 1)}
+    assert set(map(tuple, recommend_products(baskets, CUTOFF).collect())) == want

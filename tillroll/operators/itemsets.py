@@ -71,6 +71,13 @@ def frequent_pairs(baskets: DataFrame, min_share: float = PAIR_MIN_SHARE) -> Dat
     )
 
 
+def product_pairs(baskets: DataFrame) -> DataFrame:
+    """All unordered product pairs bought together, as ``frequent_pairs`` gives the frequent ones."""
+    firsts = basket_sets(baskets).select(F.posexplode("items").alias("pos", "product_a"), "items")
+    pairs = firsts.select("product_a", F.explode(F.slice("items", F.col("pos") + 2, F.size("items"))).alias("product_b"))
+    return pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("baskets"))
+
+
 def frequent_itemsets(baskets: DataFrame, min_share: float = ITEMSET_MIN_SHARE, partitions: int | None = None) -> DataFrame:
     """Every non-empty product set contained in at least ``max(2, ceil(share x n))``
     basket records: ``items`` (sorted), ``size`` and ``baskets`` (support)."""

@@ -6,15 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.times import filing_day
-from tillroll.operators.itemsets import basket_sets, frequent_pairs
+from tillroll.operators.itemsets import basket_sets, product_pairs
 from tillroll.operators.joins import BROADCAST_MAX_ROWS, join_dimension
 
 #: Customers with more baskets in half of the past (such as a guest account) do not shape the model.
 USUAL_BASKETS = 50
 #: Baskets that a product's own share of all baskets counts for, beside those it was seen in.
 PRIOR_BASKETS = 100
-#: Products per bought product that are considered for what customers buy with it.
-PARTNERS = 20
 
 
 def return_probabilities(baskets: DataFrame, cutoff: int = 20220601, horizon_days: int = 30) -> DataFrame:
@@ -65,17 +63,21 @@ def recommend_products(baskets: DataFrame, cutoff: int = 20220601, k: int = 5) -
     share = (F.col("baskets") / total).alias("score")
     general = join_dimension(places.select("customer_id", F.explode(missing).alias("place")), popular, "place").select("customer_id", "product_id", share)
 
-    pairs = frequent_pairs(past)
+    pairs = product_pairs(past)
     both = pairs.union(pairs.select("product_b", "product_a", "baskets")).toDF("product_id", "other", "together")
     counts = sold.select(F.col("product_id").alias("other"), F.col("baskets").alias("other_baskets"))
     drawn = (F.col("together") + PRIOR_BASKETS * F.col("other_baskets") / total) / (F.col("baskets") + PRIOR_BASKETS)
-    partners = both.join(sold, "product_id").join(counts, "other").select("product_id", "other", drawn.alias("score"))
-    closest = Window.partitionBy("product_id").orderBy(F.desc("score"), "other")
-    partners = partners.withColumn("n", F.row_number().over(closest)).where(F.col("n") <= PARTNERS).drop("n")
+    # each product's partners, best first
+    scores = both.join(sold, "product_id").join(counts, "other").select("product_id", (-drawn).alias("minus_score"), "other")
+    partners = scores.groupBy("product_id").agg(F.array_sort(F.collect_list(F.struct("minus_score", "other"))).alias("partners"))
+    # a customer's own products can fill as many places of a list, and k others already have the least general score
+    least = general.groupBy("customer_id").agg(F.min("score").alias("least"))
+    reach = places.select("customer_id", (F.size("own") + k).alias("reach")).join(least, "customer_id")
     # popular products are in many baskets, so their rows must not meet in one task
-    with_partners = join_dimension(bought, partners, "product_id", "inner", size_source=sold, max_broadcast_rows=BROADCAST_MAX_ROWS // PARTNERS)
-    related = with_partners.groupBy("customer_id", F.col("other").alias("product_id")).agg(F.max("score").alias("score"))
-    related = related.join(bought, ["customer_id", "product_id"], "left_anti")
+    with_partners = join_dimension(bought.join(reach, "customer_id"), partners, "product_id", "inner", size_source=pairs, max_broadcast_rows=BROADCAST_MAX_ROWS // 2)
+    near = with_partners.select("customer_id", "least", F.explode(F.slice("partners", 1, F.col("reach"))).alias("x"))
+    related = near.where(-F.col("x.minus_score") >= F.col("least")).groupBy("customer_id", F.col("x.other").alias("product_id"))
+    related = related.agg(F.max(-F.col("x.minus_score")).alias("score")).join(bought, ["customer_id", "product_id"], "left_anti")
 
     scored = general.union(related).groupBy("customer_id", "product_id").agg(F.max("score").alias("score"))
     best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
