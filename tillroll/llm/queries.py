@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.exact_dedup import exact_duplicates
+from tillroll.llm.jaccard import similar_documents
+from tillroll.llm.negatives import hard_negatives
 from tillroll.llm.neighbours import nearest
 from tillroll.llm.packing import pack_documents
 from tillroll.llm.pieces import decode_pieces, encode_pieces
@@ -17,6 +19,7 @@ from tillroll.llm.simhash import near_duplicates
 from tillroll.llm.substring_dedup import remove_repeats
 from tillroll.llm.toxicity import score_toxicity, train_toxicity
 from tillroll.llm.urls import judge_urls
+from tillroll.llm.whitening import whiten
 
 #: Words per shingle and largest number of differing bits of near duplicates.
 SIMHASH = {"words": 4, "max_bits": 4}
@@ -114,3 +117,31 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Every possible secret in the documents, and which are no false alarms."""
     docs = table(spark, folder, "documents")
     return find_secrets(docs, train_on_rules(docs, path_col="source"), path_col="source")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """All vectors on their 8 main components, each with variance 1 and no correlation.
+
+    ``deviation`` is null in the rare case that no 64-bit integer can hold it.
+    """
+    white = whiten(table(spark, folder, "embeddings"), components=8, scale=1024)
+    return white.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least four fifths of their 5-word shingles."""
+    return similar_documents(table(spark, folder, "documents"), words=5, percent=80)
+
+
+def hard_negative_triples(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows that score nearly as high as an anchor's positives but have another label.
+
+    A seventh of the rows gets a wrong label first, as in data labelled by hand. Vectors are
+    compared by whole numbers, 256 to the unit.
+    """
+    vectors = table(spark, folder, "embeddings").select(
+        "vec_id",
+        F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")).alias("label"),
+        F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"),
+    )
+    return hard_negatives(vectors, F.col("vec_id") % 50 == 0, positives=5, negatives=3, percent=(50, 95))
