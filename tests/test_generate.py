@@ -1,8 +1,11 @@
 """Synthetic data: repeatable, independent of partitioning, keys resolve, plausible
 distributions."""
 
+import contextlib
+import io
 import statistics
 
+import pytest
 from pyspark.sql import functions as F
 
 from tillroll.operators import generate
@@ -50,15 +53,27 @@ def test_baskets_resolve_and_respect_bounds(spark):
     assert baskets.exceptAll(again.repartition(7)).count() == 0
 
 
-def test_baskets_are_generated_without_shuffles(spark):
-    import contextlib
-    import io
-
+def test_baskets_are_generated_without_shuffles_and_python(spark):
     sizes = jobs.DatasetSizes(customers=50, products=80, baskets=100)
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
-        jobs.generate_dataset(spark, sizes)[2].explain()
-    assert "Exchange" not in out.getvalue()
+        jobs.generate_dataset(spark, sizes)[2].explain("formatted")
+    baskets, ids = out.getvalue().split("===== Subqueries =====")
+    assert "Exchange" not in baskets and "EvalPython" not in baskets
+    assert "EvalPython" in ids  # names are hashed once for each customer and product
+
+
+def test_joined_ids_give_the_same_baskets(spark, monkeypatch):
+    sizes = jobs.DatasetSizes(customers=50, products=80, baskets=500)
+    listed = jobs.generate_dataset(spark, sizes, seed=5)[2].collect()
+    monkeypatch.setattr(generate, "MAX_LISTED_IDS", 10)
+    joined = jobs.generate_dataset(spark, sizes, seed=5)[2].collect()
+    assert sorted(listed, key=lambda r: r.order_number) == sorted(joined, key=lambda r: r.order_number)
+
+
+def test_more_baskets_than_order_numbers_are_refused(spark):
+    with pytest.raises(ValueError, match="order numbers"):
+        generate.generate_baskets(spark, 1, 1, 10**12 + 1)
 
 
 def test_order_numbers_carry_a_valid_check_digit(spark):

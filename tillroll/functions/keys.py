@@ -48,19 +48,6 @@ def name_key(name, length: int = 12) -> Column:
     return keyed(F.col(name) if isinstance(name, str) else name)
 
 
-def name_keys(names, length: int = 12) -> Column:
-    """:func:`name_key` applied to every element of an array of names."""
-    if not 1 <= length <= MAX_KEY_BYTES:
-        raise ValueError("length must be between 1 and 64 bytes")
-    one = _keyed_hex_function(length)
-
-    @F.pandas_udf(T.ArrayType(T.StringType()))
-    def keyed(arrays: pd.Series) -> pd.Series:
-        return arrays.map(lambda a: None if a is None else [one(x) for x in a])
-
-    return keyed(F.col(names) if isinstance(names, str) else names)
-
-
 def content_digest(*columns) -> Column:
     """SHA-256 of a row's full content, for deduplication state kept by key.
 

@@ -3,17 +3,16 @@
 Every table starts from ``spark.range``; every random draw is a uniform derived from
 a 64-bit hash of ``(seed, purpose, row id)``, so the output depends only on the seed
 and the sizes - not on partitioning, task order or retries - and any row can be
-recomputed on its own. Keys are never collected on the driver: a drawn row index
-maps to its id through the generating expressions themselves.
+recomputed on its own. A drawn row index maps to its id through the generated customer
+and product tables, whose names are hashed once per row and not once per purchase.
 
 * customers: unique names built from word lists, a name-derived id and a city;
 * products: word-built names with a model code (names and ids may repeat) and a
   Gamma(6, 5) cost, drawn as ``-5 x (ln u1 + ... + ln u6)``;
 * baskets: a customer and 1..n lines of (product, quantity) per basket, drawn with
   replacement, a purchase moment in a date range and a unique 13-digit EAN order
-  number; filed on the purchase day. Ids are computed from the drawn indexes with
-  the same expressions that build the customer and product tables, so baskets are
-  generated without joins or shuffles;
+  number; filed on the purchase day. Ids of short tables are looked up in a list that
+  every task holds, so that baskets are built in place; those of long tables are joined;
 * purchases: the same line draws as flat rows with a ``yyyy-MM-dd`` day.
 """
 
@@ -24,7 +23,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.keys import name_key, name_keys
+from tillroll.functions.keys import name_key
 
 # Given names, family names and cities used for synthetic customers (invented).
 GIVEN_NAMES = [
@@ -55,6 +54,10 @@ NOUNS = [
 ]
 
 _TWO_52 = float(2**52)
+#: EAN-13 order numbers: twelve digits and a check digit.
+MAX_BASKETS = 10**12
+#: Ids of a table with at most so many rows are handed to every task as one list (about 5 MB).
+MAX_LISTED_IDS = 100_000
 
 
 def uniform(seed: int, purpose: str, *ids) -> Column:
@@ -162,10 +165,13 @@ def generate_baskets(
 ) -> DataFrame:
     """``n_baskets`` nested basket records, filed on their purchase day.
 
-    Customer and product ids are functions of the drawn indexes (the same
-    expressions that generate those tables), so no join and no regrouping is needed:
-    every basket is built in place from its row of ``spark.range``, a map-only job.
+    Every draw is a function of the basket's number, so a basket is built in place from its
+    row of ``spark.range``. Only ids of tables beyond ``MAX_LISTED_IDS`` rows need a join:
+    one shuffle of the baskets for customers, and one of the lines and back for products.
+    More baskets than there are order numbers are an error.
     """
+    if n_baskets > MAX_BASKETS:
+        raise ValueError(f"order numbers suffice for {MAX_BASKETS} baskets")
     days = (date_max - date_min).days + 1
     b = F.col("id")
     n_lines = (F.floor(uniform(seed, "lines", b) * (lines_max - lines_min + 1)) + lines_min).cast("int")
@@ -184,33 +190,44 @@ def generate_baskets(
             F.floor(uniform(seed, "product", b, k) * n_products).cast("long").alias("product_index"),
         ),
     )
-    customer = F.floor(uniform(seed, "customer", b) * n_customers).cast("long")
-    base = spark.range(int(n_baskets)).select(
+    drawn = spark.range(int(n_baskets)).select(
         F.date_format(day, "yyyyMMdd").cast("int").alias("date"),
-        customer_name(customer, seed).alias("__customer_name"),
+        F.floor(uniform(seed, "customer", b) * n_customers).cast("long").alias("customer_index"),
         moment.alias("datetime"),
         ean13(F.lpad(b.cast("string"), 12, "0")).alias("order_number"),
-        draws.alias("__draws"),
+        draws.alias("draws"),
     )
-    named = base.withColumn(
-        "__names", F.transform("__draws", lambda x: product_name(x["product_index"], seed))
-    ).select(
-        "date",
-        name_key("__customer_name").alias("customer_id"),
-        "datetime",
-        "order_number",
-        "__draws",
-        name_keys("__names").alias("__ids"),
-    )
-    return named.select(
-        "date",
-        "customer_id",
-        "datetime",
-        "order_number",
-        F.zip_with(
-            "__draws", "__ids", lambda x, pid: F.struct(x["amount"].alias("amount"), pid.alias("product_id"))
-        ).alias("items"),
+    customers = generate_customers(spark, n_customers, seed).select("customer_index", "customer_id")
+    products = generate_products(spark, n_products, seed).select("product_index", "product_id")
+    named = _with_customer_ids(drawn, customers, n_customers <= MAX_LISTED_IDS)
+    return _with_product_ids(named, products, n_products <= MAX_LISTED_IDS).select("date", "customer_id", "datetime", "order_number", "items")
+
+
+def _listed_ids(table: DataFrame) -> Column:
+    """The ids of a table with the columns ``index, id``, in order of its indexes from 0, as one value."""
+    index, key = table.columns
+    return table.agg(F.array_sort(F.collect_list(F.struct(index, key)))[key]).scalar()
+
+
+def _with_customer_ids(drawn: DataFrame, customers: DataFrame, listed: bool) -> DataFrame:
+    if listed:
+        return drawn.withColumn("customer_id", _listed_ids(customers)[F.col("customer_index").cast("int")])
+    return drawn.join(customers, "customer_index")
+
+
+def _with_product_ids(drawn: DataFrame, products: DataFrame, listed: bool) -> DataFrame:
+    """The baskets with ``items`` in place of ``draws``."""
+    if listed:
+        id_of = lambda x: F.col("ids")[x["product_index"].cast("int")].alias("product_id")
+        item = lambda x: F.struct(x["amount"].alias("amount"), id_of(x))
+        return drawn.withColumn("ids", _listed_ids(products)).withColumn("items", F.transform("draws", item))
+    head = [c for c in drawn.columns if c != "draws"]
+    lines = drawn.select("order_number", F.posexplode("draws").alias("place", "x")).select("order_number", "place", "x.*")
+    items = lines.join(products, "product_index").groupBy("order_number").agg(
+        F.array_sort(F.collect_list(F.struct("place", "amount", "product_id"))).alias("x")
     )
+    whole = F.transform("x", lambda x: F.struct(x["amount"].alias("amount"), x["product_id"].alias("product_id")))
+    return drawn.select(*head).join(items, "order_number").withColumn("items", whole)
 
 
 def flat_purchases(baskets: DataFrame) -> DataFrame:
