@@ -18,12 +18,14 @@ from tillroll.operators import (
     history,
     itemsets,
     lines,
+    matching,
     predictions,
     pricing,
     quality,
     reports,
     scoring,
     segments,
+    sessions,
     upsert,
 )
 from tillroll.operators.joins import BROADCAST_MAX_ROWS, fits_broadcast
@@ -475,6 +477,17 @@ def current_orders(spark: SparkSession, root: str) -> DataFrame:
     return upsert.upsert_orders(_t(spark, root).baskets.select(*BASKET_COLUMNS))
 
 
+def purchase_basket_match(spark: SparkSession, root: str) -> DataFrame:
+    """Each line of the purchase log with the customer's latest basket up to that day."""
+    t = _t(spark, root)
+    return matching.match_purchases(t.purchases, t.baskets)
+
+
+def shopping_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Shopping sessions: baskets of a customer at most two hours apart."""
+    return sessions.basket_sessions(_t(spark, root).baskets)
+
+
 # --- synthetic data at the scale of the given tables ---------------------------------
 
 

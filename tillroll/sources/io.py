@@ -61,6 +61,12 @@ def read_if_stored(spark: SparkSession, path: str, schema: T.StructType | str |
         return None
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller wrote itself in the same run."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 class OwnVersions:
     """The table versions that one run has written, of which it keeps the latest ``keep``.
 
@@ -79,8 +85,7 @@ class OwnVersions:
         self.kept[version] = list(folders)
         for old in sorted(self.kept)[: -self.keep]:
             for folder in self.kept.pop(old):
-                path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
-                path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+                remove_folder(self.spark, folder)
 
 
 def read_baskets_json(

@@ -6,10 +6,12 @@ from tillroll.streaming.jobs import (
     basket_stream,
     daily_sales_days,
     published,
+    session_table,
     start_basket_dedup,
     start_customer_scoring,
     start_daily_sales,
     start_order_upsert,
+    start_sessions,
 )
 
 __all__ = [
@@ -18,8 +20,10 @@ __all__ = [
     "basket_stream",
     "daily_sales_days",
     "published",
+    "session_table",
     "start_basket_dedup",
     "start_customer_scoring",
     "start_daily_sales",
     "start_order_upsert",
+    "start_sessions",
 ]

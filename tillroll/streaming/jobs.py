@@ -26,8 +26,10 @@ from tillroll.operators.joins import join_dimension
 from tillroll.operators.lines import DEFAULT_START_DATE
 from tillroll.operators.reports import basket_line_facts
 from tillroll.operators.scoring import customer_copies, order_sums, score_orders
+from tillroll.operators.sessions import SESSION_GAP_SECONDS, basket_sessions, join_sessions
 from tillroll.operators.upsert import current_orders, merge_state
 from tillroll.plans.jobs import merge_order_sums
+from tillroll.sources.buckets import BucketedTable
 from tillroll.sources.io import OwnVersions, read_if_stored, read_table
 from tillroll.tables import BASKET_COLUMNS, BASKET_SCHEMA
 
@@ -248,6 +250,30 @@ def start_order_upsert(
     return _start(writer, available_now, interval)
 
 
+def session_table(spark: SparkSession, table_root: str) -> BucketedTable:
+    """The sessions that :func:`start_sessions` stores, by customer."""
+    return BucketedTable(spark, table_root, ["customer_id"])
+
+
+def start_sessions(
+    stream: DataFrame, table_root: str, checkpoint: str, gap: int = SESSION_GAP_SECONDS, available_now: bool = True, interval: str | None = None
+) -> StreamingQuery:
+    """Shopping sessions as baskets arrive, however late they are filed.
+
+    Resends are dropped by content digest. Each micro-batch joins its own sessions to the stored
+    ones of the same customers; a late basket can so lengthen a session or link two. Only the
+    buckets with customers of the batch are rewritten.
+    """
+    table = session_table(stream.sparkSession, table_root)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        table.merge(basket_sessions(batch, gap), lambda sessions: join_sessions(sessions, gap), batch_id)
+
+    distinct = stream.withColumn("__digest", content_digest(*BASKET_COLUMNS)).dropDuplicates(["__digest"]).drop("__digest")
+    writer = distinct.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    return _start(writer, available_now, interval)
+
+
 def published(spark: SparkSession, table_root: str, part: str) -> DataFrame | None:
     """The newest committed version of a stream's result table."""
     table = VersionedTable(spark, table_root)
@@ -265,8 +291,10 @@ __all__ = [
     "basket_stream",
     "daily_sales_days",
     "published",
+    "session_table",
     "start_basket_dedup",
     "start_customer_scoring",
     "start_daily_sales",
     "start_order_upsert",
+    "start_sessions",
 ]
