@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import (
+    activity,
     approx,
+    centrality,
     cleaning,
     history,
     itemsets,
@@ -25,6 +27,7 @@ from tillroll.operators import (
     reports,
     scoring,
     segments,
+    sequences,
     sessions,
     upsert,
 )
@@ -488,6 +491,24 @@ def shopping_sessions(spark: SparkSession, root: str) -> DataFrame:
     return sessions.basket_sessions(_t(spark, root).baskets)
 
 
+def active_customers_job(spark: SparkSession, root: str) -> DataFrame:
+    """Customers active in the 1, 7 and 30 days up to each date, from stored daily summaries."""
+    target = work_dir(spark, "daily-customers")
+    if activity.add_daily_customers(spark, _t(spark, root).baskets, target):
+        return activity.active_customers(io.read_table(spark, "parquet", target))
+    return spark.createDataFrame([], "date int, customers_1d long, customers_7d long, customers_30d long")
+
+
+def central_products(spark: SparkSession, root: str) -> DataFrame:
+    """Products by how central they are in the network of products bought together."""
+    return centrality.central_products(_t(spark, root).baskets)
+
+
+def buying_sequences(spark: SparkSession, root: str, min_share: float = sequences.SEQUENCE_MIN_SHARE) -> DataFrame:
+    """Products that at least a tenth of the customers buy one after the other."""
+    return sequences.buying_sequences(_t(spark, root).baskets, min_share)
+
+
 # --- synthetic data at the scale of the given tables ---------------------------------
 
 

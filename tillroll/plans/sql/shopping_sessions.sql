@@ -1,7 +1,7 @@
 -- shopping_sessions: the expected result in DuckDB SQL, over views baskets, customers, products and purchases.
 WITH b AS (
   SELECT customer_id, datetime, epoch(strptime(datetime, '%Y%m%d%H%M%S')) AS moment,
-         COALESCE(list_sum(list_transform(items, x -> CAST(x.amount AS DOUBLE))), 0) AS units
+         COALESCE(list_sum(list_transform(items, lambda x: CAST(x.amount AS DOUBLE))), 0) AS units
   FROM (SELECT DISTINCT * FROM baskets) WHERE customer_id IS NOT NULL AND (regexp_full_match(datetime, '^[0-9]{14}$') AND substr(datetime, 1, 4) <> '0000' AND try_strptime(datetime, '%Y%m%d%H%M%S') IS NOT NULL)
 ),
 s AS (
