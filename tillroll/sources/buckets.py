@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.sources.io import read_if_stored, remove_folder
@@ -36,34 +36,42 @@ class BucketedTable:
     def _read(self, folders: list[str]) -> DataFrame | None:
         return self.spark.read.parquet(*folders) if folders else None
 
-    def read(self) -> DataFrame | None:
-        """All rows, or None while nothing is stored."""
-        return self._read(sorted(self._folders().values()))
+    def read(self, buckets: list[int] | None = None) -> DataFrame | None:
+        """All rows, or those of some buckets; None while nothing is stored there."""
+        folders = self._folders()
+        return self._read([folder for b, folder in sorted(folders.items()) if buckets is None or b in buckets])
 
     def last_version(self) -> int:
         log = read_if_stored(self.spark, f"{self.root}/_log", _LOG)
         return -1 if log is None else log.agg(F.max("version")).first()[0]
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], version: int | None = None) -> None:
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], version: int | None = None) -> list[int]:
         """Put ``combine(stored rows of the touched buckets and changes)`` in their place.
 
         ``changes`` has the table's columns. ``combine`` must keep the keys of its rows and
-        work on each key alone. Without a ``version`` the next number is taken.
+        work on each key alone. Without a ``version`` the next number is taken. Returns the
+        touched buckets.
         """
         version = self.last_version() + 1 if version is None else version
-        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
         changes = changes.persist()  # read for its buckets first
         try:
-            touched = sorted(b for (b,) in changes.select(bucket).distinct().collect())
+            touched = sorted(b for (b,) in changes.select(self._bucket()).distinct().collect())
             older = self._folders(before=version)
             stored = self._read([older[b] for b in touched if b in older])
-            merged = combine(changes if stored is None else stored.select(*changes.columns).unionByName(changes))
-            dealt = merged.withColumn("bucket", bucket).repartition("bucket")
-            dealt.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.root}/v={version}")
+            self.replace(combine(changes if stored is None else stored.select(*changes.columns).unionByName(changes)), touched, version)
         finally:
             changes.unpersist()
-        self.spark.createDataFrame([(version, touched, self.buckets)], _LOG).coalesce(1).write.mode("append").parquet(f"{self.root}/_log")
-        self._forget(version, touched)
+        return touched
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
+
+    def replace(self, rows: DataFrame, buckets: list[int], version: int) -> None:
+        """Store ``rows`` as the whole content of ``buckets``, each of which must have some."""
+        dealt = rows.withColumn("bucket", self._bucket()).repartition("bucket")
+        dealt.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.root}/v={version}")
+        self.spark.createDataFrame([(version, buckets, self.buckets)], _LOG).coalesce(1).write.mode("append").parquet(f"{self.root}/_log")
+        self._forget(version, buckets)
 
     def _forget(self, version: int, touched: list[int]) -> None:
         """Remove own folders that the version before the last already replaced."""

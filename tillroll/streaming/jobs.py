@@ -6,11 +6,11 @@ resumes after the last committed micro-batch without losing or repeating input.
 
 * :func:`start_basket_dedup` uses Spark's own streaming deduplication keyed by a
   content digest, writing to a file sink (exactly-once through the sink's log).
-* The scoring, sales and upsert streams keep their result in stored tables that are
-  rewritten per micro-batch inside ``foreachBatch``. Every micro-batch writes a new
-  version folder named after its batch id, derived only from the previous committed
-  version and the batch's rows, and then records the version in a progress table. A
-  re-delivered batch id recomputes the same version, so replays are harmless.
+* The other streams keep their result in stored tables, updated per micro-batch inside
+  ``foreachBatch``. Every micro-batch writes a version named after its batch id, derived
+  only from older versions and the batch's rows, and then records it in a log. A
+  re-delivered batch id recomputes the same version, so replays are harmless. State by
+  order or customer is kept in buckets, of which a batch rewrites only those it touches.
 """
 
 from __future__ import annotations
@@ -25,9 +25,9 @@ from tillroll.functions.times import filing_day, purchase_day
 from tillroll.operators.joins import join_dimension
 from tillroll.operators.lines import DEFAULT_START_DATE
 from tillroll.operators.reports import basket_line_facts
-from tillroll.operators.scoring import customer_copies, order_sums, score_orders
+from tillroll.operators.scoring import ORDER_KEY, customer_copies, order_sums, score_orders
 from tillroll.operators.sessions import SESSION_GAP_SECONDS, basket_sessions, join_sessions
-from tillroll.operators.upsert import current_orders, merge_state
+from tillroll.operators.upsert import upsert_orders, with_digest
 from tillroll.plans.jobs import merge_order_sums
 from tillroll.sources.buckets import BucketedTable
 from tillroll.sources.io import OwnVersions, read_if_stored, read_table
@@ -110,18 +110,18 @@ def start_customer_scoring(
     """Keep the scored customer list current as baskets arrive.
 
     Each micro-batch adds its per-order sums to the stored order sums (additive, so
-    late rows count like any other) and republishes the full list under
-    ``<table_root>/v=<batch>/list``.
+    late rows count like any other) and republishes the full list, since every score
+    changes with the baseline, under ``<table_root>/v=<batch>/list``.
     """
     spark = stream.sparkSession
     table = VersionedTable(spark, table_root)
+    sums = BucketedTable(spark, f"{table.root}/sums", ORDER_KEY)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        sums = order_sums(batch, products, start_date)
-        previous = table.read(table.latest_before(batch_id), "sums")
-        merge_order_sums(previous, sums).write.mode("overwrite").parquet(table.path_for(batch_id, "sums"))
-        stored = table.read(table.path_for(batch_id), "sums")
-        score_orders(stored).write.mode("overwrite").parquet(table.path_for(batch_id, "list"))
+        sums.merge(merge_order_sums(None, order_sums(batch, products, start_date)), lambda rows: merge_order_sums(None, rows), batch_id)
+        stored = sums.read()
+        scored = score_orders(merge_order_sums(None, order_sums(batch, products, start_date)) if stored is None else stored)
+        scored.write.mode("overwrite").parquet(table.path_for(batch_id, "list"))
         table.commit(batch_id)
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
@@ -228,23 +228,17 @@ def start_basket_dedup(
 def start_order_upsert(
     stream: DataFrame, table_root: str, checkpoint: str, available_now: bool = True, interval: str | None = None
 ) -> StreamingQuery:
-    """Merge arriving baskets into the current-orders table, version per micro-batch."""
-    spark = stream.sparkSession
-    table = VersionedTable(spark, table_root)
+    """Merge arriving baskets into the current-orders table, ``published`` as ``orders``.
+
+    ``contents`` holds each distinct record of an order once, so that resends and batches
+    that are applied again change nothing.
+    """
+    contents, orders = (BucketedTable(stream.sparkSession, f"{table_root}/{part}", ["order_number"]) for part in ("contents", "orders"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        previous = table.latest_before(batch_id)
-        current = table.read(previous, "current")
-        versions = table.read(previous, "versions")
-        new_current, new_versions = merge_state(current, versions, batch)
-        new_current.write.mode("overwrite").parquet(table.path_for(batch_id, "current"))
-        new_versions.write.mode("overwrite").parquet(table.path_for(batch_id, "versions"))
-        stored_current = table.read(table.path_for(batch_id), "current")
-        stored_versions = table.read(table.path_for(batch_id), "versions")
-        current_orders(stored_current, stored_versions).write.mode("overwrite").parquet(
-            table.path_for(batch_id, "orders")
-        )
-        table.commit(batch_id)
+        touched = contents.merge(with_digest(batch), lambda rows: rows.dropDuplicates(["order_number", "digest"]), batch_id)
+        if touched:
+            orders.replace(upsert_orders(contents.read(touched)), touched, batch_id)
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return _start(writer, available_now, interval)
@@ -275,7 +269,9 @@ def start_sessions(
 
 
 def published(spark: SparkSession, table_root: str, part: str) -> DataFrame | None:
-    """The newest committed version of a stream's result table."""
+    """The newest committed version of a part of a stream's result: ``list``, ``days`` or ``orders``."""
+    if part == "orders":
+        return BucketedTable(spark, f"{table_root}/orders", ["order_number"]).read()
     table = VersionedTable(spark, table_root)
     return table.read(table.latest(), part)
 
