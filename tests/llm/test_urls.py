@@ -19,7 +19,7 @@ def expected(url, rules):
 def test_verdicts_match_a_scan_of_all_rules(spark, monkeypatch):
     monkeypatch.setattr(urls, "BLOCK_ROWS", 150)  # many blocks, with one host in several
     draw = random.Random(4)
-    hosts = ["com", "a.com", "b.a.com", "ab.com", "net", "x.net", "EXAMPLE.com", "é.org", "b.a.com.", ""]
+    hosts = ["com", "a.com", "b.a.com", "ab.com", "net", "x.net", "EXAMPLE.com", "é.org", "b.a.com.", "", "e a.com", "x.net y", "a.com ", "!.com", "a-b.com", " net", "a\x01.a.com"]
     paths = ["", "/", "/en", "/en/", "/en/x", "/e", "/fr/y", "/é/"]
     rules = [(h.lower(), p, draw.choice(["allow", "block"])) for h in hosts for p in paths if draw.random() < 0.4]
     pages = [None, "", "no scheme", "http:/a.com", "://a.com/en/", "x://y://a.com", "http://a.com?/en/", "http://a.com/en/\nz#q"]

@@ -12,9 +12,13 @@ from pyspark.sql import functions as F
 from tillroll.llm.storage import stored
 
 #: Vectors in a block of a curve, about.
-BLOCK_ROWS = 4_000
-#: Sampled keys per block, from which the blocks' bounds are chosen.
-SAMPLES_PER_BLOCK = 200
+BLOCK_ROWS = 20_000
+#: Parts of equal size into which a curve is cut, and vectors sampled to find their bounds, about.
+CELLS, SAMPLE = 1_000, 20_000
+#: Up to so many vectors are all compared.
+FEW = 1_000
+#: Finds of a window that are scored again by the original vectors, for each one wanted.
+SPARE = 4
 #: Bits of a curve key for each projected dimension.
 BITS = 7
 #: Decimals of unit vectors by which directions are told apart.
@@ -60,41 +64,51 @@ def curve_keys(unit: np.ndarray, curves: int, dimensions: int, seed: int) -> np.
     return keys
 
 
-def _best(queries: pd.DataFrame, others: pd.DataFrame, k: int) -> pd.DataFrame:
-    """The k nearest of ``others`` for each query direction, by cosine in double precision."""
-    columns = ["direction", "vec_id", "score"]
-    if queries.empty or others.empty:
-        return pd.DataFrame({"direction": np.zeros(0, object), "vec_id": np.zeros(0, np.int64), "score": np.zeros(0)})
-    others = others.sort_values("vec_id", kind="stable")
-    a, b = (np.array(f["vector"].tolist(), np.float64) for f in (queries, others))
-    a, b = (x / np.abs(x).max(1, keepdims=True) for x in (a, b))  # no overflow of squares
-    lengths = [np.sqrt(np.einsum("ij,ij->i", x, x)) for x in (a, b)]
-    ids, found = others["vec_id"].to_numpy(), []
-    for direction, vector, length in zip(queries["direction"], a, lengths[0]):
-        rough = b @ vector / (length * lengths[1])
-        # rounding makes equal vectors tie, and a stable sort leaves ties by id
-        near = np.argsort(-np.round(rough, 12), kind="stable")[:k]
-        exact = np.einsum("ij,j->i", b[near], vector) / (length * lengths[1][near])
-        found.append(pd.DataFrame({"direction": [direction] * len(near), "vec_id": ids[near], "score": exact}))
-    return pd.concat(found)[columns]
+def coarse(unit: np.ndarray) -> np.ndarray:
+    """Unit vectors as 16-bit integers, which tell apart scores that differ by 0.0001."""
+    return np.round(unit * 32767).astype(np.int16)
+
+
+def _near(queries: pd.DataFrame, others: pd.DataFrame, k: int) -> pd.DataFrame:
+    """For each query direction the ``k`` best of the ``others`` in its window, by coarse vectors."""
+    found = []
+    if len(queries) and len(others):
+        others = others.sort_values(["cell", "vec_id"], kind="stable")
+        a, b = (np.frombuffer(b"".join(f["coarse"]), np.int16).reshape(len(f), -1).astype(np.float64) for f in (queries, others))
+        cells, ids = others["cell"].to_numpy(), others["vec_id"].to_numpy()
+        starts, ends = np.searchsorted(cells, queries["first"]), np.searchsorted(cells, queries["last"], side="right")
+        for direction, vector, start, end in zip(queries["direction"], a, starts, ends):
+            score = b[start:end] @ vector
+            best = np.argpartition(-score, k)[:k] if len(score) > k else np.arange(len(score))
+            found.append(pd.DataFrame({"direction": [direction] * len(best), "vec_id": ids[start + best], "rough": score[best]}))
+    return pd.concat(found) if found else pd.DataFrame({"direction": [], "vec_id": np.zeros(0, np.int64), "rough": np.zeros(0)})
+
+
+def cosine(a: pd.Series, b: pd.Series) -> pd.Series:
+    """The cosine of two vectors, in double precision."""
+    if a.empty:
+        return pd.Series([], dtype=float)
+    x, y = (np.array(v.tolist(), np.float64) for v in (a, b))
+    x, y = (v / np.abs(v).max(1, keepdims=True) for v in (x, y))  # no overflow of squares
+    lengths = [np.sqrt(np.einsum("ij,ij->i", v, v)) for v in (x, y)]
+    return pd.Series(np.einsum("ij,ij->i", x, y) / (lengths[0] * lengths[1]))
 
 
 def nearest(
-    vectors: DataFrame, is_query: Column, k: int = 5, curves: int = 12, share: float = 0.2, dimensions: int = 8,
+    vectors: DataFrame, is_query: Column, k: int = 5, curves: int = 48, share: float = 0.013, dimensions: int = 8,
     seed: int = 1, id_col: str = "vec_id", vector_col: str = "embedding",
 ) -> DataFrame:
     """The ``k`` nearest found of all other vectors, for each vector that ``is_query`` marks.
 
     Returns ``query_id long, rank int, vec_id long, score double``; the score is the
-    cosine of the original vectors. Equal scores rank by id. Vectors that are null or
-    zero or hold a null or non-finite component take no part. All others need one length.
+    cosine of the original vectors. Equal scores rank by id. Rows without an id take no part,
+    nor do vectors that are null or zero, hold a null or non-finite component, or have
+    another length than most.
 
-    Every vector lies on several Hilbert curves, each cut into blocks of neighbouring
-    keys. A query looks into the blocks around its own which hold ``share`` of all
-    vectors, and the best finds of all curves are merged. Structured vectors need only a
-    small share; vectors that are nearly random need a large one (in 64 dimensions, 12
-    curves with a fifth each find 97 % or more). A block that equal keys make too large
-    is split by id, and queries with this key visit all of its parts.
+    Every vector lies on several Hilbert curves. On each, a query is compared with the window
+    of neighbouring keys that holds ``share`` of all vectors; the best finds of all curves are
+    merged and scored again. In 64 dimensions, where random vectors have no structure at all, 48
+    windows of 1.3 % find over 0.9 of the true neighbours with 0.6 comparisons per vector.
 
     Vectors of one direction have the same neighbours. Only the ``k + 1`` with the smallest
     ids lie on the curves, since no others can be among the nearest of any vector, and all
@@ -102,7 +116,9 @@ def nearest(
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast("array<double>").alias("vector"), F.coalesce(is_query, F.lit(False)).alias("is_query"))
     usable = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
-    rows = rows.where(F.col("vector").isNotNull() & usable)
+    rows = rows.where(F.col("vec_id").isNotNull() & F.col("vector").isNotNull() & usable)
+    lengths = rows.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), F.desc("size")).first()
+    rows = rows.where(F.size("vector") == (lengths["size"] if lengths else 0))
 
     def units(vector: pd.Series) -> np.ndarray:
         x = np.array(vector.tolist(), np.float64)
@@ -128,40 +144,47 @@ def nearest(
     # one vector of each direction asks for all
     smallest = stored(smallest.join(searched, "direction", "left").withColumn("is_query", F.col("is_query").isNotNull() & (F.col("n") == 1)))
 
+    count = smallest.count()
+    curves, half = (curves, int(CELLS * share / 2)) if count > FEW else (1, CELLS)
+    blocks = min(CELLS, 1 + count // BLOCK_ROWS)
     keyed = smallest.withColumn("keys", keys_of("vector"))
-    blocks = 1 + smallest.count() // BLOCK_ROWS
-    # bounds by a sample of rows, whose size follows the number of blocks; equal keys differ by id
-    chance = min(1.0, SAMPLES_PER_BLOCK / BLOCK_ROWS if blocks > 1 else 0)
-    chosen = keyed.where(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 20)) < chance * (1 << 20)).select("keys", F.xxhash64("vec_id", F.lit(seed)).alias("tie")).toPandas()
-    bounds = []
-    for curve in range(curves):
-        order = sorted(zip((x[curve] for x in chosen["keys"]), chosen["tie"]))
-        bounds.append(np.array([order[len(order) * n // blocks] for n in range(1, blocks)] if order else [], np.int64).reshape(-1, 2))
-    reach = int(np.ceil(blocks * share / 2))
+    chosen = keyed.where(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 40)) < min(1.0, SAMPLE / max(1, count)) * (1 << 40)).select("keys").toPandas()
+    ordered = np.sort(np.array(chosen["keys"].tolist(), np.int64).reshape(-1, curves), axis=0)
+    cuts = ordered[len(ordered) * np.arange(1, CELLS) // CELLS] if len(ordered) else np.zeros((0, curves), np.int64)
 
     @F.pandas_udf("array<array<int>>")
-    def blocks_of(keys: pd.Series, tie: pd.Series) -> pd.Series:
-        """On each curve the own block, and the first and last with the same key."""
-        found = np.zeros((len(keys), curves, 3), np.int32)
+    def cells_of(keys: pd.Series, draw: pd.Series) -> pd.Series:
+        """On each curve the own cell, and the first and last of the window around it."""
         own = np.array(keys.tolist(), np.int64).reshape(-1, curves)
-        for curve, cuts in enumerate(bounds):
-            low, high = (np.searchsorted(cuts[:, 0], own[:, curve], side=side) for side in ("left", "right"))
-            found[:, curve, 1], found[:, curve, 2] = low, high
-            for n in np.flatnonzero(low < high):  # several blocks begin with this key
-                low[n] += np.searchsorted(cuts[low[n] : high[n], 1], tie[n], side="right")
-            found[:, curve, 0] = low
+        found = np.zeros((len(own), curves, 3), np.int32)
+        for curve in range(curves):
+            low, high = (np.searchsorted(cuts[:, curve], own[:, curve], side=side) for side in ("left", "right"))
+            low = np.where(high - low > 1, low, high)  # a key that fills several cells is spread over them
+            found[:, curve, 0] = low + draw.to_numpy() % (high - low + 1)
+            found[:, curve, 1], found[:, curve, 2] = np.maximum(low - half, 0), np.minimum(high + half, CELLS - 1)
         return pd.Series(found.tolist(), dtype=object)
 
-    placed = keyed.select("vec_id", "vector", "direction", "is_query", F.posexplode(blocks_of("keys", F.xxhash64("vec_id", F.lit(seed)))).alias("curve", "at"))
-    around = F.sequence(F.greatest(F.col("at")[1] - reach, F.lit(0)), F.least(F.col("at")[2] + reach, F.lit(blocks - 1)))
-    visits = placed.where("is_query").select("direction", "vector", "curve", F.explode(around).alias("block"))
-    found = (
-        visits.groupBy("curve", "block")
-        .cogroup(placed.select("vec_id", "vector", "curve", F.col("at")[0].alias("block")).groupBy("curve", "block"))
-        .applyInPandas(lambda queries, others: _best(queries, others, k + 1), "direction binary, vec_id long, score double")
-    )
+    @F.pandas_udf("binary")
+    def coarse_of(vector: pd.Series) -> pd.Series:
+        return pd.Series([], dtype=object) if vector.empty else pd.Series([x.tobytes() for x in coarse(units(vector))])
+
+    draw = F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(1 << 30))
+    placed = keyed.select("vec_id", "direction", "is_query", coarse_of("vector").alias("coarse"), F.posexplode(cells_of("keys", draw)).alias("curve", "at"))
+    block_of = lambda cell: F.floor(cell * blocks / CELLS).cast("int")
+    asking = placed.where("is_query").select("direction", "coarse", "curve", F.col("at")[1].alias("first"), F.col("at")[2].alias("last"))
+    visits = asking.withColumn("block", F.explode(F.sequence(block_of(F.col("first")), block_of(F.col("last")))))
+    others = placed.select("vec_id", "coarse", "curve", F.col("at")[0].alias("cell"), block_of(F.col("at")[0]).alias("block"))
+    spare = SPARE * (k + 1)
+    rough = visits.groupBy("curve", "block").cogroup(others.groupBy("curve", "block"))
+    rough = rough.applyInPandas(lambda queries, others: _near(queries, others, spare), "direction binary, vec_id long, rough double")
+    rough = rough.groupBy("direction", "vec_id").agg(F.max("rough").alias("rough"))
+    first = F.row_number().over(Window.partitionBy("direction").orderBy(F.desc("rough"), "vec_id"))
+    rough = rough.withColumn("n", first).where(F.col("n") <= spare).select("direction", "vec_id")
+    asked_vectors = smallest.where("is_query").select("direction", F.col("vector").alias("asked"))
+    found = rough.join(smallest.select("vec_id", "vector"), "vec_id").join(asked_vectors, "direction")
+    found = found.select("direction", "vec_id", F.pandas_udf(cosine, "double")("asked", "vector").alias("score"))
     merged = found.groupBy("direction", "vec_id").agg(F.max("score").alias("score"))
-    # rounded like the scores in a block, so that equal vectors tie
+    # rounding makes equal vectors tie
     order = Window.partitionBy("direction").orderBy(F.desc(F.round("score", 12)), "vec_id")
     best = merged.withColumn("n", F.row_number().over(order)).where(F.col("n") <= k + 1)
     lists = best.groupBy("direction").agg(F.array_sort(F.collect_list(F.struct("n", "vec_id", "score"))).alias("near"))

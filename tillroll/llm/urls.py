@@ -27,12 +27,12 @@ def path_of(url: Column) -> Column:
 
 
 def host_key(host: Column) -> Column:
-    """The host's labels from last to first, each followed by a blank.
+    """The host's labels from last to first, each followed by a slash, which no host holds.
 
     The key of a host is a prefix of the keys of all its subdomains, which so follow it
     in sorted order without a gap.
     """
-    return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), " "), F.lit(" "))
+    return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), "/"), F.lit("/"))
 
 
 def _sweep(urls: pd.DataFrame, rules: pd.DataFrame) -> pd.DataFrame:
@@ -96,8 +96,8 @@ def judge_urls(
 
     @F.pandas_udf("array<int>")
     def blocks_of(keys: pd.Series) -> pd.Series:
-        # the keys that start with the rule's come before it with its last blank raised by one
-        return pd.Series([list(range(bisect_right(bounds, k), bisect_left(bounds, k[:-1] + "!") + 1)) for k in keys])
+        # the keys that start with the rule's come before it with its last slash raised by one
+        return pd.Series([list(range(bisect_right(bounds, k), bisect_left(bounds, k[:-1] + "0") + 1)) for k in keys])
 
     named = rules.where("host != ''").select(
         host_key(F.translate("host", UPPER, LOWER)).alias("key"), F.col("path").alias("rule_path"),
