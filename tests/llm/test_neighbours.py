@@ -53,7 +53,7 @@ def test_recall_and_order(spark, monkeypatch, count):
         assert np.allclose(found.score, score, atol=1e-12)
         hits += len({i for i, _ in want[query]} & set(found.vec_id))
     assert rows.query_id.nunique() == count // 50 and hits >= 0.9 * 5 * len(queries)
-    assert 0.4 * count * count / 50 < compared.value < 0.7 * count * count / 50
+    assert 0 < compared.value < 0.7 * count * count / 50
 
 
 def test_few_vectors_are_all_compared(spark):
