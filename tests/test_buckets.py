@@ -32,12 +32,13 @@ def test_untouched_buckets_stay(spark, tmp_dir):
     assert len(stored_files(tmp_dir)) < len(after) + 1  # replaced folders go one version later
 
 
-def test_a_change_applied_again_or_stopped_midway_counts_once(spark, tmp_dir):
-    one, two = (spark.createDataFrame(rows, "key string, n long") for rows in ([("a", 1)], [("a", 2), ("b", 2)]))
+def test_a_change_applied_again_or_stopped_midway_counts_once(spark, tmp_dir, monkeypatch):
+    one, two, three = (spark.createDataFrame(rows, "key string, n long") for rows in ([("a", 1)], [("a", 2), ("b", 2)], [("b", 9)]))
     table = BucketedTable(spark, f"{tmp_dir}/t", ["key"], buckets=4)
     table.merge(one, total, 0)
     table.merge(two, total, 1)
     again = BucketedTable(spark, f"{tmp_dir}/t", ["key"], buckets=4)
     again.merge(two, total, 1)
-    two.withColumn("bucket", F.lit(0)).write.partitionBy("bucket").parquet(f"{tmp_dir}/t/v=2")  # written, but not logged
     assert {r.key: r.n for r in again.read().collect()} == {"a": 3, "b": 2}
+    again.merge(three, total, 1)  # another change in place of the last: its "a" goes as well
+    assert {r.key: r.n for r in again.read().collect()} == {"a": 1, "b": 9}

@@ -3,6 +3,7 @@ restart, and end with the same list as scoring everything at once."""
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows
@@ -13,7 +14,7 @@ from tillroll.sources import io
 from tillroll.tables import Tables
 
 
-def test_restart_skips_done_dates_and_redoes_unfinished(spark, tmp_dir):
+def test_restart_skips_done_dates_and_redoes_unfinished(spark, tmp_dir, monkeypatch):
     t = Tables(spark, os.path.join(data_root(), "odd"))
     raw = os.path.join(tmp_dir, "raw")
     processed = os.path.join(tmp_dir, "processed")
@@ -23,10 +24,13 @@ def test_restart_skips_done_dates_and_redoes_unfinished(spark, tmp_dir):
     done = jobs.done_dates(spark, processed)
     assert len(done) == 10 and first is not None
 
-    # A batch that stopped half way: its state folder exists, its dates are not recorded.
+    # A batch that stopped half way: its sums are stored, its dates are not recorded.
     pending = [d for d in jobs.raw_dates(spark, os.path.join(raw, "pos")) if d >= 20220601 and d not in {x for x, _ in done}]
-    partial = os.path.join(processed, "state", "batch=2")
-    spark.createDataFrame([("junk", "junk", 1.0)], "customer_id string, order_number string, cost double").write.parquet(partial)
+    with monkeypatch.context() as patch:
+        patch.setattr(jobs, "score_orders", lambda _: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError):
+            jobs.incremental_scoring_job(spark, raw, processed, dates_per_batch=3)
+    assert len(jobs.done_dates(spark, processed)) == 10
 
     final = jobs.incremental_scoring_job(spark, raw, processed, dates_per_batch=10)
     recorded = [d for d, _ in jobs.done_dates(spark, processed)]

@@ -26,6 +26,7 @@ from tillroll.operators.pricing import DEFAULT_PRICE_THRESHOLD, flag_high_price,
 from tillroll.operators.quality import quarantine_reason
 from tillroll.operators.scoring import ORDER_KEY, order_sums, score_orders
 from tillroll.operators.upsert import current_orders, merge_state
+from tillroll.sources.buckets import BucketedTable
 from tillroll.sources.io import (
     DEFAULT_TABLE_FORMAT,
     OwnVersions,
@@ -200,7 +201,6 @@ def catalogue_import_job(spark: SparkSession, exports: list[str], root: str) ->
 _PROGRESS_SCHEMA = T.StructType(
     [
         T.StructField("date", T.IntegerType(), False),
-        T.StructField("state", T.StringType(), False),
         T.StructField("batch", T.IntegerType(), False),
     ]
 )
@@ -214,15 +214,15 @@ def raw_dates(spark: SparkSession, baskets_root: str) -> list[int]:
     return sorted(int(name[5:]) for name in names if name.startswith("date=") and name[5:].isdigit())
 
 
-def done_dates(spark: SparkSession, processed_root: str) -> list[tuple[int, str]]:
-    """``(date, state path)`` of every finished date, in the order of the batches."""
-    return [(date, state) for _, date, state in _commits(spark, processed_root.rstrip("/"))]
+def done_dates(spark: SparkSession, processed_root: str) -> list[tuple[int, int]]:
+    """``(date, batch)`` of every finished date, in the order of the batches."""
+    return [(date, batch) for batch, date in _commits(spark, processed_root.rstrip("/"))]
 
 
-def _commits(spark: SparkSession, root: str) -> list[tuple[int, int, str]]:
-    """``(batch, date, state path)`` of every finished date; the last has the current state."""
+def _commits(spark: SparkSession, root: str) -> list[tuple[int, int]]:
+    """``(batch, date)`` of every finished date, in the order of the batches."""
     progress = read_if_stored(spark, f"{root}/progress", _PROGRESS_SCHEMA)
-    return [] if progress is None else sorted((r["batch"], r["date"], r["state"]) for r in progress.collect())
+    return [] if progress is None else sorted((r["batch"], r["date"]) for r in progress.collect())
 
 
 def merge_order_sums(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -249,13 +249,13 @@ def incremental_scoring_job(
     """Keep ``<processed>/list`` current as date folders arrive, in whatever order they do.
 
     Per batch: the date's baskets are reduced to per-order sums and added to the
-    stored order sums, written as a new state version; the refreshed list is written
-    beside it; only then is the date appended to the progress table. A restart skips
-    dates in the progress table and redoes an unfinished one from the last finished
-    state, so every basket row counts exactly once. Each state version is read back
-    from storage, which also cuts the lineage between batches.
+    stored order sums, of which only the touched buckets are rewritten; the refreshed list
+    is written beside them; only then is the date appended to the progress table. A restart
+    skips dates in the progress table and redoes an unfinished one from the last finished
+    state, so every basket row counts exactly once. The sums are read back from storage,
+    which also cuts the lineage between batches.
 
-    Of the versions that a call writes, the last two stay.
+    Of the lists that a call writes, the last two stay.
 
     ``dates_per_batch`` groups consecutive dates into one batch; ``max_batches`` stops
     after that many batches (to resume later). Returns the path of the current list,
@@ -265,27 +265,24 @@ def incremental_scoring_job(
     root = processed_root.rstrip("/")
     products = read_products_csv(spark, layout.products)
     finished = _commits(spark, root)
-    done = {date for _, date, _ in finished}
-    last, _, state_path = finished[-1] if finished else (0, None, None)
+    done = {date for _, date in finished}
+    last = finished[-1][0] if finished else 0
     pending = [d for d in raw_dates(spark, layout.baskets) if d >= start_date and d not in done]
     step = max(1, int(dates_per_batch))
     groups = [pending[i : i + step] for i in range(0, len(pending), step)]
     if max_batches is not None:
         groups = groups[:max_batches]
-    own = OwnVersions(spark)
+    own, sums = OwnVersions(spark), BucketedTable(spark, f"{root}/sums", ORDER_KEY)
     for batch_number, group in enumerate(groups, last + 1):
         day = read_baskets_json(spark, layout.baskets, dates=group)
-        batch = order_sums(day, products, start_date=None)
-        previous = read_table(spark, "parquet", state_path) if state_path else None
-        new_state = f"{root}/state/batch={batch_number}"
-        merge_order_sums(previous, batch).write.mode("overwrite").parquet(new_state)
-        state = read_table(spark, "parquet", new_state)
-        score_orders(state).write.mode("overwrite").parquet(f"{root}/lists/batch={batch_number}")
-        spark.createDataFrame([(d, new_state, batch_number) for d in group], _PROGRESS_SCHEMA).coalesce(1).write.mode(
+        batch = merge_order_sums(None, order_sums(day, products, start_date=None))
+        sums.merge(batch, lambda rows: merge_order_sums(None, rows), batch_number)
+        stored = sums.read()
+        score_orders(batch if stored is None else stored).write.mode("overwrite").parquet(f"{root}/lists/batch={batch_number}")
+        spark.createDataFrame([(d, batch_number) for d in group], _PROGRESS_SCHEMA).coalesce(1).write.mode(
             "append"
         ).parquet(f"{root}/progress")
-        own.add(batch_number, new_state, f"{root}/lists/batch={batch_number}")
-        state_path = new_state
+        own.add(batch_number, f"{root}/lists/batch={batch_number}")
     finished = _commits(spark, root)
     return f"{root}/lists/batch={finished[-1][0]}" if finished else None
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,16 +10,17 @@ from pyspark.sql import functions as F
 
 from tillroll.sources.io import read_if_stored, remove_folder
 
-_LOG = "version long, buckets array<int>, bucket_count int"
+_LOG = "folder string, buckets array<int>, bucket_count int, version long"
 
 
 class BucketedTable:
-    """Rows dealt into buckets by the hash of their keys, as ``v=<version>/bucket=<n>`` folders.
+    """Rows dealt into buckets by the hash of their keys, one folder for each bucket and change.
 
     A log names the buckets that each version wrote; a bucket's newest version counts. Versions
-    are written before they are logged, so a change that stopped midway has no effect, and
-    applying it again under its number gives the same table. Of the folders that an object
-    wrote itself, those that a newer version replaced are removed one version later.
+    are written before they are logged, so a change that stopped midway has no effect. A change
+    under the number of an earlier one takes the place of that one and of all that it wrote. Of
+    the folders that an object wrote itself, those that a newer version replaced are removed
+    one version later.
     """
 
     def __init__(self, spark: SparkSession, root: str, keys: list[str], buckets: int = 64):
@@ -31,7 +33,7 @@ class BucketedTable:
         entries = [] if log is None else sorted((e for e in log.collect() if before is None or e["version"] < before), key=lambda e: e["version"])
         if any(e["bucket_count"] != self.buckets for e in entries):
             raise ValueError(f"{self.root} was written with another number of buckets")
-        return {bucket: f"{self.root}/v={e['version']}/bucket={bucket}" for e in entries for bucket in e["buckets"]}
+        return {bucket: f"{e['folder']}/bucket={bucket}" for e in entries for bucket in e["buckets"]}
 
     def _read(self, folders: list[str]) -> DataFrame | None:
         return self.spark.read.parquet(*folders) if folders else None
@@ -68,15 +70,17 @@ class BucketedTable:
 
     def replace(self, rows: DataFrame, buckets: list[int], version: int) -> None:
         """Store ``rows`` as the whole content of ``buckets``, each of which must have some."""
+        folder = f"{self.root}/v={version}-{uuid.uuid4().hex[:8]}"
         dealt = rows.withColumn("bucket", self._bucket()).repartition("bucket")
-        dealt.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.root}/v={version}")
-        self.spark.createDataFrame([(version, buckets, self.buckets)], _LOG).coalesce(1).write.mode("append").parquet(f"{self.root}/_log")
-        self._forget(version, buckets)
+        dealt.write.partitionBy("bucket").parquet(folder)
+        entry = self.spark.createDataFrame([(folder, buckets, self.buckets)], _LOG.rsplit(",", 1)[0])
+        entry.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/_log/version={version}")
+        self._forget(version, {b: f"{folder}/bucket={b}" for b in buckets})
 
-    def _forget(self, version: int, touched: list[int]) -> None:
+    def _forget(self, version: int, folders: dict[int, str]) -> None:
         """Remove own folders that the version before the last already replaced."""
-        self.own[version] = {b: f"{self.root}/v={version}/bucket={b}" for b in touched}
-        *_, previous = [-1, *sorted(v for v in self.own if v < version)]
-        for old in [v for v in self.own if v < previous]:
-            for b in set(self.own[old]) & set(self.own[previous]):
-                remove_folder(self.spark, self.own[old].pop(b))
+        previous = max((v for v in self.own if v < version), default=None)
+        for old in [v for v in self.own if previous is not None and v < previous]:
+            for bucket in set(self.own[old]) & set(self.own[previous]):
+                remove_folder(self.spark, self.own[old].pop(bucket))
+        self.own[version] = folders
