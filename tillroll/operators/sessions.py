@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.times import purchase_day
+from tillroll.operators.features import basket_units
 from tillroll.tables import BASKET_COLUMNS
 
 SESSION_GAP_SECONDS = 2 * 60 * 60
@@ -46,8 +47,6 @@ def basket_sessions(baskets: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataF
     guest account that buys all day.
     """
     counted = baskets.where(F.col("customer_id").isNotNull() & purchase_day("datetime").isNotNull()).select(*BASKET_COLUMNS).distinct()
-    amounts = F.transform(F.coalesce("items", F.array()), lambda x: F.coalesce(x["amount"].cast("double"), F.lit(0.0)))
-    units = F.aggregate(amounts, F.lit(0.0), lambda a, x: a + x)
-    moments = counted.groupBy("customer_id", F.col("datetime").alias("session_start")).agg(F.count("*").alias("baskets"), F.sum(units).alias("units"))
+    moments = counted.groupBy("customer_id", F.col("datetime").alias("session_start")).agg(F.count("*").alias("baskets"), F.sum(basket_units()).alias("units"))
     single = moments.withColumns({"session_end": F.col("session_start"), "hour": F.substring("session_start", 1, 10)})
     return join_sessions(join_sessions(single, gap, ["hour"]), gap).select(*SESSION_COLUMNS)

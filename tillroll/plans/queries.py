@@ -17,6 +17,8 @@ from tillroll.operators import (
     approx,
     centrality,
     cleaning,
+    features,
+    forecast,
     history,
     itemsets,
     lines,
@@ -509,6 +511,21 @@ def buying_sequences(spark: SparkSession, root: str, min_share: float = sequence
     return sequences.buying_sequences(_t(spark, root).baskets, min_share)
 
 
+def customer_feature_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """What was known about each customer every Monday, stored week by week."""
+    target, baskets = work_dir(spark, "customer-history"), _t(spark, root).baskets
+    if not features.add_customer_snapshots(spark, baskets, target):
+        return features.customer_snapshots(baskets, [])
+    return io.read_table(spark, "parquet", target).select("snapshot", "customer_id", "orders", "orders_28d", "units_28d", "days_since_last")
+
+
+def demand_forecast_job(spark: SparkSession, root: str) -> DataFrame:
+    """Daily units expected of each product in the two weeks after the cut-off date, and those sold."""
+    target = work_dir(spark, "demand")
+    io.write_table(forecast.forecast_units(_t(spark, root).baskets), target)
+    return io.read_table(spark, io.DEFAULT_TABLE_FORMAT, target)
+
+
 # --- synthetic data at the scale of the given tables ---------------------------------
 
 
