@@ -3,6 +3,7 @@
 import hashlib
 from collections import defaultdict
 
+from tillroll.llm import exact_dedup
 from tillroll.llm.exact_dedup import exact_duplicates
 
 WHITE = str.maketrans("", "", " \t\n\x0b\x0c\r")
@@ -42,3 +43,13 @@ def test_odd_tables(spark):
     got = exact_duplicates(docs, "id", "body").collect()
     assert [(r.keep_id, r.group_size) for r in got] == [(None, 3)] * 3
     assert sorted(r.kept for r in got) == [False, False, True]
+
+
+def test_frequent_and_rare_groups_are_joined_alike(spark, monkeypatch):
+    rows = [(n, "common" if n % 3 else f"text {n % 30}") for n in range(300)] + [(None, "common")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = []
+    for share in (0.001, 0.5, 2):
+        monkeypatch.setattr(exact_dedup, "FREQUENT", share)
+        found.append(sorted(map(str, exact_dedup.exact_duplicates(docs).collect())))
+    assert found[0] == found[1] == found[2] and len(found[0]) == 301

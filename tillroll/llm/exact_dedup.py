@@ -5,9 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.storage import stored
+from tillroll.operators.joins import split_join
+
 #: The characters that do not count when texts are compared: space, tab, line feed,
 #: vertical tab, form feed and carriage return.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
+#: A group with this share of all documents is joined back in place, without a shuffle by its digest.
+FREQUENT = 0.001
 
 
 def normalised(text: Column) -> Column:
@@ -27,7 +32,7 @@ def exact_duplicates(
     Copies are combined in three steps, each of which groups by digest *and* whole
     content: within every map task, within a salt of the digest, and over the salts.
     A text that makes up a large share of the corpus so reaches any task as a few rows.
-    Only groups of two or more are then joined back by digest. Two different contents
+    Only groups of two or more are then joined back by digest, the largest ones in place. Two different contents
     under one digest would make that join ambiguous; the job then fails rather than
     merge them.
 
@@ -65,11 +70,12 @@ def exact_duplicates(
             .alias("size"),
         )
     )
+    groups = stored(groups)
+    frequent = groups.where(F.col("size") > FREQUENT * docs.count()).select("text_sha256")  # at most 1 / FREQUENT of them
     grouped = F.col("size").isNotNull()
     keep = F.when(grouped, F.col("group_keep")).otherwise(F.col("doc_id"))
     return (
-        rows.select("doc_id", "text_sha256")
-        .join(groups, "text_sha256", "left")
+        split_join(rows.select("doc_id", "text_sha256"), groups, "text_sha256", hot=frequent)
         .select(
             "doc_id",
             keep.alias("keep_id"),
