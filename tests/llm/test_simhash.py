@@ -6,6 +6,7 @@ import re
 import xxhash
 
 from tillroll.llm.components import connected_components
+from tillroll.llm import simhash
 from tillroll.llm.simhash import near_duplicates, near_links
 
 
@@ -72,3 +73,12 @@ def test_odd_tables(spark):
     docs = spark.createDataFrame([(1, "a", 7), (1, "a", 7), (None, "a", 7)], "id long, body string, simhash int")
     got = near_duplicates(docs, id_col="id", text_col="body").collect()
     assert [r.component_id for r in got] == [1, 1, 1]
+
+
+def test_frequent_and_rare_fingerprints_are_joined_alike(spark, monkeypatch):
+    rows = [(n, "one common text of eight words in all" if n % 3 else f"text number {n % 30} is rare") for n in range(300)]
+    docs, found = spark.createDataFrame(rows, "doc_id long, text string"), []
+    for share in (0.001, 2):
+        monkeypatch.setattr(simhash, "FREQUENT", share)
+        found.append(sorted(map(str, simhash.near_duplicates(docs).collect())))
+    assert found[0] == found[1] and len(found[0]) == 300

@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
 from tillroll.llm.storage import stored
+from tillroll.operators.joins import split_join
 
 SEED = 42
+#: A fingerprint with this share of all documents is joined in place, without a shuffle.
+FREQUENT = 0.001
 BYTES = 8
 
 
@@ -161,12 +164,13 @@ def near_duplicates(
     repeated row gets its own row. An empty table gives an empty result.
     """
     marked = stored(fingerprints(docs, words, id_col, text_col))
-    classes = marked.groupBy("simhash").agg(F.min("doc_id").alias("least"))
+    classes = stored(marked.groupBy("simhash").agg(F.min("doc_id").alias("least"), F.count("*").alias("copies")))
     parts = connected_components(near_links(classes.select("simhash"), max_bits))
     in_part = classes.join(parts, classes["simhash"] == parts["node"]).select("simhash", "least", "component")
     least = in_part.groupBy("component").agg(F.min("least").alias("component_id"))
     labels = in_part.join(least, "component").select("simhash", "component_id")
     alone = classes.join(labels, "simhash", "left_anti").select("simhash", F.col("least").alias("component_id"))
-    return marked.join(labels.union(alone), "simhash").select(
+    frequent = classes.where(F.col("copies") > FREQUENT * marked.count()).select("simhash")  # at most 1 / FREQUENT of them
+    return split_join(marked, stored(labels.union(alone)), "simhash", hot=frequent).select(
         "doc_id", F.lpad(F.lower(F.hex("simhash")), 16, "0").alias("fingerprint"), "component_id"
     )
