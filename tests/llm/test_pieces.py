@@ -13,6 +13,7 @@ FILE = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 TEXTS = [
     "", " ", "  a  b ", "Hello world, it's   fine.\n\tNew line ", "\x00\x01 odd \x02", "漢字 かな 👍🏽", "é" * 300, "x" * 5000,
     " ".join(["internationalisation"] * 50), "ab" * 60 + " " * 40 + "end", "  　", "No\r\nfinal",
+    "".join(map(chr, range(ord("\\")))),  # leaves no earlier character to split words at
 ]
 
 

@@ -155,8 +155,9 @@ class PieceModel:
 
     def encode(self, texts: pa.Array, text_keys: np.ndarray, dropout: float, seed: int) -> tuple[np.ndarray, np.ndarray]:
         """All piece ids in order, and the number of ids of each text."""
-        # words begin at the first space after another character; the text gets one in front
-        mark = next(c for c in map(chr, range(0x110000)) if c != " " and not pc.any(pc.match_substring(texts, c)).as_py())
+        # words begin at the first space after another character; the text gets one in front. They are
+        # split at a character that no text has, other than the backslash, which would need another
+        mark = next(c for c in map(chr, range(0x110000)) if c not in " \\" and not pc.any(pc.match_substring(texts, c)).as_py())
         words = pc.split_pattern(pc.replace_substring_regex(texts, "([^ ]) ", r"\1" + mark), mark)
         counts = np.where(pc.utf8_length(texts).to_numpy() > 0, pc.list_value_length(words).to_numpy(), 0)
         coded = words.filter(pa.array(counts > 0)).flatten().dictionary_encode()
