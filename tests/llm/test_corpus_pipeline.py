@@ -44,3 +44,18 @@ def test_copies_go_by_row_where_ids_repeat_or_are_missing(spark, tmp_dir):
     assert sorted(map(tuple, drop_exact_copies(spark, docs, tmp_dir).collect()), key=str) == sorted(want, key=str)
     near = spark.createDataFrame([(1, a), (2, a + " more"), (2, b), (3, c), (3, c), (None, d), (None, d)], "doc_id long, text string")
     assert sorted(map(tuple, drop_near_copies(spark, near, tmp_dir).collect()), key=str) == sorted(want, key=str)
+
+
+def test_other_columns_and_odd_texts_pass_every_stage(spark, tmp_dir):
+    schema = "doc_id long, text string, row_number int, toxicity string, row string, score int, kept int"
+    draw = random.Random(5)
+    long = " ".join(draw.choices(WORDS, k=60_000))
+    rows = [(1, long, 7, "a", "b", 1, 2), (2, "short", None, None, None, None, None), (3, None, 1, "", "", 0, 0)]
+    spark.createDataFrame([(1, 0)], "doc_id long, toxic int").write.parquet(f"{tmp_dir}/labels.parquet")
+    for table in (rows, []):
+        docs = spark.createDataFrame(table, schema)
+        for _, stage in STAGES[:-1]:
+            docs = stage(spark, docs, tmp_dir)
+            assert docs.schema.simpleString() == spark.createDataFrame([], schema).schema.simpleString()
+        assert sorted(map(tuple, docs.collect())) == table
+        assert STAGES[-1][1](spark, docs, tmp_dir).select("doc_id").distinct().count() == len(table)

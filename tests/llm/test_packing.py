@@ -66,6 +66,19 @@ def test_documents_round_trip(spark):
     assert rows.length.sum() == sum(map(len, joined.values())) and max(map(len, joined.values())) <= 512
 
 
+def test_frequent_lengths_are_numbered_in_groups(spark):
+    lengths = [8] * 300 + [1] * 200 + [5, 3] * 40
+    rows = spark.createDataFrame([*enumerate(lengths)], "k long, length long").repartition(4)
+    for group_rows in (7, 1000):
+        places = {}
+        for r in pack(rows, ["k"], capacity=8, group_rows=group_rows).collect():
+            places.setdefault(r.sequence_id, []).append((r.offset, r.length))
+        assert len(places) == 300 + 40 + 25
+        for pieces in map(sorted, places.values()):
+            assert [offset for offset, _ in pieces] == [sum(n for _, n in pieces[:i]) for i in range(len(pieces))]
+            assert sum(n for _, n in pieces) == 8
+
+
 def test_odd_tables(spark):
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string"), FILE).count() == 0
     docs = spark.createDataFrame([(1, "a"), (1, "a"), (None, None)], "id long, body string")

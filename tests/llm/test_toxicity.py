@@ -34,6 +34,17 @@ def test_held_out_texts_and_unseen_spellings():
     assert scores[1] >= 0.5 > max(scores[0], scores[2], scores[3])
 
 
+def test_repeated_ids_and_labels_count_once(spark, monkeypatch):
+    texts, labels = examples(40, 4)
+    copies = [(0, f"{n} {texts[0]}") for n in range(500)] + [(1, texts[1])] * 500
+    docs = spark.createDataFrame([*enumerate(texts), *copies], "doc_id long, text string")
+    known = spark.createDataFrame([(n, int(x)) for n, x in enumerate(labels)] * 3, "doc_id long, toxic int")
+    seen = []
+    monkeypatch.setattr("tillroll.llm.toxicity.train", lambda texts, labels, share: seen.append((len(texts), labels.sum(), share)))
+    train_toxicity(docs, known)
+    assert seen == [(40, labels.sum(), labels.mean())]
+
+
 def test_tables(spark):
     texts, labels = examples(400, 3)
     docs = spark.createDataFrame([*enumerate(texts), (None, None), (1000, ""), (1000, "")], "doc_id long, text string")

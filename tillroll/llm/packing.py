@@ -103,26 +103,31 @@ def _best_fit(counts: dict[int, int], capacity: int) -> list[Bins]:
     return [b for bins in gaps.values() for b in bins]
 
 
-def pack(pieces: DataFrame, order_cols: list[str], length_col: str = "length", capacity: int = 4096, salts: int = 32) -> DataFrame:
+def pack(pieces: DataFrame, order_cols: list[str], length_col: str = "length", capacity: int = 4096, group_rows: int = 1_000_000) -> DataFrame:
     """The rows of ``pieces`` with the ``sequence_id long`` and ``offset long`` that they get.
 
     Lengths are integers from 1 to ``capacity``. ``order_cols`` tell the rows apart and
     make the outcome repeatable. Pieces of one length are interchangeable: only counts
-    per length (and salt) come to the driver, at most ``capacity * salts`` numbers, and
-    go back as a table of places. The salts keep a frequent length from being numbered
-    by one task.
+    come to the driver, and go back as a table of places. Pieces are numbered in groups of
+    one length and about ``group_rows`` pieces, so that no task has to number all those of a
+    frequent length. The driver holds one count for each group.
     """
-    salted = pieces.withColumn("_salt", F.pmod(F.xxhash64(*order_cols), F.lit(salts)).cast("int"))
-    counted = salted.groupBy(F.col(length_col).cast("int").alias("n"), "_salt").count().toPandas().sort_values(["n", "_salt"])
-    if len(counted) and not 1 <= counted["n"].min() <= counted["n"].max() <= capacity:
+    length = F.col(length_col).cast("int")
+    totals = pieces.groupBy(length.alias("n")).count().toPandas()
+    if len(totals) and not 1 <= totals["n"].min() <= totals["n"].max() <= capacity:
         raise ValueError(f"lengths must be from 1 to {capacity}")
-    rank_before = np.zeros((capacity + 1, salts), np.int64)
-    rank_before[counted["n"], counted["_salt"]] = counted.groupby("n")["count"].cumsum() - counted["count"]
+    groups = np.ones(capacity + 1, np.int64)
+    groups[totals["n"]] += totals["count"].to_numpy() // group_rows
+    first_group = np.cumsum(groups) - groups
+    salted = pieces.withColumn("_salt", F.pmod(F.xxhash64(*order_cols), F.get(F.lit(groups), length)).cast("int"))
+    counted = salted.groupBy(length.alias("n"), "_salt").count().toPandas().sort_values(["n", "_salt"])
+    rank_before = np.zeros(groups.sum(), np.int64)
+    rank_before[first_group[counted["n"]] + counted["_salt"]] = counted.groupby("n")["count"].cumsum() - counted["count"]
 
     # per length: from which rank on pieces go to which run of sequences, and where in them
     places, sequences = defaultdict(list), 0
     ranks: Counter = Counter()
-    for bins in pack_lengths(counted.groupby("n")["count"].sum().to_dict(), capacity):
+    for bins in pack_lengths(dict(zip(totals["n"], totals["count"])), capacity):
         offset = 0
         for length, each in Counter(bins.lengths).items():
             places[length].append((ranks[length], sequences, offset, each))
@@ -133,7 +138,7 @@ def pack(pieces: DataFrame, order_cols: list[str], length_col: str = "length", c
 
     def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            rank = frame.pop("_rank").to_numpy() - 1 + rank_before[frame[length_col], frame.pop("_salt")]
+            rank = frame.pop("_rank").to_numpy() - 1 + rank_before[first_group[frame[length_col]] + frame.pop("_salt")]
             frame["sequence_id"], frame["offset"] = 0, 0
             for length, rows in frame.groupby(length_col).indices.items():
                 first, sequence, offset, each = places[length]

@@ -160,13 +160,15 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, most: int = 3000, id_col:
     Half of these have label 1 if there are as many; a hash of the id chooses which. The
     model is corrected for the share that label 1 has among all labels. Labels other than
     0 and 1 and those without a document are ignored. Without any of either label, every
-    text gets about the same score.
+    text gets about the same score. Repeated labels count once, and so does an id that has
+    several texts: with the first of them in alphabetical order.
     """
-    known = labels.select(F.col("doc_id").alias("_id"), F.col("toxic").cast("int").alias("_toxic")).where("_toxic in (0, 1)")
+    known = labels.select(F.col("doc_id").alias("_id"), F.col("toxic").cast("int").alias("_toxic")).where("_toxic in (0, 1)").distinct()
     order = F.xxhash64("_id", F.lit(11))
     sides = [known.where(F.col("_toxic") == side).orderBy(order, "_id").limit(most // 2) for side in (0, 1)]
     rows = docs.select(F.col(id_col).alias("_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    sample = rows.join(F.broadcast(sides[0].union(sides[1])), "_id").toPandas().sort_values(["_id", "text"])
+    sample = rows.join(F.broadcast(sides[0].union(sides[1])), "_id").groupBy("_id", "_toxic").agg(F.min("text").alias("text"))
+    sample = sample.toPandas().sort_values(["_id", "text"])
     share = known.agg(F.avg("_toxic")).first()[0]
     return train(sample["text"].tolist(), sample["_toxic"].to_numpy(np.int64), share)
 
