@@ -69,7 +69,7 @@ def test_documents_round_trip(spark):
 def test_frequent_lengths_are_numbered_in_groups(spark):
     lengths = [8] * 300 + [1] * 200 + [5, 3] * 40
     rows = spark.createDataFrame([*enumerate(lengths)], "k long, length long").repartition(4)
-    for group_rows in (7, 1000):
+    for group_rows in (3, 1000):
         places = {}
         for r in pack(rows, ["k"], capacity=8, group_rows=group_rows).collect():
             places.setdefault(r.sequence_id, []).append((r.offset, r.length))

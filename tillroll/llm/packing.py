@@ -109,15 +109,15 @@ def pack(pieces: DataFrame, order_cols: list[str], length_col: str = "length", c
     Lengths are integers from 1 to ``capacity``. ``order_cols`` tell the rows apart and
     make the outcome repeatable. Pieces of one length are interchangeable: only counts
     come to the driver, and go back as a table of places. Pieces are numbered in groups of
-    one length and about ``group_rows`` pieces, so that no task has to number all those of a
-    frequent length. The driver holds one count for each group.
+    one length: 32, or more where these would hold over ``group_rows`` pieces each. So no
+    task has to number all those of a frequent length. The driver holds a count for each group.
     """
     length = F.col(length_col).cast("int")
     totals = pieces.groupBy(length.alias("n")).count().toPandas()
     if len(totals) and not 1 <= totals["n"].min() <= totals["n"].max() <= capacity:
         raise ValueError(f"lengths must be from 1 to {capacity}")
-    groups = np.ones(capacity + 1, np.int64)
-    groups[totals["n"]] += totals["count"].to_numpy() // group_rows
+    groups = np.full(capacity + 1, 32, np.int64)
+    groups[totals["n"]] = np.maximum(32, totals["count"].to_numpy() // group_rows)
     first_group = np.cumsum(groups) - groups
     salted = pieces.withColumn("_salt", F.pmod(F.xxhash64(*order_cols), F.get(F.lit(groups), length)).cast("int"))
     counted = salted.groupBy(length.alias("n"), "_salt").count().toPandas().sort_values(["n", "_salt"])
