@@ -113,5 +113,7 @@ def test_files_of_other_runs_are_named_and_not_removed(spark, tmp_dir):
     outdated = erase_customers(later, wanted)
     assert contents(later) == want
     for name, folders in outdated.items():
-        assert set(folders) <= old[name] and all(os.path.isdir(f"{later[name].root}/{f}") for f in folders)
+        for folder in folders:  # a part of an old load, or all of it if none of its parts count any more
+            parts = {part for part in old[name] if part == folder or part.startswith(f"{folder}/")}
+            assert parts and not parts & set(later[name].live()) and os.path.isdir(f"{later[name].root}/{folder}")
     assert outdated["customers"] and outdated["baskets"]
