@@ -7,7 +7,7 @@ import re
 from bisect import bisect
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 #: Forms of findings, by how surely the form alone shows a secret.
 PLAIN, ASSIGNED, BEARER, URL, KEY = range(5)
-#: A long run of key characters; it may be a secret if it holds a digit.
+#: A long run of key characters; it may be a secret if it holds a digit and is no longer than
+#: the longest private keys. Longer runs are embedded files.
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_\-]{16,}={0,2}")
+LONGEST = 16_384
 #: Names that credentials are assigned to, and a part of each by which texts without any are skipped.
 SECRET_NAME = (
     r"(?:token(?!i[sz])|secret(?!ar)|passw|passphrase|passcode|(?<![a-z])pass(?![a-z])|pwd|api[_\- ]?key|access[_\- ]?key"
@@ -55,6 +57,7 @@ STAND_IN = re.compile(
     r"|(?:self|this|os|env|process|config|settings|request|args)\..*|[\w.]+[(\[].*",
     re.IGNORECASE | re.DOTALL,
 )
+NAMED = re.compile(r"[\w.\-]*(?:" + SECRET_NAME + "|bearer)", re.IGNORECASE)
 PASSWORD_BEFORE = re.compile(r"""(?:pass|pwd)[\w.\-]*[^\w]*$""", re.IGNORECASE)
 DIGIT, WORD, LETTERS = re.compile(r"\d"), re.compile(r"[^\W\d_]+"), re.compile(r"[a-z]{4,}")
 #: Characters before and after a candidate in which neighbouring words are looked for.
@@ -93,12 +96,18 @@ def _spans(text: str) -> Iterator[tuple[int, int, int]]:
     yield from ((*m.span(1), KEY) for m in PROVIDER_KEY.finditer(text))
     if "bearer" in low:
         yield from ((*m.span(1), BEARER) for m in BEARER_TOKEN.finditer(text))
-    yield from ((*m.span(), PLAIN) for m in CANDIDATE.finditer(text) if DIGIT.search(m[0]))
+    yield from ((*m.span(), PLAIN) for m in CANDIDATE.finditer(text) if _may_be_key(m[0]))
+
+
+def _may_be_key(run: str) -> bool:
+    return len(run) <= LONGEST and bool(DIGIT.search(run))
 
 
 def findings_in(text: str, path: str | None) -> Iterator[Finding]:
     """Private keys, values assigned to names of credentials, passwords in URLs, keys of
-    known providers, bearer tokens, and other long runs of key characters with a digit."""
+    known providers, bearer tokens, and other long runs of key characters with a digit.
+
+    The name of a credential may go on for 40 characters after its telling word."""
     found: list[tuple[int, int, int]] = []
     for span in _spans(text):
         at = bisect(found, span)
@@ -126,6 +135,14 @@ def rule_label(finding: Finding) -> bool:
     return not re.search(r"\s", value) and len(set(value)) > 4 and (mixed and bool(DIGIT.search(value)) or len(value) >= 16 and not value.isdigit())
 
 
+def without_name(finding: Finding) -> Finding | None:
+    """The same value as it would be found without the name that shows what it is; None if it would not be."""
+    if finding.form not in (ASSIGNED, BEARER) or not CANDIDATE.fullmatch(finding.value) or not _may_be_key(finding.value):
+        return None
+    names = list(NAMED.finditer(finding.before))
+    return replace(finding, form=PLAIN, before=finding.before[: names[-1].start()] if names else "")
+
+
 def _kind(c: str) -> int:
     return 0 if c.isdigit() else 1 if c.islower() else 2 if c.isupper() else 3
 
@@ -201,9 +218,17 @@ def _grow(x: np.ndarray, y: np.ndarray, draw: np.random.Generator, depth: int) -
 
 
 def train_forest(findings: list[Finding], is_secret: np.ndarray, trees: int = 30, depth: int = 8, seed: int = 0) -> SecretForest:
-    """Learns from labelled findings. Without any, everything found is a secret."""
+    """Learns from labelled findings. Without any, everything found is a secret.
+
+    A value with the name of a credential is learned from twice, with its name and without
+    it. So the forest also tells by the value and the words around it whether a run without
+    a name is a secret, even where labels come from a rule that only goes by names.
+    """
     if not findings:
         return SecretForest([np.array([[-1, 0, 0, 0, 1.0]])], frozenset(), {}, 1.0)
+    nameless = [(bare, label) for f, label in zip(findings, is_secret) if (bare := without_name(f))]
+    findings = findings + [f for f, _ in nameless]
+    is_secret = np.array([*is_secret, *(label for _, label in nameless)], bool)
     texts = Counter(w for f in findings for w in set(LETTERS.findall(f"{f.before} {f.after}".lower())))
     dictionary = frozenset(w for w, n in texts.items() if n > 1)
     seen = defaultdict(list)
@@ -224,13 +249,14 @@ def train_on_rules(docs: DataFrame, most: int = 3000, id_col: str = "doc_id", te
 
     A hash of a finding and its surroundings chooses them. Repeated findings count once, so
     that copies of a document do not fill the sample, and rare forms are not crowded out.
-    With reviewed findings at hand, pass those to ``train_forest`` instead.
+    Values of over ``LONGEST`` characters are not learned from. With reviewed findings at
+    hand, pass those to ``train_forest`` instead.
     """
     columns = ["value", "before", "after", "path", "form"]
 
     def sample(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            rows = [(f.value, f.before, f.after, f.path, f.form) for text, path in zip(frame["text"], frame["path"]) for f in findings_in(text, path)]
+            rows = [(f.value, f.before, f.after, f.path, f.form) for text, path in zip(frame["text"], frame["path"]) for f in findings_in(text, path) if len(f.value) <= LONGEST]
             yield pd.DataFrame(rows, columns=columns)
 
     found = _rows(docs, id_col, text_col, path_col).select("text", "path").mapInPandas(sample, "value string, before string, after string, path string, form int")
