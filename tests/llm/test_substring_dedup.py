@@ -56,3 +56,21 @@ def test_odd_tables(spark):
     docs = spark.createDataFrame(rows, "id long, body string, version int")
     got = sorted(remove_repeats(docs, id_col="id", text_col="body").collect(), key=str)
     assert sorted((r.doc_id or 0, r.n_removed) for r in got) == [(0, 0), (0, 0), (1, 0), (1, 0), (1, 0), (2, 30)]
+
+
+def test_many_texts_under_one_id(spark):
+    """Texts of one id are told apart, however many there are and whatever their length."""
+    words = [f"w{n}" for n in range(3000)]
+    rows = [(5, " ".join(words[n : n + 1] * 3 + [f"x{n}-{k}" for k in range(n % 40)])) for n in range(1500)]
+    passage = " ".join(words[:30])
+    rows += [(5, passage), (6, "new " + passage), (7, passage + " end")]
+    got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.n_removed for r in got.where("n_removed > 0").collect()} == {6: 30, 7: 30}
+    assert got.count() == len(rows)
+
+
+def test_a_passage_in_most_documents(spark):
+    passage = " ".join(f"p{n}" for n in range(60))
+    rows = [(n, f"{n} a{n} {passage} b{n} {n}") for n in range(400)]
+    got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(8))
+    assert {(r.doc_id == 0, r.n_removed, r.text.count("p")) for r in got.collect()} == {(True, 0, 60), (False, 60, 0)}

@@ -1,9 +1,9 @@
 """Removing passages that occur earlier in the corpus.
 
-Documents are parsed against all text before them, as in relative Lempel-Ziv
-compression: stretches that can be copied from earlier text are duplicates. The text to
-copy from is indexed in blocks, the partitions of a shuffle, by a few content-chosen
-places per passage instead of every position:
+Texts are cut into factors, and stretches that can be copied from earlier text are
+duplicates. Unlike in a greedy Lempel-Ziv parse, a text alone decides where it is cut, so
+that equal passages meet in one shuffle. They are found by a few content-chosen places per
+passage instead of every position:
 
 - Of the 20-word windows of a text, neighbours mostly have the same *anchor*: the 6-word
   group in them with the smallest hash. A maximal run of windows with one anchor is a
@@ -21,12 +21,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.storage import stored_table
+from tillroll.llm.storage import stored, stored_table
 
 ANCHOR_WORDS = 6
+#: Keys with this share of all repeated factors are frequent; their rows are dealt to so many tasks.
+FREQUENT, SALTS = 0.001, 64
 _BASE, _WORD_BASE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 _BYTE_CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64)
 _IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -121,25 +123,35 @@ def _keys(batch: pa.RecordBatch) -> tuple[list, list]:
     return batch.column(0).to_pylist(), batch.column(1).to_pylist()
 
 
-def _spans(version: int | np.ndarray, first: np.ndarray, size: np.ndarray | int) -> np.ndarray:
-    """A text's version, a window in it and a number of windows as one integer, in this order."""
-    return (np.int64(version) << 48) + (first << 16) + size
+def _spans(first: np.ndarray, size: np.ndarray | int) -> np.ndarray:
+    """A window of a text and a number of windows from there on as one integer."""
+    return (first << 16) + size
 
 
 def _windows_of(spans: list[int] | None) -> tuple[np.ndarray, np.ndarray]:
     """First window and number of windows of each span."""
     spans = np.array(spans or [], np.int64)
-    return spans >> 16 & 0xFFFFFFFF, spans & 0xFFFF
+    return spans >> 16, spans & 0xFFFF
 
 
-def _version() -> Column:
-    return F.shiftright("span", 48).cast("short").alias("version")
+def _dealt_join(rows: DataFrame, side: DataFrame, keys: list[str], how: str, frequent: DataFrame) -> DataFrame:
+    """``rows`` joined with ``side``, which has one row per key, without a task that gets all rows of a key.
+
+    ``frequent`` lists at most ``1 / FREQUENT`` keys. Their rows are dealt to ``SALTS`` tasks
+    by a hash, each of which gets a copy of the key's row in ``side``.
+    """
+    marked = F.broadcast(frequent.withColumn("frequent", F.lit(True)))
+    salt = F.when(F.col("frequent"), F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS)).cast("int")).otherwise(0)
+    salts = F.when(F.col("frequent"), F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
+    rows = rows.join(marked, keys, "left").withColumn("salt", salt).drop("frequent")
+    side = side.join(marked, keys, "left").withColumn("salt", F.explode(salts)).drop("frequent")
+    return rows.join(side, [*keys, "salt"], how).drop("salt")
 
 
 def repeated_windows(rows: DataFrame, window: int) -> DataFrame:
-    """``doc_id, span``: runs of windows that occur in earlier documents.
+    """``doc_id, version, span``: runs of windows that occur in earlier documents.
 
-    ``rows`` has ``doc_id long, version short, text string``; null ids are passed over.
+    ``rows`` has ``doc_id long, version long, text string``; null ids are passed over.
     Repeats within one document are left to ``repeated_words``, which sees them anyway.
 
     ``rows`` is joined here as it is in ``remove_repeats``, so that Spark shuffles the texts
@@ -158,18 +170,23 @@ def repeated_windows(rows: DataFrame, window: int) -> DataFrame:
                 if doc_id is None:
                     continue
                 first, size, anchor, content = Parsed(text, window).factors()
-                found.append((np.full(len(first), doc_id), _spans(version, first, size), anchor, content))
-            yield from gathered(found, "doc_id span anchor content")
+                found.append((np.full(len(first), doc_id), np.full(len(first), version), _spans(first, size), anchor, content))
+            yield from gathered(found, "doc_id version span anchor content")
 
-    every = rows.mapInArrow(factors, "doc_id long, span long, anchor long, content long")
-    shared = every.groupBy("anchor").count().where("count > 1").select("anchor")
+    every = rows.mapInArrow(factors, "doc_id long, version long, span long, anchor long, content long")
+    shared = stored(every.groupBy("anchor").count().where("count > 1"))
+    least = FREQUENT * (shared.agg(F.sum("count")).first()[0] or 0)
+    frequent = shared.where(F.col("count") > least).select("anchor")
     # most factors have an anchor of their own and are new; the rest are few enough to keep
-    known = stored_table(every.join(shared, "anchor", "left_semi"))
-    place = F.struct("doc_id", "span")
-    sources = known.groupBy("anchor", "content").agg(F.min(place).alias("source"))
-    copied = known.join(sources, ["anchor", "content"]).where(place > F.col("source"))
+    known = stored_table(_dealt_join(every, shared.select("anchor"), ["anchor"], "left_semi", frequent))
+    place = F.struct("doc_id", "version", "span")
+    sources = stored_table(known.groupBy("anchor", "content").agg(F.min(place).alias("source"), F.count("*").alias("n")))
+    again = sources.where("n > 1").select("anchor", "content", "source")
+    copied = _dealt_join(known, again, ["anchor", "content"], "inner", sources.where(F.col("n") > least).select("anchor", "content"))
+    copied = copied.where(place > F.col("source"))
     unsettled = sources.groupBy("anchor").count().where("count > 1").select("anchor")
-    spans = sources.join(unsettled, "anchor", "left_semi").select("source.*").groupBy("doc_id", _version()).agg(F.collect_list("span").alias("spans"))
+    spans = _dealt_join(sources.select("anchor", "source"), unsettled, ["anchor"], "left_semi", frequent)
+    spans = spans.select("source.*").groupBy("doc_id", "version").agg(F.collect_list("span").alias("spans"))
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -182,14 +199,14 @@ def repeated_windows(rows: DataFrame, window: int) -> DataFrame:
                 key, own = np.unique(parsed.windows(at), return_index=True)
                 at = at[own]
                 anchor = parsed.without_place(parsed.anchors()[at])
-                found.append((np.full(len(at), doc_id), _spans(version, at, 1), anchor, key))
-            yield from gathered(found, "doc_id span anchor key")
+                found.append((np.full(len(at), doc_id), np.full(len(at), version), _spans(at, 1), anchor, key))
+            yield from gathered(found, "doc_id version span anchor key")
 
     single = rows.join(spans, ["doc_id", "version"], "left").select("doc_id", "version", "text", "spans")
-    single = single.mapInArrow(windows, "doc_id long, span long, anchor long, key long")
+    single = single.mapInArrow(windows, "doc_id long, version long, span long, anchor long, key long")
     earliest = single.groupBy("anchor", "key").agg(F.min(place).alias("source"), F.count("*").alias("n")).where("n > 1")
     found = single.join(earliest, ["anchor", "key"]).where(place > F.col("source"))
-    return copied.select("doc_id", "span").union(found.select("doc_id", "span"))
+    return copied.select("doc_id", "version", "span").union(found.select("doc_id", "version", "span"))
 
 
 def repeated_words(text: bytes, window: int, spans: list[int] | None) -> np.ndarray:
@@ -227,11 +244,11 @@ def remove_repeats(docs: DataFrame, window: int = 20, id_col: str = "doc_id", te
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(
         F.col(id_col).cast("long").alias("doc_id"),
-        F.pmod(F.xxhash64(text), F.lit(1 << 15)).cast("short").alias("version"),
+        F.xxhash64(text).alias("version"),
         text.alias("text"),
     )
     spans = repeated_windows(rows, window)
-    spans = spans.groupBy("doc_id", _version()).agg(F.collect_list("span").alias("spans"))
+    spans = spans.groupBy("doc_id", "version").agg(F.collect_list("span").alias("spans"))
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
