@@ -87,3 +87,11 @@ def test_recommendations_have_the_best_scores_of_all_products(spark):
         best = sorted(score.keys() - products, key=lambda p: (-score[p], p))[:5]
         want |= {(customer, rank, p) for rank, p in enumerate(best, 1)}
     assert set(map(tuple, recommend_products(baskets, CUTOFF).collect())) == want
+
+
+def test_no_row_holds_all_partners_of_a_product(spark, monkeypatch):
+    monkeypatch.setattr("tillroll.operators.predictions.BROADCAST_MAX_ROWS", 0)
+    rows = [(20220501, f"c{n % 9}", "t", f"o{n}", [(1.0, "bread"), (1.0, f"p{n % 40}")]) for n in range(80)]
+    found = recommend_products(spark.createDataFrame(rows, BASKET_SCHEMA), CUTOFF)
+    assert "collect_list(struct" not in found._jdf.queryExecution().toString()
+    assert found.count() == 45

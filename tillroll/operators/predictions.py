@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.times import filing_day
 from tillroll.operators.itemsets import basket_sets, product_pairs
 from tillroll.operators.joins import BROADCAST_MAX_ROWS, join_dimension
+from tillroll.session import stored
 
 #: Customers with more baskets in half of the past (such as a guest account) do not shape the model.
 USUAL_BASKETS = 50
 #: Baskets that a product's own share of all baskets counts for, beside those it was seen in.
 PRIOR_BASKETS = 100
+#: The first section of a product's partners holds ranks 1 to 16, the last one kept in copies those up to 1024.
+FIRST_SECTION, LAST_COPIED_SECTION = 2, 5
+#: A popular product's first partners are kept once for so many baskets.
+BUYERS_PER_COPY = 10_000
 
 
 def return_probabilities(baskets: DataFrame, cutoff: int = 20220601, horizon_days: int = 30) -> DataFrame:
@@ -51,34 +56,61 @@ def recommend_products(baskets: DataFrame, cutoff: int = 20220601, k: int = 5) -
     past = baskets.where(F.col("date") < cutoff)
     total = past.agg(F.count("*")).scalar()
     sold = basket_sets(past).select(F.explode("items").alias("product_id")).groupBy("product_id").agg(F.count("*").alias("baskets"))
-    # one row per catalogue product
-    popular = sold.select("product_id", "baskets", F.row_number().over(Window.orderBy(F.desc("baskets"), "product_id")).alias("place"))
-    bought = past.where("customer_id is not null").select("customer_id", F.explode(F.col("items")["product_id"]).alias("product_id"))
-    bought = bought.where("product_id is not null").distinct()
+    # one row per catalogue product; from here on its place stands for its id
+    popular = stored(sold.select("product_id", "baskets", F.row_number().over(Window.orderBy(F.desc("baskets"), "product_id")).alias("place")))
+    bound = {"max_broadcast_rows": BROADCAST_MAX_ROWS}
+    bought = past.where("customer_id is not null").select("customer_id", F.explode(F.array_distinct(F.col("items")["product_id"])).alias("product_id"))
+    bought = join_dimension(bought.where("product_id is not null").distinct(), popular, "product_id", "inner", **bound)
+    bought = stored(bought.select("customer_id", "place", "baskets"))
 
     # the most popular products that are missing among those bought
-    places = join_dimension(bought, popular.select("product_id", "place"), "product_id").groupBy("customer_id").agg(F.collect_list("place").alias("own"))
-    last = F.least(F.size("own") + k, popular.agg(F.count("*").cast("int")).scalar())
-    missing = F.slice(F.array_except(F.sequence(F.lit(1), last), "own"), 1, k)
+    own = bought.groupBy("customer_id").agg(F.collect_list("place").alias("own"))
+    reach = F.size("own") + k
+    missing = F.slice(F.array_except(F.sequence(F.lit(1), F.least(reach, F.lit(popular.count()).cast("int"))), "own"), 1, k)
     share = (F.col("baskets") / total).alias("score")
-    general = join_dimension(places.select("customer_id", F.explode(missing).alias("place")), popular, "place").select("customer_id", "product_id", share)
+    missed = own.select("customer_id", reach.alias("reach"), F.explode(missing).alias("place"))
+    general = stored(join_dimension(missed, popular.select("place", "baskets"), "place", "inner", **bound).select("customer_id", "reach", "place", share))
 
-    pairs = product_pairs(past)
-    both = pairs.union(pairs.select("product_b", "product_a", "baskets")).toDF("product_id", "other", "together")
-    counts = sold.select(F.col("product_id").alias("other"), F.col("baskets").alias("other_baskets"))
-    drawn = (F.col("together") + PRIOR_BASKETS * F.col("other_baskets") / total) / (F.col("baskets") + PRIOR_BASKETS)
-    # each product's partners, best first
-    scores = both.join(sold, "product_id").join(counts, "other").select("product_id", (-drawn).alias("minus_score"), "other")
-    partners = scores.groupBy("product_id").agg(F.array_sort(F.collect_list(F.struct("minus_score", "other"))).alias("partners"))
-    # a customer's own products can fill as many places of a list, and k others already have the least general score
-    least = general.groupBy("customer_id").agg(F.min("score").alias("least"))
-    reach = places.select("customer_id", (F.size("own") + k).alias("reach")).join(least, "customer_id")
-    # popular products are in many baskets, so their rows must not meet in one task
-    with_partners = join_dimension(bought.join(reach, "customer_id"), partners, "product_id", "inner", size_source=pairs, max_broadcast_rows=BROADCAST_MAX_ROWS // 2)
-    near = with_partners.select("customer_id", "least", F.explode(F.slice("partners", 1, F.col("reach"))).alias("x"))
-    related = near.where(-F.col("x.minus_score") >= F.col("least")).groupBy("customer_id", F.col("x.other").alias("product_id"))
-    related = related.agg(F.max(-F.col("x.minus_score")).alias("score")).join(bought, ["customer_id", "product_id"], "left_anti")
-
-    scored = general.union(related).groupBy("customer_id", "product_id").agg(F.max("score").alias("score"))
+    # a customer's own products can fill as many ranks among a product's partners, and k others already have the least general score
+    least = general.groupBy("customer_id").agg(F.min("score").alias("least"), F.max("reach").alias("reach"))
+    wanted = bought.join(least, "customer_id").withColumn("section", F.explode(F.sequence(F.lit(FIRST_SECTION), _section("reach"))))
+    wanted = wanted.select("customer_id", "place", "section", "least", "reach", F.pmod(F.xxhash64("customer_id"), _copies()).alias("copy"))
+    partners = _partners(past, popular, total, bound)
+    near = wanted.join(partners, ["place", "section", "copy"]).where("score >= least and partner_rank <= reach")
+    related = near.groupBy("customer_id", F.col("partner").alias("place")).agg(F.max("score").alias("score"))
+    related = related.join(bought, ["customer_id", "place"], "left_anti").select("customer_id", "place", "score")
+
+    scored = general.select("customer_id", "place", "score").union(related).groupBy("customer_id", "place").agg(F.max("score").alias("score"))
+    named = join_dimension(scored, popular.select("place", "product_id"), "place", "inner", **bound)
     best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
-    return scored.select("customer_id", F.row_number().over(best).alias("rank"), "product_id").where(F.col("rank") <= k)
+    return named.select("customer_id", F.row_number().over(best).alias("rank"), "product_id").where(F.col("rank") <= k)
+
+
+def _section(rank: str) -> Column:
+    """Partners are read in sections, each with ranks up to four times those of the one before."""
+    return F.greatest(F.lit(FIRST_SECTION), F.ceil(F.log2(rank) / 2).cast("int"))
+
+
+def _copies() -> Column:
+    """In how many copies a section is kept, so that the buyers of a popular product are dealt over as many tasks."""
+    return F.when(F.col("section") <= LAST_COPIED_SECTION, F.ceil(F.col("baskets") / BUYERS_PER_COPY)).otherwise(F.lit(1))
+
+
+def _partners(past: DataFrame, popular: DataFrame, total: int, bound: dict) -> DataFrame:
+    """For each product those bought with it at least as often as by chance, ranked by score.
+
+    The others score no more than their share of all baskets, which counts anyway.
+    """
+    pairs = product_pairs(past)
+    for side in "ab":
+        product = popular.select(F.col("product_id").alias(f"product_{side}"), F.struct("place", F.col("baskets").alias("sold")).alias(side))
+        pairs = join_dimension(pairs, product, f"product_{side}", "inner", **bound).drop(f"product_{side}")
+    likely = pairs.where(F.col("baskets") * total >= F.col("a.sold") * F.col("b.sold"))
+    both = F.explode(F.array(F.struct(F.col("a").alias("x"), F.col("b").alias("y")), F.struct(F.col("b").alias("x"), F.col("a").alias("y"))))
+    drawn = (F.col("together") + PRIOR_BASKETS * F.col("s.y.sold") / total) / (F.col("s.x.sold") + PRIOR_BASKETS)
+    links = likely.select(F.col("baskets").alias("together"), both.alias("s"))
+    links = links.select(F.col("s.x.place").alias("place"), F.col("s.x.sold").alias("baskets"), F.col("s.y.place").alias("partner"), drawn.alias("score"))
+    # equal scores share a rank, so that no section ends between them
+    ranked = links.withColumn("partner_rank", F.rank().over(Window.partitionBy("place").orderBy(F.desc("score"))))
+    ranked = ranked.withColumn("section", _section("partner_rank"))
+    return ranked.withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), _copies() - 1))).drop("baskets")
