@@ -64,3 +64,10 @@ def test_a_later_call_merges_into_the_stored_table(spark, tmp_dir):
         path = jobs.order_upsert_job(spark, baskets, f"{tmp_dir}/orders", [[day]])
     got = {r.order_number: (r.customer_id, r.versions) for r in spark.read.parquet(path).collect()}
     assert got == {"o1": ("d", 2), "o2": ("c", 1)}
+
+
+def test_each_version_stores_its_orders_once(spark, tmp_dir):
+    baskets = spark.createDataFrame([(20220601, "c", "t", "o1", []), (20220602, "d", "t", "o1", [])], BASKET_SCHEMA)
+    path = jobs.order_upsert_job(spark, baskets, f"{tmp_dir}/orders", [[20220601], [20220602]])
+    assert [(r.customer_id, r.versions) for r in spark.read.parquet(path).collect()] == [("d", 2)]
+    assert os.listdir(f"{tmp_dir}/orders/state/v=1") == ["versions"]

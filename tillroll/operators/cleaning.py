@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.costs import cost_value
 from tillroll.operators.joins import BROADCAST_MAX_ROWS, join_dimension
-from tillroll.operators.upsert import batch_state
+from tillroll.operators.upsert import latest_orders
 from tillroll.tables import BASKET_COLUMNS
 
 
@@ -32,7 +32,7 @@ def processed_sales(
     repeated customer or catalogue rows never add or multiply a line. Each export is
     joined once, by the plain form of its ids.
     """
-    latest, _ = batch_state(baskets)
+    latest = latest_orders(baskets)
     unnumbered = baskets.where(F.col("order_number").isNull()).select(*BASKET_COLUMNS).distinct()
     lines = (
         latest.select(*BASKET_COLUMNS)

@@ -4,7 +4,7 @@ State is two tables, both keyed by order number:
 
 * ``versions`` - one row per distinct record content seen for an order (its
   SHA-256 content digest), so exact resends count once however often they arrive;
-* ``current`` - the latest version of each order: greatest filing date, then
+* the orders themselves - the latest version of each order: greatest filing date, then
   greatest purchase datetime as text (null lowest), then greatest digest as a
   deterministic tie-break between different contents.
 
@@ -16,11 +16,13 @@ aggregate, so one heavily refiled order never gathers its rows in one place.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.keys import content_digest
-from tillroll.tables import BASKET_COLUMNS, require_columns
+from tillroll.tables import BASKET_COLUMNS, BASKET_SCHEMA, require_columns
 
 ORDER_COLUMNS = ["order_number", "date", "customer_id", "datetime", "items", "versions"]
 _PAYLOAD = ["date", "customer_id", "datetime", "items"]
@@ -34,54 +36,44 @@ def with_digest(baskets: DataFrame) -> DataFrame:
     )
 
 
-def _latest(rows: DataFrame) -> DataFrame:
-    ranked = F.max(
-        F.struct(
-            F.col("date").alias("date"),
-            F.col("datetime").alias("datetime"),
-            F.col("digest").alias("digest"),
-            F.col("customer_id").alias("customer_id"),
-            F.col("items").alias("items"),
-        )
-    )
-    return rows.groupBy("order_number").agg(ranked.alias("__v")).select(
-        "order_number",
-        F.col("__v.date").alias("date"),
-        F.col("__v.customer_id").alias("customer_id"),
-        F.col("__v.datetime").alias("datetime"),
-        F.col("__v.items").alias("items"),
-        F.col("__v.digest").alias("digest"),
-    )
+def _counted(rows: DataFrame) -> DataFrame:
+    """The latest version of each order, with the sum of ``versions`` over its rows."""
+    latest = F.max(F.struct("date", "datetime", F.unhex("digest").alias("digest"), "customer_id", "items")).alias("latest")
+    dealt = [c for c in rows.columns if c == "bucket"]
+    orders = rows.groupBy(*dealt, "order_number").agg(latest, F.sum("versions").alias("versions"))
+    return orders.select("order_number", *(f"latest.{c}" for c in _PAYLOAD), "versions", *dealt)
 
 
-def batch_state(baskets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(current, versions)`` for one batch of basket rows."""
-    rows = with_digest(baskets)
-    versions = rows.select("order_number", "digest").distinct()
-    return _latest(rows), versions
+def latest_orders(baskets: DataFrame) -> DataFrame:
+    """The latest version of each order, as basket rows."""
+    return _counted(with_digest(baskets).withColumn("versions", F.lit(0))).select(*BASKET_COLUMNS)
 
 
-def merge_state(
-    current: DataFrame | None, versions: DataFrame | None, baskets: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Merge a batch of basket rows into stored ``(current, versions)`` tables."""
-    new_current, new_versions = batch_state(baskets)
-    if current is not None:
-        new_current = _latest(current.select(*new_current.columns).unionByName(new_current))
+def merge_versions(versions: DataFrame | None, baskets: DataFrame) -> DataFrame:
+    """``order_number, digest`` of each distinct record, of stored ``versions`` and a batch of basket rows."""
+    rows = with_digest(baskets).select("order_number", "digest")
     if versions is not None:
-        new_versions = versions.select("order_number", "digest").unionByName(new_versions).distinct()
-    return new_current, new_versions
+        rows = versions.select("order_number", "digest").unionByName(rows)
+    distinct = rows.select("order_number", F.unhex("digest").alias("digest")).distinct()
+    return distinct.select("order_number", F.lower(F.hex("digest")).alias("digest"))
 
 
-def current_orders(current: DataFrame, versions: DataFrame) -> DataFrame:
-    """The published table: latest version of each order and its version count."""
-    counts = versions.groupBy("order_number").agg(F.count(F.lit(1)).alias("versions"))
-    return current.join(counts, "order_number", "left").select(
-        "order_number", *_PAYLOAD, F.coalesce(F.col("versions"), F.lit(0)).cast("long").alias("versions")
-    )
+def merge_orders(
+    orders: DataFrame | None, versions: DataFrame, baskets: DataFrame, deal: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """The current-orders table after a batch of basket rows.
+
+    ``orders`` is the table before it, and ``versions`` already holds the batch's records.
+    Each order's row moves once: digests are taken anew, and versions are counted in the same step.
+    For a table in buckets, ``deal`` deals the rows into them before that step.
+    """
+    rows = with_digest(baskets if orders is None else orders.select(*BASKET_COLUMNS).unionByName(baskets.select(*BASKET_COLUMNS)))
+    nothing = [F.lit(None).cast(BASKET_SCHEMA[c].dataType).alias(c) for c in _PAYLOAD]
+    counts = versions.select("order_number", *nothing, F.lit(None).cast("string").alias("digest"), F.lit(1).alias("versions"))
+    both = rows.withColumn("versions", F.lit(0)).unionByName(counts)
+    return _counted(deal(both) if deal else both)
 
 
 def upsert_orders(baskets: DataFrame) -> DataFrame:
     """The current-orders table of a set of basket rows, in one pass."""
-    current, versions = batch_state(baskets)
-    return current_orders(current, versions)
+    return merge_orders(None, merge_versions(None, baskets), baskets)

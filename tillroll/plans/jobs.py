@@ -25,7 +25,7 @@ from tillroll.operators.lines import DEFAULT_START_DATE
 from tillroll.operators.pricing import DEFAULT_PRICE_THRESHOLD, flag_high_price, price_band_summary, validate_costs
 from tillroll.operators.quality import quarantine_reason
 from tillroll.operators.scoring import ORDER_KEY, order_sums, score_orders
-from tillroll.operators.upsert import current_orders, merge_state
+from tillroll.operators.upsert import merge_orders, merge_versions
 from tillroll.sources.buckets import BucketedTable
 from tillroll.sources.io import (
     DEFAULT_TABLE_FORMAT,
@@ -313,13 +313,12 @@ def order_upsert_job(
     last = _last_version(spark, root)
     for n, dates in enumerate(batch_dates or [None], last + 1):
         rows = baskets if dates is None else baskets.where(F.col("date").isin([int(d) for d in dates]))
-        stored = [None, None]
+        orders = versions = None
         if n:
-            stored = [read_table(spark, "parquet", f"{root}/state/v={n - 1}/{part}") for part in ("current", "versions")]
-        for part, merged in zip(("current", "versions"), merge_state(*stored, rows)):
-            merged.write.mode("overwrite").parquet(f"{root}/state/v={n}/{part}")
-        current, versions = (read_table(spark, "parquet", f"{root}/state/v={n}/{part}") for part in ("current", "versions"))
-        current_orders(current, versions).write.mode("overwrite").parquet(f"{root}/v={n}")
+            orders, versions = (read_table(spark, "parquet", path) for path in (f"{root}/v={n - 1}", f"{root}/state/v={n - 1}/versions"))
+        merge_versions(versions, rows).write.mode("overwrite").parquet(f"{root}/state/v={n}/versions")
+        versions = read_table(spark, "parquet", f"{root}/state/v={n}/versions")
+        merge_orders(orders, versions, rows).write.mode("overwrite").parquet(f"{root}/v={n}")
         spark.range(n, n + 1, 1, 1).select(F.col("id").alias("version")).write.mode("append").parquet(f"{root}/commits")
         own.add(n, f"{root}/v={n}", f"{root}/state/v={n}")
         last = n
