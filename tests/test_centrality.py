@@ -40,3 +40,9 @@ def test_separate_groups_and_no_pairs(spark):
     rows = [(20220601, "c", "t", "o", [(1.0, p) for p in s]) for s in sets]
     assert len(compare(spark.createDataFrame(rows, BASKET_SCHEMA))) == 10
     assert central_products(spark.createDataFrame(rows[-2:], BASKET_SCHEMA)).count() == 0
+
+
+def test_more_products_than_one_broadcast_takes(spark, monkeypatch):
+    monkeypatch.setattr("tillroll.operators.centrality.BROADCAST_MAX_ROWS", 4)
+    rows = [(20220601, "c", "t", "o", [(1.0, p) for p in s]) for s in ["abc", "bcd", "efgh", "ha"]]
+    assert len(compare(spark.createDataFrame(rows, BASKET_SCHEMA))) == 8
