@@ -12,7 +12,8 @@ from conftest import data_root
 from tillroll import streaming
 from tillroll.operators import quality, scoring, upsert
 from tillroll.sources import io
-from tillroll.tables import Tables
+from tillroll.sources.buckets import BucketedTable
+from tillroll.tables import BASKET_SCHEMA, Tables
 
 
 def feed_in_two_parts(spark, baskets, base, start):
@@ -91,3 +92,13 @@ def test_final_days_are_complete_when_files_arrive_out_of_order(spark, tmp_dir):
     ).awaitTermination()
     final = spark.read.parquet(os.path.join(table, "final")).orderBy("event_day").collect()
     assert [(r["event_day"].day, r["baskets"]) for r in final] == [(d, 4) for d in range(1, 5)]
+
+
+def test_the_order_stream_keeps_digests_of_old_records_only(spark, tmp_dir):
+    for day, customer in ((20220601, "c"), (20220602, "d")):
+        baskets = spark.createDataFrame([(day, customer, "t", "o1", [])], BASKET_SCHEMA)
+        io.write_baskets_json(baskets, f"{tmp_dir}/pos", "append")
+        stream = streaming.basket_stream(spark, f"{tmp_dir}/pos")
+        streaming.start_order_upsert(stream, f"{tmp_dir}/table", f"{tmp_dir}/checkpoint").awaitTermination()
+    assert [(r.customer_id, r.versions) for r in streaming.published(spark, f"{tmp_dir}/table", "orders").collect()] == [("d", 2)]
+    assert BucketedTable(spark, f"{tmp_dir}/table/contents", ["order_number"]).read().columns == ["order_number", "digest"]

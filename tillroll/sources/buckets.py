@@ -38,9 +38,9 @@ class BucketedTable:
     def _read(self, folders: list[str]) -> DataFrame | None:
         return self.spark.read.parquet(*folders) if folders else None
 
-    def read(self, buckets: list[int] | None = None) -> DataFrame | None:
-        """All rows, or those of some buckets; None while nothing is stored there."""
-        folders = self._folders()
+    def read(self, buckets: list[int] | None = None, before: int | None = None) -> DataFrame | None:
+        """All rows, or those of some buckets, now or before a version; None while nothing is stored there."""
+        folders = self._folders(before)
         return self._read([folder for b, folder in sorted(folders.items()) if buckets is None or b in buckets])
 
     def last_version(self) -> int:
@@ -68,10 +68,14 @@ class BucketedTable:
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
 
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with their ``bucket``, those of one bucket together."""
+        return rows.withColumn("bucket", self._bucket()).repartition("bucket")
+
     def replace(self, rows: DataFrame, buckets: list[int], version: int) -> None:
-        """Store ``rows`` as the whole content of ``buckets``, each of which must have some."""
+        """Store ``rows`` as the whole content of ``buckets``, each of which must have some; rows that ``deal`` gave stay where they are."""
         folder = f"{self.root}/v={version}-{uuid.uuid4().hex[:8]}"
-        dealt = rows.withColumn("bucket", self._bucket()).repartition("bucket")
+        dealt = rows if "bucket" in rows.columns else self.deal(rows)
         dealt.write.partitionBy("bucket").parquet(folder)
         entry = self.spark.createDataFrame([(folder, buckets, self.buckets)], _LOG.rsplit(",", 1)[0])
         entry.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/_log/version={version}")

@@ -27,7 +27,7 @@ from tillroll.operators.lines import DEFAULT_START_DATE
 from tillroll.operators.reports import basket_line_facts
 from tillroll.operators.scoring import ORDER_KEY, customer_copies, order_sums, score_orders
 from tillroll.operators.sessions import SESSION_GAP_SECONDS, basket_sessions, join_sessions
-from tillroll.operators.upsert import upsert_orders, with_digest
+from tillroll.operators.upsert import merge_orders, with_digest
 from tillroll.plans.jobs import merge_order_sums
 from tillroll.sources.buckets import BucketedTable
 from tillroll.sources.io import OwnVersions, read_if_stored, read_table
@@ -171,7 +171,7 @@ def start_daily_sales(
             F.sum("amount").alias("units"),
             F.sum("revenue").alias("revenue"),
         )
-        scaled = join_dimension(per_customer, copies, "customer_id", size_source=customers).select(
+        scaled = join_dimension(per_customer, copies, "customer_id").select(
             "event_day",
             "baskets",
             "units",
@@ -230,15 +230,15 @@ def start_order_upsert(
 ) -> StreamingQuery:
     """Merge arriving baskets into the current-orders table, ``published`` as ``orders``.
 
-    ``contents`` holds each distinct record of an order once, so that resends and batches
-    that are applied again change nothing.
+    ``contents`` holds the digest of each distinct record of an order once, so that resends and
+    batches that are applied again change nothing.
     """
     contents, orders = (BucketedTable(stream.sparkSession, f"{table_root}/{part}", ["order_number"]) for part in ("contents", "orders"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        touched = contents.merge(with_digest(batch), lambda rows: rows.dropDuplicates(["order_number", "digest"]), batch_id)
+        touched = contents.merge(with_digest(batch).select("order_number", "digest"), lambda rows: rows.distinct(), batch_id)
         if touched:
-            orders.replace(upsert_orders(contents.read(touched)), touched, batch_id)
+            orders.replace(merge_orders(orders.read(touched, before=batch_id), contents.read(touched), batch, orders.deal), touched, batch_id)
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return _start(writer, available_now, interval)
