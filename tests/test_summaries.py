@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from compare import assert_same_rows
 from conftest import data_root
 from tillroll.operators import approx, itemsets, pricing, scoring
-from tillroll.tables import Tables
+from tillroll.operators.reports import product_revenue_ranking
+from tillroll.tables import BASKET_SCHEMA, CUSTOMER_SCHEMA, PRODUCT_SCHEMA, Tables
 
 FOLDERS = ["sf0.001", "odd"]
 
@@ -150,3 +151,13 @@ def test_unit_price_ignores_repeated_customer_and_catalogue_rows(spark):
     customers = spark.createDataFrame([("n", "c", "x")] * 2, CUSTOMER_SCHEMA)
     products = spark.createDataFrame([("p", "p", "5")] * 3 + [("u", "unpriced", "n/a")], PRODUCT_SCHEMA)
     assert [r["avg_unit_price"] for r in segments.customer_segments(baskets, customers, products).collect()] == [5.0]
+
+
+def test_revenue_needs_only_customers_with_several_rows(spark):
+    baskets = spark.createDataFrame([(20220601, f"c{n}", "t", f"o{n}", [(2.0, "p1")]) for n in range(4)], BASKET_SCHEMA)
+    customers = spark.createDataFrame([(f"n{n}", f"c{n % 4}", "Oslo") for n in range(5)], CUSTOMER_SCHEMA)
+    products = spark.createDataFrame([("Tea", "p1", "3")], PRODUCT_SCHEMA)
+    ranked = product_revenue_ranking(baskets, customers, products, max_broadcast_rows=1)
+    assert [tuple(r) for r in ranked.collect()] == [(1, "p1", 30.0, 10.0)]
+    grouped = [line for line in ranked._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate [" in line]
+    assert not any("product_id" in line and "customer_id" in line for line in grouped)
