@@ -10,6 +10,7 @@ from compare import normalize
 from conftest import data_root
 from tillroll.operators import upsert
 from tillroll.plans import jobs
+from tillroll.sources.io import OwnVersions
 from tillroll.tables import BASKET_COLUMNS, BASKET_SCHEMA, Tables
 
 
@@ -71,3 +72,16 @@ def test_each_version_stores_its_orders_once(spark, tmp_dir):
     path = jobs.order_upsert_job(spark, baskets, f"{tmp_dir}/orders", [[20220601], [20220602]])
     assert [(r.customer_id, r.versions) for r in spark.read.parquet(path).collect()] == [("d", 2)]
     assert os.listdir(f"{tmp_dir}/orders/state/v=1") == ["versions"]
+
+
+def test_versions_that_cleaning_keeps_hold_digests_beside_their_orders(spark, tmp_dir):
+    days = [20220401, 20220501, 20220601]
+    baskets = spark.createDataFrame([(day, "c", "t", f"o{day % 2}", []) for day in days], BASKET_SCHEMA)
+    own = OwnVersions(spark, 2)
+    for day in days:
+        jobs.order_upsert_job(spark, baskets, f"{tmp_dir}/orders", [[day]], own)
+    folders = [folder for kept in own.kept.values() for folder in kept]
+    assert len(folders) == 4 and not os.path.exists(f"{tmp_dir}/orders/v=0")
+    for version in own.kept:
+        stored = spark.read.option("recursiveFileLookup", "true").parquet(f"{tmp_dir}/orders/state/v={version}")
+        assert stored.columns == ["order_number", "digest"] and stored.count() == version + 1
