@@ -37,3 +37,13 @@ def test_every_order_keeps_its_lines_once(spark):
     t = Tables(spark, os.path.join(data_root(), "odd"))
     got = processed_sales(t.baskets, t.customers, t.products)
     assert got.where("order_number is not null").groupBy("order_number", "line_number").count().where("count > 1").count() == 0
+
+
+def test_baskets_meet_customers_before_they_become_lines(spark):
+    baskets = spark.createDataFrame([(20220601, " C1", "t", "o", [(2.0, "P1"), (1.0, "p2")])], BASKET_SCHEMA)
+    customers = spark.createDataFrame([("Ann", "c1", "Oslo")], CUSTOMER_SCHEMA)
+    products = spark.createDataFrame([("Tea", "p1", "3")], PRODUCT_SCHEMA)
+    sales = processed_sales(baskets, customers, products, max_broadcast_rows=0)
+    assert {(r.customer_id, r.product_id, r.total_cost) for r in sales.collect()} == {("c1", "p1", 6.0), ("c1", "p2", None)}
+    steps = sales._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert "posexplode" in next(step for step in steps if "posexplode" in step or "Join " in step and "plain_customer" in step)  # the last step comes first

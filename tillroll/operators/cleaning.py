@@ -32,32 +32,28 @@ def processed_sales(
     repeated customer or catalogue rows never add or multiply a line. Each export is
     joined once, by the plain form of its ids.
     """
-    latest = latest_orders(baskets)
     unnumbered = baskets.where(F.col("order_number").isNull()).select(*BASKET_COLUMNS).distinct()
+    buyers = customers.groupBy(_plain(F.col("customer_id")).alias("plain_customer")).agg(F.collect_set("customer_id").alias("buyers"))
+    sizes = {"max_broadcast_rows": max_broadcast_rows}
+    # whole baskets move for this join, not each of their lines
+    filed = latest_orders(baskets).unionByName(unnumbered).withColumn("plain_customer", _plain(F.col("customer_id")))
+    filed = join_dimension(filed, buyers, "plain_customer", size_source=customers, **sizes)
+    buyer = F.when(F.col("buyers").isNull(), F.col("customer_id")).otherwise(_repaired(F.col("customer_id"), F.col("buyers")))
     lines = (
-        latest.select(*BASKET_COLUMNS)
-        .unionByName(unnumbered)
-        .select("order_number", "date", "customer_id", F.posexplode("items").alias("place", "item"))
+        filed.select("order_number", "date", buyer.alias("customer_id"), F.posexplode("items").alias("place", "item"))
         .where(F.col("item").isNotNull())
         .select(
             "order_number", "date", "customer_id", (F.col("place") + 1).alias("line_number"), "item.product_id", "item.amount",
-            _plain(F.col("customer_id")).alias("plain_customer"), _plain(F.col("item.product_id")).alias("plain_product"),
+            _plain(F.col("item.product_id")).alias("plain_product"),
         )
     )
-    buyers = customers.groupBy(_plain(F.col("customer_id")).alias("plain_customer")).agg(F.collect_set("customer_id").alias("buyers"))
     costs = products.select("product_id", cost_value("cost").alias("cost")).distinct().groupBy("product_id").agg(F.avg("cost").alias("cost"))
     listed = costs.groupBy(_plain(F.col("product_id")).alias("plain_product")).agg(
         F.map_from_entries(F.collect_list(F.struct("product_id", "cost"))).alias("listed")
     )
-    sizes = {"max_broadcast_rows": max_broadcast_rows}
-    known = join_dimension(lines, buyers, "plain_customer", size_source=customers, **sizes)
-    known = join_dimension(known, listed, "plain_product", size_source=products, **sizes)
-    repaired = known.withColumns({
-        "customer_id": F.when(F.col("buyers").isNull(), F.col("customer_id")).otherwise(_repaired(F.col("customer_id"), F.col("buyers"))),
-        "product_id": F.when(F.col("listed").isNull(), F.col("product_id")).otherwise(
-            _repaired(F.col("product_id"), F.map_keys("listed"))
-        ),
-    })
+    known = join_dimension(lines, listed, "plain_product", size_source=products, **sizes)
+    product = F.when(F.col("listed").isNull(), F.col("product_id")).otherwise(_repaired(F.col("product_id"), F.map_keys("listed")))
+    repaired = known.withColumn("product_id", product)
     unit_cost = F.col("listed")[F.col("product_id")]
     return repaired.select(
         "order_number", "date", "customer_id", "line_number", "product_id", "amount",
