@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from compare import assert_same_rows
 from tillroll.operators import joins, lines
-from tillroll.tables import BASKET_SCHEMA
+from tillroll.tables import BASKET_SCHEMA, CUSTOMER_SCHEMA, PRODUCT_SCHEMA
 
 
 def test_filter_keeps_the_start_date_and_drops_undated_rows(spark):
@@ -70,3 +70,13 @@ def test_report_is_sorted_by_customer_nulls_first(spark):
     assert [r["customer_id"] for r in report.collect()] == [None, "B", "a", "a", "b"]
     assert "cost" not in report.columns
     assert report.where(F.col("total_cost") == 1.0).count() == 5
+
+
+def test_lines_meet_the_larger_customer_table_without_product_texts(spark):
+    sold = spark.createDataFrame([("c1", "o", 20220601, 1.0, "p1")], "customer_id string, order_number string, date int, amount float, product_id string")
+    customers = spark.createDataFrame([(f"n{n}", f"c{n}", "Oslo") for n in range(3)], CUSTOMER_SCHEMA)
+    products = spark.createDataFrame([("Tea", "p1", "3")], PRODUCT_SCHEMA)
+    enriched = lines.enrich_lines(sold, customers, products, max_broadcast_rows=2)
+    assert [tuple(r) for r in enriched.collect()] == [("c1", "n1", "o", 20220601, 1.0, "p1", "3", "Tea")]
+    steps = [line for line in enriched._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join " in line]
+    assert "product_id" in steps[0]  # the last join comes first

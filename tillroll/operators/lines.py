@@ -88,9 +88,10 @@ def enrich_lines(
     require_columns(products, ["product_id", "cost", "product_name"], "products")
     prod = products.select("product_id", "cost", "product_name")
     cust = customers.select("customer_id", "name")
-    with_products = join_dimension(lines, prod, "product_id", max_broadcast_rows=max_broadcast_rows)
-    with_customers = join_dimension(with_products, cust, "customer_id", max_broadcast_rows=max_broadcast_rows)
-    return with_customers.select(*ENRICHED_COLUMNS)
+    # customers first: where lines have to move for them, they do so without the products' texts
+    with_customers = join_dimension(lines, cust, "customer_id", max_broadcast_rows=max_broadcast_rows)
+    with_products = join_dimension(with_customers, prod, "product_id", max_broadcast_rows=max_broadcast_rows)
+    return with_products.select(*ENRICHED_COLUMNS)
 
 
 def with_line_cost(enriched: DataFrame) -> DataFrame:
