@@ -85,3 +85,17 @@ def test_versions_that_cleaning_keeps_hold_digests_beside_their_orders(spark, tm
     for version in own.kept:
         stored = spark.read.option("recursiveFileLookup", "true").parquet(f"{tmp_dir}/orders/state/v={version}")
         assert stored.columns == ["order_number", "digest"] and stored.count() == version + 1
+
+
+def test_only_repeated_orders_are_grouped(spark, tmp_dir, monkeypatch):
+    grouped, counted = [], upsert._counted
+    monkeypatch.setattr(upsert, "_counted", lambda rows: grouped.append({r.order_number for r in rows.collect()}) or counted(rows))
+    rows = [(20220601, "c", "t", "o1", []), (20220601, "c", "t", "o2", []), (20220602, "d", "t", "o1", []), (20220602, "d", "t", "o3", []), (20220602, "d", "t", None, [])]
+    path = jobs.order_upsert_job(spark, spark.createDataFrame(rows, BASKET_SCHEMA), f"{tmp_dir}/orders", [[20220601], [20220602]])
+    assert grouped == [set(), {"o1"}]
+    assert {r.order_number: (r.customer_id, r.versions) for r in spark.read.parquet(path).collect()} == {"o1": ("d", 2), "o2": ("c", 1), "o3": ("d", 1)}
+
+
+def test_too_many_repeated_orders_to_send_give_the_same_table(spark, tmp_dir, monkeypatch):
+    monkeypatch.setattr(jobs, "fits_broadcast", lambda _: False)
+    test_batches_in_any_order_and_replays_give_same_table(spark, tmp_dir)

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.keys import content_digest
@@ -49,6 +49,42 @@ def latest_orders(baskets: DataFrame) -> DataFrame:
     return _counted(with_digest(baskets).withColumn("versions", F.lit(0))).select(*BASKET_COLUMNS)
 
 
+def _order_hash() -> Column:
+    return F.xxhash64("order_number").alias("order_hash")
+
+
+def repeated_orders(orders: DataFrame | None, baskets: DataFrame) -> DataFrame:
+    """Hashes of the order numbers with more than one row in the table and a batch of basket rows together."""
+    hashes = baskets.where(F.col("order_number").isNotNull()).select(_order_hash())
+    if orders is not None:
+        hashes = hashes.union(orders.select(_order_hash()))
+    return hashes.groupBy("order_hash").count().where("count > 1").select("order_hash")
+
+
+def merge_repeated(
+    orders: DataFrame | None, versions: DataFrame | None, baskets: DataFrame, repeated: DataFrame
+) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """The tables of :func:`merge_versions` and :func:`merge_orders`, moving only ``repeated`` orders.
+
+    All others have a single row, which stays as it is. ``repeated`` comes from :func:`repeated_orders`
+    and goes to every task. The second result is a function of the new versions, once they are stored.
+    """
+    def some(rows: DataFrame | None, how: str) -> DataFrame | None:
+        return None if rows is None else rows.join(F.broadcast(repeated), F.xxhash64("order_number") == repeated["order_hash"], how)
+
+    new = with_digest(some(baskets, "left_anti"))
+    digests = merge_versions(some(versions, "left_semi"), some(baskets, "left_semi")).unionByName(new.select("order_number", "digest"))
+    if versions is not None:
+        digests = digests.unionByName(some(versions, "left_anti").select("order_number", "digest"))
+
+    def current(stored: DataFrame) -> DataFrame:
+        merged = merge_orders(some(orders, "left_semi"), some(stored, "left_semi"), some(baskets, "left_semi"))
+        merged = merged.unionByName(new.select("order_number", *_PAYLOAD, F.lit(1).cast("long").alias("versions")))
+        return merged if orders is None else merged.unionByName(some(orders, "left_anti"))
+
+    return digests, current
+
+
 def merge_versions(versions: DataFrame | None, baskets: DataFrame) -> DataFrame:
     """``order_number, digest`` of each distinct record, of stored ``versions`` and a batch of basket rows."""
     rows = with_digest(baskets).select("order_number", "digest")

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -21,11 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions.costs import exact_ratio
+from tillroll.operators.joins import fits_broadcast
 from tillroll.operators.lines import DEFAULT_START_DATE
 from tillroll.operators.pricing import DEFAULT_PRICE_THRESHOLD, flag_high_price, price_band_summary, validate_costs
 from tillroll.operators.quality import quarantine_reason
 from tillroll.operators.scoring import ORDER_KEY, order_sums, score_orders
-from tillroll.operators.upsert import merge_orders, merge_versions
+from tillroll.operators.upsert import merge_orders, merge_repeated, merge_versions, repeated_orders
+from tillroll.session import stored
 from tillroll.sources.buckets import BucketedTable
 from tillroll.sources.io import (
     DEFAULT_TABLE_FORMAT,
@@ -316,9 +319,13 @@ def order_upsert_job(
         orders = versions = None
         if n:
             orders, versions = (read_table(spark, "parquet", path) for path in (f"{root}/v={n - 1}", f"{root}/state/v={n - 1}/versions"))
-        merge_versions(versions, rows).write.mode("overwrite").parquet(f"{root}/state/v={n}/versions")
-        versions = read_table(spark, "parquet", f"{root}/state/v={n}/versions")
-        merge_orders(orders, versions, rows).write.mode("overwrite").parquet(f"{root}/v={n}")
+        repeated = stored(repeated_orders(orders, rows))
+        if fits_broadcast(repeated):
+            digests, current = merge_repeated(orders, versions, rows, repeated)
+        else:
+            digests, current = merge_versions(versions, rows), partial(merge_orders, orders, baskets=rows)
+        digests.write.mode("overwrite").parquet(f"{root}/state/v={n}/versions")
+        current(read_table(spark, "parquet", f"{root}/state/v={n}/versions")).write.mode("overwrite").parquet(f"{root}/v={n}")
         spark.range(n, n + 1, 1, 1).select(F.col("id").alias("version")).write.mode("append").parquet(f"{root}/commits")
         own.add(n, f"{root}/v={n}", f"{root}/state/v={n}")
         last = n
