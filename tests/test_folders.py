@@ -5,6 +5,7 @@ import os
 import pytest
 
 from conftest import data_root
+from tillroll.sources import folders as module
 from tillroll.sources.folders import BasketFolders, folder_summary
 from tillroll.tables import BASKET_COLUMNS, Tables
 
@@ -61,3 +62,21 @@ def test_unparseable_lines_stay(spark, tmp_dir):
         file.write(broken + "\n")
     folders.compact()
     assert spark.read.text(f"{tmp_dir}/pos/date=20220601").where("value like '%made up%'").first()["value"] == broken
+
+
+def test_small_files_are_written_without_companions(spark, tmp_dir):
+    baskets = Tables(spark, os.path.join(data_root(), "sf0.001")).baskets
+    folders = BasketFolders(spark, f"{tmp_dir}/pos")
+    folders.add(baskets, records_per_file=5)
+    names = [name for folder, _, files in os.walk(f"{tmp_dir}/pos") if "load=" in folder for name in files]
+    assert len(names) == sum(c[2] for c in counts(folders).values()) and same(folders, baskets)
+
+
+@pytest.mark.parametrize("name,value", [("_mounted_folder", lambda *_: None), ("SMALL_FILE_BYTES", 0), ("DATES_AT_A_TIME", 40)])
+def test_other_stores_and_sizes_give_the_same_files(spark, tmp_dir, monkeypatch, name, value):
+    monkeypatch.setattr(module, name, value)
+    baskets = Tables(spark, os.path.join(data_root(), "sf0.001")).baskets
+    folders = BasketFolders(spark, f"{tmp_dir}/pos")
+    folders.add(baskets, records_per_file=5)
+    folders.compact(records_per_file=4)
+    assert same(folders, baskets) and all(files == -(-n // 4) for n, _, files in counts(folders).values())

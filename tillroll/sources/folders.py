@@ -9,8 +9,16 @@ large ones, never both and never neither. Loads that no entry names are ignored.
 
 from __future__ import annotations
 
+import os
 import uuid
-
+from codecs import BOM_UTF8
+from collections import Counter
+from collections.abc import Callable, Iterator
+from itertools import chain, groupby, islice
+from multiprocessing.pool import ThreadPool
+
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,9 +26,55 @@ from tillroll.sources.io import read_if_stored, remove_folder
 from tillroll.tables import BASKET_COLUMNS, BASKET_SCHEMA
 
 RECORDS_PER_FILE = 300_000
+DATES_AT_A_TIME = 10
+SMALL_FILE_BYTES = 1 << 16
 _LOG = "date int, load string, replaces array<string>, records_per_file int"
 
 
+def _mounted_folder(spark: SparkSession, root: str) -> str | None:
+    """The path of ``root`` if it lies in a folder that every machine has mounted, as ``file:`` paths do."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.makeQualified(path).toUri().getPath() if files.getUri().getScheme() == "file" else None
+
+
+def _file_writer(root: str, load: str, records_per_file: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Writes lines that come sorted by date to files in a mounted folder, and returns each date with its load.
+
+    Hadoop starts a program for every new file there to set its permissions, which takes far
+    longer than to write a few records. A repeated task writes a load of its own, and only
+    the loads of tasks that succeeded are returned.
+    """
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        name = f"{load}-{TaskContext.get().taskAttemptId()}"
+        lines = (line for batch in batches for line in zip(*(column.to_pylist() for column in batch.columns)))
+        for date, records in groupby(lines, key=lambda line: line[0]):
+            folder = f"{root}/date={date}/load={name}"
+            os.makedirs(folder)
+            for number, first in enumerate(records):
+                with open(f"{folder}/part-{number:06d}.json", "w", encoding="utf-8") as file:
+                    file.writelines(f"{value}\n" for _, value in chain([first], islice(records, records_per_file - 1)))
+            yield pa.RecordBatch.from_pydict({"date": pa.array([date], pa.int32()), "load": [name]})
+
+    return write
+
+
+def _numbered_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lines of texts with their dates, numbered from 0 for each date in a task; blank ones are left out."""
+    task, seen = TaskContext.get().partitionId(), Counter()
+    for batch in batches:
+        dates, numbers, values = [], [], []
+        for date, content in zip(*(column.to_pylist() for column in batch.columns)):
+            lines = [line for line in content.removeprefix(BOM_UTF8).splitlines() if line.strip(b" ")]
+            dates += [date] * len(lines)
+            numbers += range(seen[date], seen[date] + len(lines))
+            values += lines
+            seen[date] += len(lines)
+        columns = [pa.array(dates, pa.int32()), pa.array([task] * len(dates), pa.int32()), pa.array(numbers, pa.int64()), pa.array(values, pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, ["date", "task", "number", "value"])
+
+
 class BasketFolders:
     """The basket files below ``root``, written and merged by any number of runs."""
 
@@ -42,19 +96,26 @@ class BasketFolders:
     def _folder(self, date: int, load: str) -> str:
         return f"{self.root}/date={date}/load={load}"
 
-    def _record(self, load: str, replaces: dict[int, list[str]], records_per_file: int | None) -> None:
-        """Puts a load in the log, in a single file: for all of its dates or for none."""
-        entries = [(date, load, old, records_per_file) for date, old in replaces.items()]
+    def _record(self, loads: list[tuple[int, str, list[str]]], records_per_file: int | None) -> None:
+        """Puts loads, each with its date and those it replaces, in the log: a single file, so all or none."""
+        entries = [(*entry, records_per_file) for entry in loads]
         if entries:
             self.spark.createDataFrame(entries, _LOG).coalesce(1).write.mode("append").parquet(f"{self.root}/_loads")
-            self.own |= {(date, load) for date in replaces}
+            self.own |= {(date, load) for date, load, _ in loads}
 
     def add(self, baskets: DataFrame, records_per_file: int = RECORDS_PER_FILE) -> None:
         """File a delivery of baskets under their dates, with at most so many records in a file."""
         load = uuid.uuid4().hex[:12]
-        rows = baskets.select(*BASKET_COLUMNS, F.lit(load).alias("load")).hint("rebalance", "date")
-        rows.write.mode("append").partitionBy("date", "load").option("maxRecordsPerFile", records_per_file).json(self.root)
-        self._record(load, {date: [] for (date,) in baskets.select("date").distinct().collect()}, None)
+        mounted = _mounted_folder(self.spark, self.root)
+        if mounted is None:
+            rows = baskets.select(*BASKET_COLUMNS, F.lit(load).alias("load")).hint("rebalance", "date")
+            rows.write.mode("append").partitionBy("date", "load").option("maxRecordsPerFile", records_per_file).json(self.root)
+            self._record([(date, load, []) for (date,) in baskets.select("date").distinct().collect()], None)
+            return
+        lines = baskets.select("date", F.to_json(F.struct(*(c for c in BASKET_COLUMNS if c != "date"))).alias("value"))
+        lines = lines.hint("rebalance", "date").sortWithinPartitions("date")
+        written = lines.mapInArrow(_file_writer(mounted, load, records_per_file), "date int, load string").collect()
+        self._record([(date, name, []) for date, name in written], None)
 
     def compact(self, records_per_file: int = RECORDS_PER_FILE) -> list[int]:
         """Merge the files of each date into as few as hold ``records_per_file`` records each.
@@ -63,29 +124,44 @@ class BasketFolders:
         Dates that already are as they should be are neither read nor written. Returns the
         dates whose files were merged. Replaced loads are removed if this object wrote them;
         those of other runs stay on disk, where readers no longer see them.
+
+        A few dates are merged at a time, so that the driver never lists the files of all.
         """
         due = {date: list(loads) for date, loads in self._live().items() if list(loads.values()) != [records_per_file]}
         if not due:
             return []
         load = uuid.uuid4().hex[:12]
-        paths = [self._folder(date, old) for date, loads in due.items() for old in loads]
-        lines = self.spark.read.option("basePath", self.root).text(paths).where(F.trim("value") != "")
-        lines = lines.select("date", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"), "value")
-        # a record's place within its date: those of the files before it, and those before it in its own
-        piece = ["date", "file", "start"]
-        sizes = lines.groupBy(*piece).agg(F.count("*").alias("records"))
-        before = Window.partitionBy("date").orderBy("file", "start").rowsBetween(Window.unboundedPreceding, -1)
-        placed = lines.join(sizes.select(*piece, F.coalesce(F.sum("records").over(before), F.lit(0)).alias("before")), piece)
-        place = F.col("before") + F.row_number().over(Window.partitionBy(*piece).orderBy("value")) - 1
-        numbered = placed.select("date", F.lit(load).alias("load"), F.floor(place / records_per_file).alias("part"), "value")
-        numbered.repartition("date", "part").write.mode("append").partitionBy("date", "load", "part").text(self.root)
-        self._record(load, due, records_per_file)
-        for date, loads in due.items():
-            for old in loads:
-                if (date, old) in self.own:
-                    remove_folder(self.spark, self._folder(date, old))
-                    self.own.remove((date, old))
-        return sorted(due)
+        dates = sorted(due)
+        for first in range(0, len(dates), DATES_AT_A_TIME):
+            some = dates[first : first + DATES_AT_A_TIME]
+            self._merge([self._folder(date, old) for date in some for old in due[date]], load, records_per_file)
+        self._record([(date, load, old) for date, old in due.items()], records_per_file)
+        own = [(date, old) for date, loads in due.items() for old in loads if (date, old) in self.own]
+        with ThreadPool(8) as pool:
+            pool.map(lambda replaced: remove_folder(self.spark, self._folder(*replaced)), own, chunksize=1)
+        self.own.difference_update(own)
+        return dates
+
+    def _merge(self, folders: list[str], load: str, records_per_file: int) -> None:
+        """Writes the records of these folders to the new ``load`` of their dates."""
+        def files(kind: str) -> DataFrame:
+            return self.spark.read.format(kind).option("basePath", self.root).load(folders)
+
+        # small files are read whole: to open one as text takes Spark longer than to read it
+        small = (F.col("_metadata.file_size") <= SMALL_FILE_BYTES) & F.col("_metadata.file_name").rlike("[.](json|txt)$")
+        content = files("binaryFile").where(small).select("date", "content")
+        content = content.union(files("text").where(~small).select("date", F.col("value").cast("binary")))
+        # few small files fill a task that Spark reads, and too many tasks cost more than the files
+        tasks = max(self.spark.sparkContext.defaultParallelism, content.rdd.getNumPartitions() // 8)
+        lines = content.coalesce(tasks).mapInArrow(_numbered_lines, "date int, task int, number long, value binary")
+        # a record's place within its date: those of the tasks before its own, and those before it there
+        before = Window.partitionBy("date").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+        sizes = lines.groupBy("date", "task").agg(F.count("*").alias("records"))
+        sizes = sizes.select("date", "task", F.coalesce(F.sum("records").over(before), F.lit(0)).alias("before"))
+        part = F.floor((F.coalesce("before", F.lit(0)) + F.col("number")) / records_per_file).alias("part")
+        placed = lines.join(F.broadcast(sizes), ["date", "task"], "left")
+        placed = placed.select("date", F.lit(load).alias("load"), part, F.col("value").cast("string")).repartition("date", "part")
+        placed.write.mode("append").partitionBy("date", "load", "part").text(self.root)
 
     def read(self) -> DataFrame:
         """All baskets, each once, with the file it lies in as ``_metadata.file_path``."""
