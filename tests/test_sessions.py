@@ -36,3 +36,20 @@ def test_stream_gives_the_same_sessions_across_a_restart(spark, tmp_dir):
         streaming.start_sessions(stream, f"{tmp_dir}/sessions", f"{tmp_dir}/checkpoint").awaitTermination()
     got = streaming.session_table(spark, f"{tmp_dir}/sessions").read().drop("bucket")
     assert_same_rows(got.select("customer_id", "session_start", "session_end", "baskets", "units").collect(), basket_sessions(baskets).collect())
+
+
+def test_stream_remembers_only_baskets_that_count(spark, tmp_dir):
+    rows = [
+        basket("a", "20220601100000", 0.0), basket("a", "20220601100000", -0.0), basket("a", "20220601110000", -0.0),
+        basket("a", "20220601110000", -0.0), basket("a", "no time"), basket("a", None), basket(None, "20220601100000"),
+        (20220601, "b", "20220601100000", None, None), (20220601, "b", "20220601100000", None, []),
+        (20220601, "b", "20220601100000", None, [None, (None, "p"), (2.5, None), (0.0, None)]),
+    ]
+    baskets = spark.createDataFrame(rows, BASKET_SCHEMA)
+    io.write_baskets_json(baskets, f"{tmp_dir}/pos")
+    query = streaming.start_sessions(streaming.basket_stream(spark, f"{tmp_dir}/pos"), f"{tmp_dir}/sessions", f"{tmp_dir}/checkpoint")
+    query.awaitTermination()
+    got = streaming.session_table(spark, f"{tmp_dir}/sessions").read().select("customer_id", "session_start", "session_end", "baskets", "units").collect()
+    assert_same_rows(got, basket_sessions(baskets).collect())
+    assert_same_rows(got, [("a", "20220601100000", "20220601110000", 2, 0.0), ("b", "20220601100000", "20220601100000", 3, 2.5)])
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 5

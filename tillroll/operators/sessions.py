@@ -38,15 +38,22 @@ def join_sessions(sessions: DataFrame, gap: int = SESSION_GAP_SECONDS, within: l
     ).drop("number")
 
 
+def basket_visits(baskets: DataFrame, *more: Column) -> DataFrame:
+    """``customer_id, datetime, units`` and ``more`` of the baskets that count: those with a customer and a valid moment."""
+    counted = baskets.where(F.col("customer_id").isNotNull() & purchase_day("datetime").isNotNull())
+    return counted.select("customer_id", "datetime", basket_units().alias("units"), *more)
+
+
 def basket_sessions(baskets: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
     """``customer_id, session_start, session_end, baskets, units`` of all sessions.
 
     A basket belongs to the session of the customer's one before it if it comes at most
     ``gap`` seconds later. Repeated rows count once; baskets without a customer or a valid
     moment don't count. Baskets of one hour are joined first, which leaves few rows even of a
-    guest account that buys all day.
+    guest account that buys all day. Rows without ``items`` are taken for the
+    :func:`basket_visits` of baskets that don't repeat.
     """
-    counted = baskets.where(F.col("customer_id").isNotNull() & purchase_day("datetime").isNotNull()).select(*BASKET_COLUMNS).distinct()
-    moments = counted.groupBy("customer_id", F.col("datetime").alias("session_start")).agg(F.count("*").alias("baskets"), F.sum(basket_units()).alias("units"))
+    visits = basket_visits(baskets.select(*BASKET_COLUMNS).distinct()) if "items" in baskets.columns else baskets
+    moments = visits.groupBy("customer_id", F.col("datetime").alias("session_start")).agg(F.count("*").alias("baskets"), F.sum("units").alias("units"))
     single = moments.withColumns({"session_end": F.col("session_start"), "hour": F.substring("session_start", 1, 10)})
     return join_sessions(join_sessions(single, gap, ["hour"]), gap).select(*SESSION_COLUMNS)

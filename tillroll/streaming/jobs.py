@@ -26,7 +26,7 @@ from tillroll.operators.joins import join_dimension
 from tillroll.operators.lines import DEFAULT_START_DATE
 from tillroll.operators.reports import basket_line_facts
 from tillroll.operators.scoring import ORDER_KEY, customer_copies, order_sums, score_orders
-from tillroll.operators.sessions import SESSION_GAP_SECONDS, basket_sessions, join_sessions
+from tillroll.operators.sessions import SESSION_GAP_SECONDS, basket_sessions, basket_visits, join_sessions
 from tillroll.operators.upsert import merge_orders, with_digest
 from tillroll.plans.jobs import merge_order_sums
 from tillroll.sources.buckets import BucketedTable
@@ -254,16 +254,22 @@ def start_sessions(
 ) -> StreamingQuery:
     """Shopping sessions as baskets arrive, however late they are filed.
 
-    Resends are dropped by content digest. Each micro-batch joins its own sessions to the stored
-    ones of the same customers; a late basket can so lengthen a session or link two. Only the
-    buckets with customers of the batch are rewritten.
+    Resends are dropped by content digest; beside it only the customer, moment and units of a
+    basket are moved. Each micro-batch joins its own sessions to the stored ones of the same
+    customers; a late basket can so lengthen a session or link two. Only the buckets with
+    customers of the batch are rewritten.
     """
     table = session_table(stream.sparkSession, table_root)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         table.merge(basket_sessions(batch, gap), lambda sessions: join_sessions(sessions, gap), batch_id)
 
-    distinct = stream.withColumn("__digest", content_digest(*BASKET_COLUMNS)).dropDuplicates(["__digest"]).drop("__digest")
+    # -0.0 equals 0.0 but not in the text that the digest is made of; adding 0.0 to it gives 0.0
+    zero = F.lit(0.0).cast("float")
+    unsigned = F.transform("items", lambda item: item.withField("amount", item["amount"] + zero))
+    items = F.when(F.array_contains("items.amount", zero), unsigned).otherwise(F.col("items")).alias("items")
+    digest = content_digest(*(items if c == "items" else c for c in BASKET_COLUMNS))
+    distinct = basket_visits(stream, digest.alias("__digest")).dropDuplicates(["__digest"]).drop("__digest")
     writer = distinct.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return _start(writer, available_now, interval)
 
