@@ -1,6 +1,7 @@
 """Small basket files merged into large ones, also across a stop."""
 
 import os
+import uuid
 
 import pytest
 
@@ -80,3 +81,25 @@ def test_other_stores_and_sizes_give_the_same_files(spark, tmp_dir, monkeypatch,
     folders.add(baskets, records_per_file=5)
     folders.compact(records_per_file=4)
     assert same(folders, baskets) and all(files == -(-n // 4) for n, _, files in counts(folders).values())
+
+
+@pytest.mark.parametrize("task_bytes", [0, module.TASK_BYTES])
+def test_merging_reads_each_record_once(spark, tmp_dir, monkeypatch, task_bytes):
+    baskets = Tables(spark, os.path.join(data_root(), "odd")).baskets
+    folders = BasketFolders(spark, f"{tmp_dir}/pos")
+    folders.add(baskets, records_per_file=5)
+    os.mkdir(f"{tmp_dir}/read")
+    lines_of = module._numbered_lines
+
+    def noted(batches):
+        for batch in lines_of(batches):
+            with open(f"{tmp_dir}/read/{uuid.uuid4().hex}-{batch.num_rows}", "x"):
+                yield batch
+
+    monkeypatch.setattr(module, "_numbered_lines", noted)
+    monkeypatch.setattr(module, "TASK_BYTES", task_bytes)
+    folders.compact(records_per_file=15)
+    assert sum(int(name.split("-")[1]) for name in os.listdir(f"{tmp_dir}/read")) == baskets.count()
+    assert same(folders, baskets) and all(files == -(-n // 15) for n, _, files in counts(folders).values())
+    per_file = folders.read().groupBy("_metadata.file_path").count()
+    assert per_file.where("count > 15").isEmpty()

@@ -18,16 +18,17 @@ from itertools import chain, groupby, islice
 from multiprocessing.pool import ThreadPool
 
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.sources.io import read_if_stored, remove_folder
+from tillroll.sources.io import folder_bytes, read_if_stored, remove_folder
 from tillroll.tables import BASKET_COLUMNS, BASKET_SCHEMA
 
 RECORDS_PER_FILE = 300_000
 DATES_AT_A_TIME = 10
 SMALL_FILE_BYTES = 1 << 16
+TASK_BYTES = 1 << 26  # of the files that one task may merge
 _LOG = "date int, load string, replaces array<string>, records_per_file int"
 
 
@@ -125,16 +126,21 @@ class BasketFolders:
         dates whose files were merged. Replaced loads are removed if this object wrote them;
         those of other runs stay on disk, where readers no longer see them.
 
-        A few dates are merged at a time, so that the driver never lists the files of all.
+        A few dates are merged at a time, so that the driver never lists the files of all. Dates
+        too large for one task are merged apart from the others.
         """
         due = {date: list(loads) for date, loads in self._live().items() if list(loads.values()) != [records_per_file]}
         if not due:
             return []
         load = uuid.uuid4().hex[:12]
         dates = sorted(due)
-        for first in range(0, len(dates), DATES_AT_A_TIME):
-            some = dates[first : first + DATES_AT_A_TIME]
-            self._merge([self._folder(date, old) for date in some for old in due[date]], load, records_per_file)
+        with ThreadPool(8) as pool:
+            sizes = pool.map(lambda date: sum(folder_bytes(self.spark, self._folder(date, old)) for old in due[date]), dates)
+        for large in (False, True):
+            alike = [date for date, size in zip(dates, sizes) if (size > TASK_BYTES) == large]
+            for first in range(0, len(alike), DATES_AT_A_TIME):
+                some = alike[first : first + DATES_AT_A_TIME]
+                self._merge([self._folder(date, old) for date in some for old in due[date]], load, records_per_file, large)
         self._record([(date, load, old) for date, old in due.items()], records_per_file)
         own = [(date, old) for date, loads in due.items() for old in loads if (date, old) in self.own]
         with ThreadPool(8) as pool:
@@ -142,8 +148,13 @@ class BasketFolders:
         self.own.difference_update(own)
         return dates
 
-    def _merge(self, folders: list[str], load: str, records_per_file: int) -> None:
-        """Writes the records of these folders to the new ``load`` of their dates."""
+    def _merge(self, folders: list[str], load: str, records_per_file: int, large: bool) -> None:
+        """Writes the records of these folders to the new ``load`` of their dates.
+
+        One task writes a date's files one after the other. Only the records of ``large`` dates are
+        counted first, to divide them among tasks; they are kept on disk meanwhile, since it takes
+        longer to open all the small files again.
+        """
         def files(kind: str) -> DataFrame:
             return self.spark.read.format(kind).option("basePath", self.root).load(folders)
 
@@ -154,14 +165,20 @@ class BasketFolders:
         # few small files fill a task that Spark reads, and too many tasks cost more than the files
         tasks = max(self.spark.sparkContext.defaultParallelism, content.rdd.getNumPartitions() // 8)
         lines = content.coalesce(tasks).mapInArrow(_numbered_lines, "date int, task int, number long, value binary")
-        # a record's place within its date: those of the tasks before its own, and those before it there
-        before = Window.partitionBy("date").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-        sizes = lines.groupBy("date", "task").agg(F.count("*").alias("records"))
-        sizes = sizes.select("date", "task", F.coalesce(F.sum("records").over(before), F.lit(0)).alias("before"))
-        part = F.floor((F.coalesce("before", F.lit(0)) + F.col("number")) / records_per_file).alias("part")
-        placed = lines.join(F.broadcast(sizes), ["date", "task"], "left")
-        placed = placed.select("date", F.lit(load).alias("load"), part, F.col("value").cast("string")).repartition("date", "part")
-        placed.write.mode("append").partitionBy("date", "load", "part").text(self.root)
+        placed, part = lines, F.lit(0)
+        if large:
+            lines = lines.persist(StorageLevel.DISK_ONLY)
+            # a record's place within its date: those of the tasks before its own, and those before it there
+            before = Window.partitionBy("date").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+            sizes = lines.groupBy("date", "task").agg(F.count("*").alias("records"))
+            sizes = sizes.select("date", "task", F.coalesce(F.sum("records").over(before), F.lit(0)).alias("before"))
+            part = F.floor((F.coalesce("before", F.lit(0)) + F.col("number")) / records_per_file)
+            placed = lines.join(F.broadcast(sizes), ["date", "task"], "left")
+        placed = placed.select("date", F.lit(load).alias("load"), part.alias("part"), F.col("value").cast("string")).repartition("date", "part")
+        try:
+            placed.write.mode("append").partitionBy("date", "load", "part").option("maxRecordsPerFile", records_per_file).text(self.root)
+        finally:
+            lines.unpersist()
 
     def read(self) -> DataFrame:
         """All baskets, each once, with the file it lies in as ``_metadata.file_path``."""
