@@ -7,7 +7,9 @@ from collections import defaultdict
 import pytest
 
 from conftest import data_root
+from tillroll.operators import sequences
 from tillroll.operators.sequences import buying_sequences
+from tillroll.session import stored
 from tillroll.tables import BASKET_SCHEMA, Tables
 
 
@@ -51,3 +53,17 @@ def test_repeats_long_sequences_and_few_customers(spark):
     got = {"".join(r.products): r.customers for r in buying_sequences(spark.createDataFrame(rows, BASKET_SCHEMA)).collect()}
     assert got == dict.fromkeys(["xy", "xx", "xz", "yx", "yz", "xyx", "xyz", "xxz", "yxz", "xyxz"], 2)
     assert buying_sequences(spark.createDataFrame([], BASKET_SCHEMA)).count() == 0
+
+
+def test_rare_products_are_left_out_before_rows_are_gathered(spark, monkeypatch):
+    rows = [(20220601, c, f"2022060{n}000000", "o", [(1.0, p), (1.0, f"rare {c}{n}")]) for c in "abc" for n, p in enumerate("xy", 1)]
+    rows += [(20220601, "a", f"202206{n}000000", "o", [(1.0, "often"), None, (1.0, None)]) for n in range(10, 20)]  # by one customer
+    gathered = []
+    monkeypatch.setattr(sequences, "stored", lambda df: gathered.append(stored(df)) or gathered[-1])
+    baskets = spark.createDataFrame(rows + rows[-2:], BASKET_SCHEMA)
+    for most in (sequences.BROADCAST_MAX_FREQUENT, 0):
+        monkeypatch.setattr(sequences, "BROADCAST_MAX_FREQUENT", most)
+        gathered.clear()
+        assert [(r.products, r.customers) for r in buying_sequences(baskets).collect()] == [(["x", "y"], 3)]
+        products = {r["product"] for df in gathered if "times" in df.columns for r in df.collect()}
+        assert products == {"x", "y", "often"} or most == 0

buying_sequences: leave out rare products before purchases are gathered by customer

Symptom: all purchases were shuffled several times, although few products are frequent enough for a sequence.
Evidence: ten times the sf0.1 tables: 572 MB shuffled, 1526 CPU seconds per GB, 3.2 million rows read; two shuffles of every customer's products, one by product, and the customers counted anew in each step.
Fix: products bought fewer times than the least number of customers are dropped first, and customers are counted once. Lists of frequent products and sequences go to every task up to 100,000 rows; their length depends on the least share and on how much a customer buys, not on the number of customers. Longer lists are joined by shuffle.
Effect: at 1 GB of input CPU 951 -> 569 s, shuffle 6.80 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 0.66 GB, longest task 21 -> 9 s, peak JVM execution memory of a task 403 -> 202 MB; at 6 GB of input CPU 3875 -> 1890 s, shuffle 40.64 -> 9.38 GB, spill 4.66 -> 0.00 GB, read 6.63 -> 3.98 GB, longest task 46 -> 17 s, peak JVM execution memory of a task 885 -> 287 MB; with hot keys, at 1 GB of input CPU 620 -> 427 s, shuffle 4.42 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.63 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 336 -> 185 MB.

@@ -6,9 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.times import purchase_day
+from tillroll.operators.joins import fits_broadcast
 from tillroll.session import stored
 
 SEQUENCE_MIN_SHARE = 0.1
+# Most frequent products or sequences sent to every task. How many there are depends on the least
+# share and on how much a customer buys, not on the number of customers.
+BROADCAST_MAX_FREQUENT = 100_000
+
+
+def _only(rows: DataFrame, frequent: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` with a frequent ``key``, left in place unless there are too many such keys for every task."""
+    return rows.join(F.broadcast(frequent) if fits_broadcast(frequent, BROADCAST_MAX_FREQUENT) else frequent, key)
 
 
 def buying_sequences(baskets: DataFrame, min_share: float = SEQUENCE_MIN_SHARE) -> DataFrame:
@@ -26,10 +35,15 @@ def buying_sequences(baskets: DataFrame, min_share: float = SEQUENCE_MIN_SHARE)
     valid = baskets.where(F.col("customer_id").isNotNull() & purchase_day("datetime").isNotNull())
     items = valid.select("customer_id", "datetime", F.explode("items").alias("item"))
     bought = items.select("customer_id", F.col("item.product_id").alias("product"), "datetime").where("product is not null")
-    times = bought.groupBy("customer_id", "product").agg(F.array_sort(F.collect_set("datetime")).alias("times"))
-    least = F.greatest(F.lit(2), F.ceil(bought.agg(F.count_distinct("customer_id")).scalar() * F.lit(min_share)))
+    least = bought.agg(F.greatest(F.lit(2), F.ceil(F.count_distinct("customer_id") * F.lit(min_share)))).first()[0]
+
+    # a product bought fewer times has fewer customers still, so its rows need not be moved
+    often = stored(bought.groupBy("product").agg(F.count("*").alias("purchases")).where(F.col("purchases") >= least).select("product"))
+    if fits_broadcast(often, BROADCAST_MAX_FREQUENT):
+        bought = bought.join(F.broadcast(often), "product")
+    times = stored(bought.groupBy("customer_id", "product").agg(F.array_sort(F.collect_set("datetime")).alias("times")))
     frequent = times.groupBy("product").agg(F.count("*").alias("customers")).where(F.col("customers") >= least).select("product")
-    times = stored(times.join(frequent, "product"))
+    times = stored(_only(times, stored(frequent), "product"))
 
     ends = times.select("customer_id", F.array("product").alias("products"), F.col("times")[0].alias("end"))
     found = None
@@ -42,4 +56,4 @@ def buying_sequences(baskets: DataFrame, min_share: float = SEQUENCE_MIN_SHARE)
         found = counts if found is None else found.union(counts)
         if counts.isEmpty():
             return found
-        ends = stored(longer.join(counts.select("products"), "products"))
+        ends = stored(_only(longer, counts.select("products"), "products"))
